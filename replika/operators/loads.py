@@ -143,12 +143,13 @@ def bootstrap_load(
     keys: Sequence[str] | None = None,
     *,
     order_by: Sequence[str] | str | None = None,
+    known_nonempty: bool = False,
 ) -> str | None:
     """Replace the replica with the batch, one row per key when keys are given.
 
     An empty batch changes nothing and returns ``None``; otherwise the new snapshot path.
     """
-    if batch.isEmpty():
+    if not known_nonempty and batch.isEmpty():
         return None
     data = latest_per_key(batch, keys, order_by) if keys else batch
     return store.publish(name, data)
@@ -164,16 +165,18 @@ def upsert(
     newer_only: bool = False,
     null_safe: bool = False,
     broadcast_batch: bool = False,
+    known_nonempty: bool = False,
 ) -> str | None:
     """Merge ``batch`` into replica ``name`` (see :func:`merge_frames`) and publish it.
 
-    A missing replica is bootstrapped; an empty batch changes nothing.
+    A missing replica is bootstrapped; an empty batch changes nothing. ``known_nonempty``
+    skips the emptiness probe when the caller already counted the batch.
     """
-    if batch.isEmpty():
+    if not known_nonempty and batch.isEmpty():
         return None
     target = store.read(name)
     if target is None:
-        return bootstrap_load(store, name, batch, keys, order_by=order_by)
+        return bootstrap_load(store, name, batch, keys, order_by=order_by, known_nonempty=True)
     merged = merge_frames(
         target,
         batch,

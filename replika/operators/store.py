@@ -75,8 +75,24 @@ class SnapshotStore:
         self._own_staging.add(path)
         rows = int(obs.get["rows"])
         size = fs.size_bytes(self.spark, path)
+        self.last_staged_path = path
         return self.spark.read.parquet(path), rows, size
 
+    def publish_staged(self, name: str, staged_path: str) -> str:
+        """Make a committed staging folder the next snapshot of ``name`` by renaming it.
+
+        Used when the staged batch is already the final table (replace loads), so the data is
+        written once. The staged DataFrame must not be used afterwards.
+        """
+        versions = self._versions(name)
+        nxt = (versions[-1] + 1) if versions else 1
+        path = f"{self.table_dir(name)}/v{nxt:010d}"
+        fs.mkdirs(self.spark, self.table_dir(name))
+        if not fs.rename(self.spark, staged_path, path):
+            raise OSError(f"could not publish {staged_path} as {path}")
+        self._own_staging.discard(staged_path)
+        return path
+
     def drop_staging(self) -> None:
         """Remove the staging folders this store created."""
         for path in sorted(self._own_staging):

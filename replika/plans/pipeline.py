@@ -1,0 +1,338 @@
+"""Run one table end to end, batches of tables, the run log and the status report.
+
+A run of a feed: read the replica's high watermark, extract newer rows, clean them, stage the
+batch once (which fixes the fetched row count), then bootstrap an empty replica, upsert a
+filled one or replace the copy, and record the outcome in the run log. A dataset run computes
+the dataset from the source tables and replaces its target unless the result is empty.
+
+Every replica, the run log and staging live in one :class:`SnapshotStore`.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from replika.functions.cleaning import fill_defaults
+from replika.operators.loads import EPOCH, bootstrap_load, high_watermark, upsert
+from replika.operators.store import SnapshotStore
+from replika.plans import datasets as ds
+from replika.plans.feeds import FEEDS, FEEDS_BY_KEY, Feed
+from replika.schemas import SYNC_LOG_SCHEMA
+from replika.sources.lake import SourceMissing
+
+SUCCESS = "SUCCESS"
+FAILED = "FAILED"
+LOG_TABLE = "sync_log"
+
+# Source label shown in the status report for every planning dataset.
+DATASET_SOURCE_LABEL = "Preactor SQL Query"
+
+# Batches at or below this stored size are broadcast into the merge with the replica, so the
+# replica is filtered in place instead of being shuffled; larger batches use a shuffle join.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class Dataset:
+    key: str
+    local_table: str
+    compute: Callable[[Mapping, dt.datetime], DataFrame]
+    reads: tuple[str, ...]
+
+
+def _no_as_of(fn):
+    return lambda sources, as_of: fn(sources)
+
+
+DATASETS: tuple[Dataset, ...] = (
+    Dataset(
+        "production_orders", "LNProductionOrders", _no_as_of(ds.production_orders),
+        ("tisfc001", "tisfc010", "tcibd001", "ticst001"),
+    ),
+    Dataset(
+        "material_requirements", "LNBOM", _no_as_of(ds.material_requirements),
+        ("ticst001", "tisfc001", "tcibd001"),
+    ),
+    Dataset(
+        "sales_backlog", "LNSalesOrders", _no_as_of(ds.sales_backlog),
+        ("tdsls400", "tccom100", "tdsls401", "tcibd001", "whinr140"),
+    ),
+    Dataset(
+        "required_stock", "LNStock", _no_as_of(ds.required_stock),
+        ("ticst001", "tisfc010", "whinr140", "tcibd001"),
+    ),
+    Dataset(
+        "purchase_supply", "LNPurchaseOrders", ds.purchase_supply,
+        ("ticst001", "tisfc010", "tdpur401", "tdpur400", "tcibd001", "tcibd003"),
+    ),
+    Dataset(
+        "sales_invoices", "LNInvoices", _no_as_of(ds.sales_invoices), ("tfacr200", "tccom100"),
+    ),
+    Dataset(
+        "purchase_invoices", "LNPurchaseInvoices", _no_as_of(ds.purchase_invoices),
+        ("tfacp256", "tcibd001", "tdpur400", "tccom100"),
+    ),
+    Dataset(
+        "open_sales_operations", "ProdOrderWithOpenSls", _no_as_of(ds.open_sales_operations),
+        ("tisfc001", "tisfc010", "tcibd001", "tdsls401"),
+    ),
+)
+
+DATASETS_BY_KEY: dict[str, Dataset] = {d.key: d for d in DATASETS}
+ALL_DATASETS: tuple[str, ...] = tuple(d.key for d in DATASETS)
+
+RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+BATCH_SCHEMA = T.StructType(
+    [*RESULT_SCHEMA.fields, T.StructField("error", T.StringType())]
+)
+
+
+@dataclass(frozen=True)
+class SyncResult:
+    table: str
+    rows: int
+    status: str
+
+
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _require(sources, names: Sequence[str]) -> None:
+    for name in names:
+        has = sources.has(name) if hasattr(sources, "has") else name in sources
+        if not has:
+            raise SourceMissing(f"source table {name} is not available")
+
+
+class Replicator:
+    """Runs feeds and datasets from ``sources`` into ``store`` and keeps the run log."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        sources: Mapping,
+        store: SnapshotStore,
+        *,
+        broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    ):
+        self.spark = spark
+        self.sources = sources
+        self.store = store
+        self.broadcast_limit_bytes = broadcast_limit_bytes
+
+    # -- one table -------------------------------------------------------------------------
+
+    def sync(
+        self,
+        key: str,
+        *,
+        as_of: dt.datetime | None = None,
+        run_time: dt.datetime | None = None,
+        extra_log: Sequence[str] = (),
+    ) -> SyncResult:
+        """Refresh feed or dataset ``key`` end to end; unknown keys raise ``KeyError``."""
+        run_time = run_time or utc_now()
+        if key in FEEDS_BY_KEY:
+            rows = self._sync_feed(FEEDS_BY_KEY[key])
+        elif key in DATASETS_BY_KEY:
+            rows = self._sync_dataset(DATASETS_BY_KEY[key], as_of or run_time)
+        else:
+            raise KeyError(f"no feed or dataset named {key!r}")
+        self.record([key, *extra_log], SUCCESS, rows, run_time)
+        return SyncResult(key, rows, SUCCESS)
+
+    def _sync_feed(self, feed: Feed) -> int:
+        _require(self.sources, feed.source_tables)
+        replica = self.store.read(feed.local_table)
+        watermark = None
+        if feed.incremental:
+            watermark = high_watermark(replica, feed.incremental) if replica is not None else EPOCH
+        batch = feed.clean(feed.extract(self.sources, watermark))
+        try:
+            staged, rows, size = self.store.stage(feed.key, batch)
+            if rows == 0:
+                return 0
+            if feed.replace:
+                self.store.publish_staged(feed.local_table, self.store.last_staged_path)
+            elif replica is None:
+                bootstrap_load(
+                    self.store,
+                    feed.local_table,
+                    staged,
+                    feed.keys,
+                    order_by=feed.order_by,
+                    known_nonempty=True,
+                )
+            else:
+                upsert(
+                    self.store,
+                    feed.local_table,
+                    staged,
+                    feed.keys,
+                    order_by=feed.order_by,
+                    broadcast_batch=size <= self.broadcast_limit_bytes,
+                    known_nonempty=True,
+                )
+            return rows
+        finally:
+            self.store.drop_staging()
+
+    def _sync_dataset(self, dataset: Dataset, as_of: dt.datetime) -> int:
+        _require(self.sources, dataset.reads)
+        result = fill_defaults(dataset.compute(self.sources, as_of))
+        try:
+            _, rows, _ = self.store.stage(dataset.key, result)
+            if rows > 0:
+                self.store.publish_staged(dataset.local_table, self.store.last_staged_path)
+            return rows
+        finally:
+            self.store.drop_staging()
+
+    def replica(self, key: str) -> DataFrame | None:
+        """Current replica (feeds) or target (datasets) of ``key``."""
+        if key in FEEDS_BY_KEY:
+            return self.store.read(FEEDS_BY_KEY[key].local_table)
+        return self.store.read(DATASETS_BY_KEY[key].local_table)
+
+    # -- run log ---------------------------------------------------------------------------
+
+    def record(
+        self, keys: str | Sequence[str], status: str, rows: int | None, at: dt.datetime
+    ) -> None:
+        """Upsert the log rows of ``keys``: time, status and fetched rows (0 when unknown).
+
+        The log holds one small row per table key, so its merge broadcasts the new rows.
+        """
+        names = [keys] if isinstance(keys, str) else list(keys)
+        entry = self.spark.createDataFrame(
+            [(k, at, status, int(rows or 0)) for k in names], SYNC_LOG_SCHEMA
+        )
+        upsert(
+            self.store, LOG_TABLE, entry, ["table_name"], broadcast_batch=True, known_nonempty=True
+        )
+
+    def log(self) -> DataFrame:
+        """The run log; empty when nothing has been logged yet."""
+        current = self.store.read(LOG_TABLE)
+        if current is None:
+            return self.spark.createDataFrame([], SYNC_LOG_SCHEMA)
+        return current
+
+    # -- batches ---------------------------------------------------------------------------
+
+    def run_batch(
+        self,
+        keys: Sequence[str],
+        *,
+        as_of: dt.datetime | None = None,
+        run_time: dt.datetime | None = None,
+    ) -> DataFrame:
+        """Run ``keys`` in order; a failure is reported and does not stop the others.
+
+        One ``as_of`` is taken for the whole batch. The result has one row per key with the
+        fetched rows (NULL on failure), the status and the error message.
+        """
+        run_time = run_time or utc_now()
+        as_of = as_of or run_time
+        outcomes = []
+        for key in keys:
+            try:
+                res = self.sync(key, as_of=as_of, run_time=run_time)
+                outcomes.append((key, res.rows, res.status, None))
+            except Exception as exc:  # reported per table, the batch goes on
+                outcomes.append((key, None, FAILED, f"{type(exc).__name__}: {exc}"[:2000]))
+        return self.spark.createDataFrame(outcomes, BATCH_SCHEMA)
+
+    def status(self) -> DataFrame:
+        """Status report: every defined feed and dataset with its last logged refresh."""
+        return table_status(self.spark, self.store.read(LOG_TABLE))
+
+    # -- backfill --------------------------------------------------------------------------
+
+    def backfill_in_slices(self, key: str, *, run_time: dt.datetime | None = None) -> DataFrame:
+        """Fill the replica of incremental feed ``key`` by one run per calendar month.
+
+        Each run sees the source up to the end of its month, so the replica's watermark
+        advances month by month. Each completed month is logged as ``key@YYYY-MM``; a restart
+        resumes after the last completed month. Returns the final replica.
+        """
+        feed = FEEDS_BY_KEY[key]
+        if not feed.incremental or feed.compose is not None:
+            raise ValueError(f"feed {key} is not a plain incremental feed")
+        _require(self.sources, feed.source_tables)
+        source = self.sources.table(feed.source)
+        ts = F.col(feed.incremental)
+        months = [
+            r["m"]
+            for r in source.where(ts.isNotNull())
+            .select(F.trunc(ts, "month").alias("m"))
+            .distinct()
+            .orderBy("m")
+            .collect()
+        ]
+        done = self._completed_months(key)
+        for month in months:
+            label = f"{key}@{month:%Y-%m}"
+            if label in done:
+                continue
+            nxt = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+            end = dt.datetime.combine(nxt, dt.time())
+            sliced = self.sources.with_tables(**{feed.source: source.where(ts < F.lit(end).cast(T.TimestampNTZType()))})
+            runner = Replicator(self.spark, sliced, self.store, broadcast_limit_bytes=self.broadcast_limit_bytes)
+            runner.sync(key, run_time=run_time, extra_log=[label])
+        return self.replica(key)
+
+    def _completed_months(self, key: str) -> set[str]:
+        log = self.store.read(LOG_TABLE)
+        if log is None:
+            return set()
+        rows = (
+            log.where(F.col("table_name").startswith(f"{key}@") & (F.col("status") == SUCCESS))
+            .select("table_name")
+            .collect()
+        )
+        return {r["table_name"] for r in rows}
+
+
+def definitions(spark: SparkSession) -> DataFrame:
+    """The 28 defined feeds and datasets with their target and source names."""
+    rows = [(f.key, f.local_table, f.source_table) for f in FEEDS]
+    rows += [(d.key, d.local_table, DATASET_SOURCE_LABEL) for d in DATASETS]
+    return spark.createDataFrame(rows, "key string, local_table string, source_table string")
+
+
+def table_status(spark: SparkSession, log: DataFrame | None) -> DataFrame:
+    """Left-join the definitions to the run log; never-synced tables show NULL and 0."""
+    defs = definitions(spark)
+    if log is None:
+        log = spark.createDataFrame([], SYNC_LOG_SCHEMA)
+    last = log.select(
+        F.col("table_name").alias("key"),
+        F.col("last_sync"),
+        F.col("rows_affected").alias("rows_affected"),
+    )
+    return defs.join(F.broadcast(last), "key", "left").select(
+        "key",
+        "local_table",
+        "source_table",
+        "last_sync",
+        F.coalesce(F.col("rows_affected"), F.lit(0)).cast("bigint").alias("last_rows"),
+    )
+
+
+def result_frame(spark: SparkSession, result: SyncResult) -> DataFrame:
+    return spark.createDataFrame([(result.table, result.rows, result.status)], RESULT_SCHEMA)

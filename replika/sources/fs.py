@@ -67,3 +67,15 @@ def delete(spark: SparkSession, path: str) -> None:
     """Remove ``path`` recursively. Callers only pass folders they created in the same run."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Atomic on HDFS and local disks; object stores copy."""
+    fs, s = _fs_and_path(spark, src)
+    _, d = _fs_and_path(spark, dst)
+    return bool(fs.rename(s, d))
