@@ -8,6 +8,7 @@ from replika.operators.loads import (
     high_watermark_frame,
     incremental_extract,
     merge_frames,
+    refresh_with_lookback,
     replace_load,
     upsert,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "high_watermark_frame",
     "incremental_extract",
     "merge_frames",
+    "refresh_with_lookback",
     "replace_load",
     "upsert",
 ]

@@ -194,3 +194,28 @@ def replace_load(store: SnapshotStore, name: str, batch: DataFrame) -> str | Non
     if batch.isEmpty():
         return None
     return store.publish(name, batch)
+
+
+def refresh_with_lookback(
+    store: SnapshotStore,
+    name: str,
+    source: DataFrame,
+    keys: Sequence[str],
+    *,
+    lookback: dt.timedelta,
+    column: str = "timestamp",
+    order_by: Sequence[str] | str | None = None,
+    where: Column | None = None,
+) -> str | None:
+    """Incremental refresh that re-reads ``lookback`` below the replica's watermark.
+
+    Rows that arrived late, with change times at or just below the watermark, are picked up;
+    the merge is newer-only, so rows read again do no harm and a repeated run changes
+    nothing.
+    """
+    replica = store.read(name)
+    watermark = high_watermark(replica, column)
+    batch = incremental_extract(source, watermark, column=column, where=where, lookback=lookback)
+    return upsert(
+        store, name, batch, keys, order_by=order_by or column, newer_only=True, null_safe=True
+    )

@@ -175,9 +175,7 @@ def key_version_report(
 
 
 def _hours_between(start: Column, as_of: dt.datetime) -> Column:
-    micros = F.unix_micros(ts(as_of).cast(T.TimestampType())) - F.unix_micros(
-        start.cast(T.TimestampType())
-    )
+    micros = F.timestamp_diff("MICROSECOND", start, ts(as_of))
     return F.floor(micros / F.lit(3_600_000_000)).cast(T.LongType())
 
 
