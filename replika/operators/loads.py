@@ -115,10 +115,13 @@ def merge_frames(
     cond = _key_condition(target, bkeys, keys, null_safe)
     untouched = target.join(bkeys, cond, "left_anti")
 
+    # Rows of the replica whose key the batch touches: found against the (possibly broadcast)
+    # batch keys, so only they take part in the joins below, never the whole replica.
+    touched = target.join(bkeys, cond, "left_semi")
     extra = [c for c in target.columns if c not in batch.columns]
     incoming = reduced
     if extra:
-        carry = target.select(
+        carry = touched.select(
             *[_q(k).alias(f"_k{i}") for i, k in enumerate(keys)], *[_q(c) for c in extra]
         )
         cond2 = _key_condition(reduced, carry, keys, null_safe)
@@ -127,7 +130,6 @@ def merge_frames(
         )
 
     if newer_only:
-        touched = target.join(bkeys, cond, "left_semi")
         contenders = touched.unionByName(incoming, allowMissingColumns=True)
         incoming = latest_per_key(contenders, keys, order_by)
 

@@ -346,14 +346,20 @@ def open_sales_operations(sources: Mapping) -> DataFrame:
     return normalize_values(out)
 
 
-def _lookup(sources, name: str, key: str, value: str, alias_key: str, alias_value: str) -> DataFrame:
-    df = _optional(sources, name)
-    if df is None:
-        schema = T.StructType(
-            [T.StructField(alias_key, T.StringType()), T.StructField(alias_value, T.StringType())]
-        )
-        return _src(sources, "tcibd001").sparkSession.createDataFrame([], schema)
-    return df.select(F.col(key).alias(alias_key), F.col(value).alias(alias_value))
+def _join_lookup(
+    df: DataFrame, sources, name: str, on: str, key: str, values: dict[str, str]
+) -> DataFrame:
+    """Left-join lookup table ``name`` on ``df[on] == name.key``, adding ``values``
+    (source column -> output alias). An absent lookup adds NULL columns without a join."""
+    lookup = _optional(sources, name)
+    if lookup is None:
+        for alias in values.values():
+            df = df.withColumn(alias, F.lit(None).cast(T.StringType()))
+        return df
+    right = lookup.select(
+        F.col(key).alias(f"_{name}_key"), *[F.col(c).alias(a) for c, a in values.items()]
+    )
+    return df.join(right, df[on] == right[f"_{name}_key"], "left").drop(f"_{name}_key")
 
 
 def production_orders(sources: Mapping, planning_start: dt.datetime = PLANNING_START) -> DataFrame:
@@ -379,18 +385,6 @@ def production_orders(sources: Mapping, planning_start: dt.datetime = PLANNING_S
         F.col("wght").alias("main_wght"),
         F.col("cpln").alias("main_cpln"),
     )
-    tasks = _lookup(sources, "tirou003", "tano", "dsca_bg_BG", "t_tano", "t_dsca")
-    centres = _lookup(sources, "tirou001", "cwoc", "dsca_bg_BG", "w_cwoc", "w_dsca")
-    covers = _lookup(sources, "tcmcs061", "cpln", "dsca_bg_BG", "c_cpln", "c_dsca")
-    projects_src = _optional(sources, "tcmcs052")
-    if projects_src is None:
-        projects = items.sparkSession.createDataFrame(
-            [], "p_cprj string, p_dsca string, p_seab string"
-        )
-    else:
-        projects = projects_src.select(
-            F.col("cprj").alias("p_cprj"), F.col("dsca_bg_BG").alias("p_dsca"), F.col("seab").alias("p_seab")
-        )
     first_material = _src(sources, "ticst001").where(F.col("pono") == 10).select(
         F.col("pdno").alias("m_pdno"), F.col("sitm")
     )
@@ -399,15 +393,17 @@ def production_orders(sources: Mapping, planning_start: dt.datetime = PLANNING_S
         F.col("seab_bg_BG").alias("mat_seab"),
         F.col("dscb_bg_BG").alias("mat_dscb"),
     )
-    joined = (
-        orders.join(operations, orders["pdno"] == operations["op_pdno"], "left")
-        .join(main, orders["mitm"] == main["main_item"], "inner")
-        .join(tasks, F.col("tano") == F.col("t_tano"), "left")
-        .join(centres, F.col("cwoc") == F.col("w_cwoc"), "left")
-        .join(projects, F.col("cprj") == F.col("p_cprj"), "left")
-        .join(covers, F.col("main_cpln") == F.col("c_cpln"), "left")
-        .join(first_material, F.col("pdno") == F.col("m_pdno"), "left")
-        .join(raw_material, F.col("sitm") == F.col("mat_item"), "left")
+    joined = orders.join(operations, orders["pdno"] == operations["op_pdno"], "left").join(
+        main, orders["mitm"] == main["main_item"], "inner"
+    )
+    joined = _join_lookup(joined, sources, "tirou003", "tano", "tano", {"dsca_bg_BG": "t_dsca"})
+    joined = _join_lookup(joined, sources, "tirou001", "cwoc", "cwoc", {"dsca_bg_BG": "w_dsca"})
+    joined = _join_lookup(
+        joined, sources, "tcmcs052", "cprj", "cprj", {"dsca_bg_BG": "p_dsca", "seab": "p_seab"}
+    )
+    joined = _join_lookup(joined, sources, "tcmcs061", "main_cpln", "cpln", {"dsca_bg_BG": "c_dsca"})
+    joined = joined.join(first_material, F.col("pdno") == F.col("m_pdno"), "left").join(
+        raw_material, F.col("sitm") == F.col("mat_item"), "left"
     )
     cdld = F.col("cdld")
     out = joined.select(

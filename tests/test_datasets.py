@@ -149,3 +149,23 @@ def test_open_sales_operations_partner_codes_and_references(spark):
     assert [(r["OpNo"], r["aitc_bg_BG"], r["corn_bg_BG"], r["DueDate"]) for r in rows] == [
         (10, "A1", "Y", T1), (10, "A2", "Y", T1)
     ]
+
+
+def test_production_orders_uses_lookups_when_present(spark):
+    s = src(
+        spark,
+        tisfc001=[{"pdno": "SFC1", "mitm": "X", "osta": 20, "qrdr": D(5), "cprj": "P1",
+                   "cdld": T1, "rdld": dt.datetime(2024, 5, 1)}],
+        tisfc010=[{"pdno": "SFC1", "opno": 10, "opst": 3, "tano": "T1", "cwoc": "W1", "mvtm": D(12)}],
+        tcibd001=[item("X", cpln="L1"), item("M", citg="301", seab_bg_BG="2mm")],
+        ticst001=[{"pdno": "SFC1", "pono": 10, "opno": 10, "sitm": "M"}],
+        tirou003=[{"tano": "T1", "dsca_bg_BG": "cut"}],
+        tirou001=[{"cwoc": "W1", "dsca_bg_BG": "saw"}],
+        tcmcs052=[{"cprj": "P1", "dsca_bg_BG": "proj", "seab": "s"}],
+        tcmcs061=[{"cpln": "L1", "dsca_bg_BG": "cover"}],
+    )
+    r = datasets.production_orders(s).first()
+    assert (r["Operation"], r["ResourceGroupName"], r["ProjectDescription"], r["CoverType"]) == (
+        "cut", "saw", "proj", "cover"
+    )
+    assert (r["MaterialType"], r["Thickness"], r["MoveTime"], r["DueDate"]) == ("M", "2mm", D("0.5"), T1)
