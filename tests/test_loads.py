@@ -1,8 +1,11 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from replika.functions import latest_per_key
 from replika.operators import (
     bootstrap_load,
     high_watermark,
@@ -108,3 +111,31 @@ def test_failed_write_leaves_previous_snapshot(spark, store):
     with pytest.raises(Exception):
         replace_load(store, "f", failing)
     assert rows(store.read("f")) == [("A", 1, T1)]
+
+
+keyed_row = st.tuples(
+    st.sampled_from(["A", "B", "C"]),
+    st.one_of(st.none(), st.integers(0, 5)),
+    st.sampled_from([T1, T2, T3, dt.datetime(2024, 2, 1)]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(keyed_row, max_size=12), st.lists(keyed_row, min_size=1, max_size=12))
+def test_upsert_is_idempotent_on_non_null_keys(spark, target_rows, batch_rows):
+    target = latest_per_key(spark.createDataFrame(target_rows, SCHEMA), ["k"], "ts")
+    batch = spark.createDataFrame(batch_rows, SCHEMA)
+    once = merge_frames(target, batch, ["k"], order_by="ts")
+    twice = merge_frames(once, batch, ["k"], order_by="ts")
+    assert rows(once) == rows(twice)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(keyed_row, min_size=1, max_size=16), st.sampled_from([T1, T2, T3]))
+def test_split_incremental_loads_equal_one_bootstrap(spark, all_rows, split):
+    df = spark.createDataFrame(all_rows, SCHEMA)
+    first = latest_per_key(df.where(F.col("ts") <= F.lit(split)), ["k"], "ts")
+    wm = high_watermark(first, "ts") if first.count() else EPOCH
+    rest = incremental_extract(df, wm, column="ts")
+    merged = merge_frames(first, rest, ["k"], order_by="ts") if rest.count() else first
+    assert rows(merged) == rows(latest_per_key(df, ["k"], "ts"))
