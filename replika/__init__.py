@@ -6,7 +6,7 @@ The package is organised by role:
 * ``replika.functions`` -- column-level cleaning steps and the latest-row-per-key rule.
 * ``replika.operators`` -- extract, bootstrap, upsert and replace loads on a versioned snapshot store.
 * ``replika.plans``     -- the declared replication feeds, planning datasets, reports and the
-  run pipeline (sync one table, refresh batches, run log, status report).
+  replication runs (sync one table, refresh batches, run log, status report).
 * ``replika.streaming`` -- Structured Streaming versions of the recurring syncs.
 """
 

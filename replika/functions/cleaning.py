@@ -79,13 +79,20 @@ def restore_blank_keys(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def shift_timestamps(
-    df: DataFrame, columns: Iterable[str], *, hours: int = 3, minutes: int = 0
+    df: DataFrame,
+    columns: Iterable[str],
+    *,
+    hours: int = 3,
+    minutes: int = 0,
+    zone: str | None = None,
 ) -> DataFrame:
     """Move the named time columns by a fixed offset (3 hours by default, all year).
 
     Timestamp columns are shifted as values; the epoch sentinel moves too and NULL stays NULL.
     Text columns are parsed; parsed values are written back as ISO text with milliseconds and
-    a ``Z`` suffix, and text that does not parse passes unchanged.
+    a ``Z`` suffix, and text that does not parse passes unchanged. With ``zone`` (for example
+    ``"Europe/Sofia"``) stored UTC wall times are converted to that zone's local time instead,
+    following its daylight-saving rules; ``hours`` and ``minutes`` are then ignored.
     """
     targets = set(columns)
     shift = F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), F.lit(0))
@@ -93,7 +100,9 @@ def shift_timestamps(
     for field in df.schema.fields:
         c = _q(field.name)
         if field.name in targets:
-            if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+            if zone is not None and isinstance(field.dataType, T.TimestampNTZType):
+                c = F.convert_timezone(F.lit("UTC"), F.lit(zone), c)
+            elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
                 c = c + shift
             elif isinstance(field.dataType, T.StringType):
                 parsed = F.try_to_timestamp(c)

@@ -24,7 +24,7 @@ from replika.operators.loads import (
 from replika.operators.store import SnapshotStore
 from replika.plans import datasets, quality, reports
 from replika.plans.feeds import ALL_FEEDS, FEEDS_BY_KEY, MIDDAY_FEEDS, SALES_FROM
-from replika.plans.pipeline import ALL_DATASETS, Replicator, result_frame
+from replika.plans.replication import ALL_DATASETS, Replicator, result_frame
 from replika.schemas import SCHEMAS
 from replika.session import work_root
 from replika.sources.lake import LakeSources, scan_table, table_path
@@ -116,7 +116,7 @@ def replace_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     return store.read("tdpur401")
 
 
-# -- feeds and the pipeline --------------------------------------------------------------------
+# -- feeds and replication runs-------------------------------------------------------------------
 
 def run_feed_once(spark: SparkSession, root: str, key: str, src=None) -> DataFrame:
     """Run feed ``key`` once against an empty replica and return the replica."""
@@ -339,3 +339,13 @@ def stream_feed_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     q = streams.stream_feed(stream, feed, store, f"{checkpoints}/tdsls401")
     q.awaitTermination()
     return store.read(feed.local_table)
+
+
+# -- added checks ------------------------------------------------------------------------------
+
+def missing_unit_factors(spark, root):
+    return quality.missing_unit_factors(sources(spark, root))
+
+
+def item_code_variants(spark, root):
+    return quality.item_code_variants(sources(spark, root))

@@ -1 +1 @@
-"""Declared feeds, planning datasets, reports and the run pipeline."""
+"""Declared feeds, planning datasets, reports and the replication runs."""

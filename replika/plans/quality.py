@@ -275,3 +275,51 @@ def reconcile_replica(
         )
         .where(F.col("status").isNotNull())
     )
+
+
+def missing_unit_factors(sources: Mapping) -> DataFrame:
+    """Open purchase lines whose purchase unit needs a conversion factor that is missing.
+
+    These are the lines the purchase-supply dataset shows with a NULL quantity: the purchase
+    unit differs from the item's stock unit (or either is unknown) and no factor exists for
+    (item, unit). One row per (item, purchase unit) with the stock unit, the number of open
+    lines (repeats included) and their open quantity in purchase units.
+    """
+    lines = _src(sources, "tdpur401").where(F.col("qoor") > F.col("qidl"))
+    headers = _src(sources, "tdpur400").where(F.col("hdst") < 25).select("orno")
+    items = _src(sources, "tcibd001").select("item", "cuni")
+    factors = _src(sources, "tcibd003").select(
+        F.col("item").alias("f_item"), F.col("unit").alias("f_unit")
+    )
+    needing = (
+        lines.join(headers, "orno", "left_semi")
+        .join(items, "item", "inner")
+        .where(~F.col("cuqp").eqNullSafe(F.col("cuni")))
+    )
+    missing = needing.join(
+        factors,
+        (needing["item"] == factors["f_item"]) & (needing["cuqp"] == factors["f_unit"]),
+        "left_anti",
+    )
+    return missing.groupBy("item", "cuqp", "cuni").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("qoor") - F.col("qidl")).cast(T.DecimalType(18, 4)).alias("open_quantity"),
+    )
+
+
+def item_code_variants(sources: Mapping) -> DataFrame:
+    """Item numbers held under several raw codes that differ only in leading blanks.
+
+    Joins on trimmed codes (open operations, planned materials) match all of them, while joins
+    on raw codes match one. One row per trimmed code with more than one raw code: the number
+    of raw codes and of distinct descriptions among them.
+    """
+    items = _src(sources, "tcibd001")
+    return (
+        items.groupBy(F.ltrim(F.col("item")).alias("code"))
+        .agg(
+            F.countDistinct("item").alias("variants"),
+            F.countDistinct("dsca_bg_BG").alias("descriptions"),
+        )
+        .where(F.col("variants") > 1)
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replika.functions.cleaning import fill_defaults
-from replika.operators.loads import EPOCH, bootstrap_load, high_watermark, upsert
+from replika.operators.loads import EPOCH, bootstrap_load, high_watermark, merge_frames, upsert
 from replika.operators.store import SnapshotStore
 from replika.plans import datasets as ds
 from replika.plans.feeds import FEEDS, FEEDS_BY_KEY, Feed
@@ -143,11 +143,16 @@ class Replicator:
         as_of: dt.datetime | None = None,
         run_time: dt.datetime | None = None,
         extra_log: Sequence[str] = (),
+        lookback: dt.timedelta | None = None,
     ) -> SyncResult:
-        """Refresh feed or dataset ``key`` end to end; unknown keys raise ``KeyError``."""
+        """Refresh feed or dataset ``key`` end to end; unknown keys raise ``KeyError``.
+
+        With ``lookback`` an incremental feed re-reads that window below its watermark, so
+        rows that arrived late are not lost, and merges newer-only, so re-read rows do no harm.
+        """
         run_time = run_time or utc_now()
         if key in FEEDS_BY_KEY:
-            rows = self._sync_feed(FEEDS_BY_KEY[key])
+            rows = self._sync_feed(FEEDS_BY_KEY[key], lookback)
         elif key in DATASETS_BY_KEY:
             rows = self._sync_dataset(DATASETS_BY_KEY[key], as_of or run_time)
         else:
@@ -155,12 +160,14 @@ class Replicator:
         self.record([key, *extra_log], SUCCESS, rows, run_time)
         return SyncResult(key, rows, SUCCESS)
 
-    def _sync_feed(self, feed: Feed) -> int:
+    def _sync_feed(self, feed: Feed, lookback: dt.timedelta | None = None) -> int:
         _require(self.sources, feed.source_tables)
         replica = self.store.read(feed.local_table)
         watermark = None
         if feed.incremental:
             watermark = high_watermark(replica, feed.incremental) if replica is not None else EPOCH
+            if lookback and replica is not None:
+                watermark = watermark - lookback
         batch = feed.clean(feed.extract(self.sources, watermark))
         try:
             staged, rows, size = self.store.stage(feed.key, batch)
@@ -186,6 +193,7 @@ class Replicator:
                     order_by=feed.order_by,
                     broadcast_batch=size <= self.broadcast_limit_bytes,
                     known_nonempty=True,
+                    newer_only=bool(lookback),
                 )
             return rows
         finally:
@@ -215,15 +223,23 @@ class Replicator:
     ) -> None:
         """Upsert the log rows of ``keys``: time, status and fetched rows (0 when unknown).
 
-        The log holds one small row per table key, so its merge broadcasts the new rows.
+        The log holds one small row per table key (its size is bounded by the definitions and
+        backfilled months), so the new rows are broadcast into the merge and the log is
+        written as a single file.
         """
         names = [keys] if isinstance(keys, str) else list(keys)
-        entry = self.spark.createDataFrame(
-            [(k, at, status, int(rows or 0)) for k in names], SYNC_LOG_SCHEMA
-        )
-        upsert(
-            self.store, LOG_TABLE, entry, ["table_name"], broadcast_batch=True, known_nonempty=True
+        entry = self.spark.range(1).select(
+            F.explode(F.array(*[F.lit(k) for k in names])).alias("table_name"),
+            F.lit(at).cast(T.TimestampNTZType()).alias("last_sync"),
+            F.lit(status).alias("status"),
+            F.lit(int(rows or 0)).cast(T.LongType()).alias("rows_affected"),
         )
+        current = self.store.read(LOG_TABLE)
+        if current is None:
+            merged = entry
+        else:
+            merged = merge_frames(current, entry, ["table_name"], broadcast_batch=True)
+        self.store.publish(LOG_TABLE, merged.coalesce(1))
 
     def log(self) -> DataFrame:
         """The run log; empty when nothing has been logged yet."""

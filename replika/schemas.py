@@ -96,7 +96,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
-# Run log of the sync pipeline: one row per table key.
+# Run log of replication runs: one row per table key.
 SYNC_LOG_SCHEMA = _schema("table_name:s last_sync:t status:s rows_affected:l")
 
 

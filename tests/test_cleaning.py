@@ -73,3 +73,11 @@ def test_fill_defaults_never_adds_columns(spark):
 def test_fill_defaults_planned_order_text_default(spark):
     df = spark.createDataFrame([(None,), (1,)], "PlannedOrder int")
     assert [r[0] for r in fill_defaults(df).collect()] == [0, 1]
+
+
+def test_shift_timestamps_with_zone_follows_daylight_saving(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 15, 12, 0),), (dt.datetime(2024, 7, 15, 12, 0),)], "stdt timestamp_ntz"
+    )
+    got = [r[0] for r in shift_timestamps(df, ["stdt"], zone="Europe/Sofia").collect()]
+    assert got == [dt.datetime(2024, 1, 15, 14, 0), dt.datetime(2024, 7, 15, 15, 0)]

@@ -2,7 +2,7 @@ import datetime as dt
 
 from replika.operators.store import SnapshotStore
 from replika.plans.feeds import FEEDS, FEEDS_BY_KEY, MIDDAY_FEEDS
-from replika.plans.pipeline import Replicator
+from replika.plans.replication import Replicator
 from replika.session import work_root
 from replika.sources import LakeSources
 from tests.helpers import D, T1, T2, table

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from replika.operators.store import SnapshotStore
-from replika.plans.pipeline import Replicator, table_status
+from replika.plans.replication import Replicator, table_status
 from replika.session import work_root
 from replika.sources import LakeSources
 from tests.helpers import D, T1, T2, table
@@ -84,3 +84,21 @@ def test_backfill_equals_single_run(spark):
     assert months == ["tdsls401@2024-01", "tdsls401@2024-02", "tdsls401@2024-03", "tdsls401@2024-04"]
     # a restart resumes after the last completed month and changes nothing
     assert sorted(tuple(r) for r in rep.backfill_in_slices("tdsls401").collect()) == sliced
+
+
+def test_lookback_picks_up_late_rows_without_harm(spark):
+    base = [{"orno": "A", "pono": 10, "ddta": T1, "timestamp": T2, "qoor": D(1)}]
+    rep = replicator(spark, {"tdsls401": lines(spark, base)})
+    rep.sync("tdsls401")
+    late = base + [
+        # arrived after the first run, with a change time below the watermark
+        {"orno": "B", "pono": 10, "ddta": T1, "timestamp": T1, "qoor": D(2)},
+        {"orno": "A", "pono": 10, "ddta": T1, "timestamp": T1, "qoor": D(9)},
+    ]
+    later = Replicator(
+        spark, LakeSources(spark, "/nonexistent", overrides={"tdsls401": lines(spark, late)}), rep.store
+    )
+    assert later.sync("tdsls401").rows == 0
+    later.sync("tdsls401", lookback=dt.timedelta(days=2))
+    got = sorted((r["orno"], r["qoor"]) for r in later.replica("tdsls401").collect())
+    assert got == [("A", D(1)), ("B", D(2))]

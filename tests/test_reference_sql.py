@@ -50,6 +50,8 @@ CASES = {
     "overdue_purchase_lines": jobs.overdue_purchase_lines,
     "orphan_references": jobs.orphan_references,
     "source_quality_check": jobs.source_quality_check,
+    "missing_unit_factors": jobs.missing_unit_factors,
+    "item_code_variants": jobs.item_code_variants,
 }
 
 

@@ -68,7 +68,7 @@ def test_stream_reported_hours_matches_batch(spark, small):
 
 
 def test_stream_feed_matches_single_run(spark, small):
-    from replika.plans.pipeline import Replicator
+    from replika.plans.replication import Replicator
 
     lines = LakeSources(spark, small).table("tdsls401")
     folder = _split_into_files(spark, lines, 3, seed=11)
