@@ -1,10 +1,12 @@
 """A folder of replica tables, each kept as numbered Parquet snapshots.
 
 Plain Parquet has no MERGE and overwriting a path that the same plan reads destroys it, so every
-load writes a complete new snapshot ``<table>/v<n>`` next to the old ones. Spark's output
-committer writes ``_SUCCESS`` only after all files are in place, and readers take the newest
-snapshot that has it: a reader sees either the old or the new table, never a partial one, and a
-failed write leaves the old snapshot current. One writer per table is assumed.
+load writes a complete new snapshot ``<table>/v<n>`` next to the old ones. Once all of a
+snapshot's files are in place the store adds a ``_COMMITTED`` marker, and readers take the
+newest snapshot that has it: a reader sees either the old or the new table, never a partial
+one, and a failed write leaves the old snapshot current. The marker is written by the store
+itself after the write or rename returns, so this also holds on object stores, where a folder
+rename copies file by file. One writer per table is assumed.
 
 Staged batches live in ``_staging``; a store removes only staging folders it created itself.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from replika.sources import fs
 
 _VERSION = re.compile(r"^v(\d{10})$")
+COMMITTED = "_COMMITTED"
 
 
 class SnapshotStore:
@@ -43,7 +46,7 @@ class SnapshotStore:
         """Path of the newest committed snapshot, or ``None`` when there is none."""
         for v in reversed(self._versions(name)):
             path = f"{self.table_dir(name)}/v{v:010d}"
-            if fs.exists(self.spark, f"{path}/_SUCCESS"):
+            if fs.exists(self.spark, f"{path}/{COMMITTED}"):
                 return path
         return None
 
@@ -60,6 +63,7 @@ class SnapshotStore:
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.table_dir(name)}/v{nxt:010d}"
         df.write.mode("errorifexists").parquet(path)
+        fs.write_text(self.spark, f"{path}/{COMMITTED}", "")
         return path
 
     def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int, int]:
@@ -91,6 +95,7 @@ class SnapshotStore:
         if not fs.rename(self.spark, staged_path, path):
             raise OSError(f"could not publish {staged_path} as {path}")
         self._own_staging.discard(staged_path)
+        fs.write_text(self.spark, f"{path}/{COMMITTED}", "")
         return path
 
     def drop_staging(self) -> None:
