@@ -139,3 +139,25 @@ def test_split_incremental_loads_equal_one_bootstrap(spark, all_rows, split):
     rest = incremental_extract(df, wm, column="ts")
     merged = merge_frames(first, rest, ["k"], order_by="ts") if rest.count() else first
     assert rows(merged) == rows(latest_per_key(df, ["k"], "ts"))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(keyed_row, max_size=8),
+    st.lists(keyed_row, min_size=1, max_size=8),
+    st.lists(keyed_row, min_size=1, max_size=8),
+)
+def test_newer_only_merges_ignore_batch_order_and_replays(spark, t_rows, b1_rows, b2_rows):
+    target = latest_per_key(spark.createDataFrame(t_rows, SCHEMA), ["k"], "ts")
+    b1 = spark.createDataFrame(b1_rows, SCHEMA)
+    b2 = spark.createDataFrame(b2_rows, SCHEMA)
+
+    def merge(t, b):
+        return merge_frames(t, b, ["k"], order_by="ts", newer_only=True, null_safe=True)
+
+    one_two = merge(merge(target, b1), b2)
+    two_one = merge(merge(target, b2), b1)
+    assert rows(one_two) == rows(two_one)
+    assert rows(merge(one_two, b1)) == rows(one_two)
+    everything = spark.createDataFrame(t_rows + b1_rows + b2_rows, SCHEMA)
+    assert rows(one_two) == rows(latest_per_key(everything, ["k"], "ts"))

@@ -81,3 +81,23 @@ def test_stream_feed_matches_single_run(spark, small):
     rep = Replicator(spark, LakeSources(spark, small), SnapshotStore(spark, work_root(spark, "replika-tests")))
     rep.sync("tdsls401")
     assert _rows(store.read(feed.local_table)) == _rows(rep.replica("tdsls401"))
+
+
+def test_stream_resumes_with_files_arriving_after_a_stop(spark, small):
+    bookings = LakeSources(spark, small).table("bptmm120")
+    early = bookings.where("sequencenumber % 2 = 0")
+    late = bookings.where("sequencenumber % 2 = 1")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early.write.parquet(f"{folder}/part-a")
+    store = SnapshotStore(spark, work_root(spark, "replika-tests"))
+    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def run():
+        stream = read_table_stream(spark, f"{folder}/*", SCHEMAS["bptmm120"], file_glob="*.parquet")
+        stream_upsert(stream, store, "bookings", ["sequencenumber"], checkpoint).awaitTermination()
+
+    run()
+    assert _rows(store.read("bookings")) == _rows(latest_per_key(early, ["sequencenumber"], "timestamp"))
+    late.write.parquet(f"{folder}/part-b")
+    run()
+    assert _rows(store.read("bookings")) == _rows(latest_per_key(bookings, ["sequencenumber"], "timestamp"))
