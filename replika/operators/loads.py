@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replika.functions.latest import latest_per_key
-from replika.operators.store import SnapshotStore
+from replika.operators.store import UNKNOWN, SnapshotStore
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -146,6 +146,7 @@ def bootstrap_load(
     *,
     order_by: Sequence[str] | str | None = None,
     known_nonempty: bool = False,
+    watermark=UNKNOWN,
 ) -> str | None:
     """Replace the replica with the batch, one row per key when keys are given.
 
@@ -154,7 +155,7 @@ def bootstrap_load(
     if not known_nonempty and batch.isEmpty():
         return None
     data = latest_per_key(batch, keys, order_by) if keys else batch
-    return store.publish(name, data)
+    return store.publish(name, data, watermark=watermark)
 
 
 def upsert(
@@ -168,6 +169,7 @@ def upsert(
     null_safe: bool = False,
     broadcast_batch: bool = False,
     known_nonempty: bool = False,
+    watermark=UNKNOWN,
 ) -> str | None:
     """Merge ``batch`` into replica ``name`` (see :func:`merge_frames`) and publish it.
 
@@ -178,7 +180,9 @@ def upsert(
         return None
     target = store.read(name)
     if target is None:
-        return bootstrap_load(store, name, batch, keys, order_by=order_by, known_nonempty=True)
+        return bootstrap_load(
+            store, name, batch, keys, order_by=order_by, known_nonempty=True, watermark=watermark
+        )
     merged = merge_frames(
         target,
         batch,
@@ -188,7 +192,7 @@ def upsert(
         null_safe=null_safe,
         broadcast_batch=broadcast_batch,
     )
-    return store.publish(name, merged)
+    return store.publish(name, merged, watermark=watermark)
 
 
 def replace_load(store: SnapshotStore, name: str, batch: DataFrame) -> str | None:

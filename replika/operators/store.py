@@ -13,8 +13,11 @@ Staged batches live in ``_staging``; a store removes only staging folders it cre
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import re
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +27,20 @@ from replika.sources import fs
 _VERSION = re.compile(r"^v(\d{10})$")
 COMMITTED = "_COMMITTED"
 
+# Returned by ``recorded_watermark`` when a snapshot carries no watermark.
+UNKNOWN = object()
+
+
+@dataclass(frozen=True)
+class StagedBatch:
+    """A batch written once to staging."""
+
+    frame: DataFrame
+    rows: int
+    size_bytes: int
+    path: str
+    max_value: object = None
+
 
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -57,32 +74,64 @@ class SnapshotStore:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
 
-    def publish(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the next snapshot of ``name`` and return its path."""
+    def _commit(self, path: str, watermark) -> None:
+        meta = {}
+        if watermark is not UNKNOWN:
+            meta["watermark"] = None if watermark is None else watermark.isoformat()
+        fs.write_text(self.spark, f"{path}/{COMMITTED}", json.dumps(meta))
+
+    def recorded_watermark(self, name: str):
+        """Watermark stored with the current snapshot, ``None`` when it holds no change time,
+        or :data:`UNKNOWN` when the snapshot was published without one."""
+        path = self.current_path(name)
+        if path is None:
+            return UNKNOWN
+        text = fs.read_text(self.spark, f"{path}/{COMMITTED}") or ""
+        meta = json.loads(text) if text.strip() else {}
+        if "watermark" not in meta:
+            return UNKNOWN
+        value = meta["watermark"]
+        return None if value is None else dt.datetime.fromisoformat(value)
+
+    def publish(self, name: str, df: DataFrame, *, watermark=UNKNOWN) -> str:
+        """Write ``df`` as the next snapshot of ``name`` and return its path.
+
+        ``watermark``, the greatest change time the snapshot holds, is kept in its commit
+        marker so the next incremental run need not scan the replica to find it.
+        """
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.table_dir(name)}/v{nxt:010d}"
         df.write.mode("errorifexists").parquet(path)
-        fs.write_text(self.spark, f"{path}/{COMMITTED}", "")
+        self._commit(path, watermark)
         return path
 
-    def stage(self, name: str, df: DataFrame) -> tuple[DataFrame, int, int]:
-        """Write a batch once to staging; return it read back, its row count and stored bytes.
+    def stage(self, name: str, df: DataFrame, *, max_of: str | None = None) -> StagedBatch:
+        """Write a batch once to staging and read it back.
 
         Staging evaluates the source exactly once, so the empty check, the row count and the
-        load all see the same rows, and it cuts the lineage of long extract plans. The count
-        comes from an observed metric of the same write, not from a second pass.
+        load all see the same rows, and it cuts the lineage of long extract plans. The row
+        count (and the greatest value of column ``max_of``) come from observed metrics of the
+        same write, not from a second pass.
         """
         path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
         obs = Observation(f"stage_{uuid.uuid4().hex[:8]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if max_of is not None:
+            metrics.append(F.max(F.col(f"`{max_of}`")).alias("max_value"))
+        df.observe(obs, *metrics).write.parquet(path)
         self._own_staging.add(path)
-        rows = int(obs.get["rows"])
+        observed = obs.get
         size = fs.size_bytes(self.spark, path)
-        self.last_staged_path = path
-        return self.spark.read.parquet(path), rows, size
-
-    def publish_staged(self, name: str, staged_path: str) -> str:
+        return StagedBatch(
+            self.spark.read.parquet(path),
+            int(observed["rows"]),
+            size,
+            path,
+            observed.get("max_value"),
+        )
+
+    def publish_staged(self, name: str, staged_path: str, *, watermark=UNKNOWN) -> str:
         """Make a committed staging folder the next snapshot of ``name`` by renaming it.
 
         Used when the staged batch is already the final table (replace loads), so the data is
@@ -95,7 +144,7 @@ class SnapshotStore:
         if not fs.rename(self.spark, staged_path, path):
             raise OSError(f"could not publish {staged_path} as {path}")
         self._own_staging.discard(staged_path)
-        fs.write_text(self.spark, f"{path}/{COMMITTED}", "")
+        self._commit(path, watermark)
         return path
 
     def drop_staging(self) -> None:

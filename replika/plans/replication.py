@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from replika.functions.cleaning import fill_defaults
 from replika.operators.loads import EPOCH, bootstrap_load, high_watermark, merge_frames, upsert
-from replika.operators.store import SnapshotStore
+from replika.operators.store import UNKNOWN, SnapshotStore
 from replika.plans import datasets as ds
 from replika.plans.feeds import FEEDS, FEEDS_BY_KEY, Feed
 from replika.schemas import SYNC_LOG_SCHEMA
@@ -111,6 +111,14 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def _later(a: dt.datetime | None, b: dt.datetime | None) -> dt.datetime | None:
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return max(a, b)
+
+
 def _require(sources, names: Sequence[str]) -> None:
     for name in names:
         has = sources.has(name) if hasattr(sources, "has") else name in sources
@@ -164,49 +172,64 @@ class Replicator:
         _require(self.sources, feed.source_tables)
         replica = self.store.read(feed.local_table)
         watermark = None
+        current = None
         if feed.incremental:
-            watermark = high_watermark(replica, feed.incremental) if replica is not None else EPOCH
+            current = self._watermark(feed, replica)
+            watermark = current if current is not None else EPOCH
             if lookback and replica is not None:
                 watermark = watermark - lookback
         batch = feed.clean(feed.extract(self.sources, watermark))
         try:
-            staged, rows, size = self.store.stage(feed.key, batch)
-            if rows == 0:
+            staged = self.store.stage(feed.key, batch, max_of=feed.incremental)
+            if staged.rows == 0:
                 return 0
+            after = _later(current, staged.max_value) if feed.incremental else UNKNOWN
             if feed.replace:
-                self.store.publish_staged(feed.local_table, self.store.last_staged_path)
+                self.store.publish_staged(feed.local_table, staged.path)
             elif replica is None:
                 bootstrap_load(
                     self.store,
                     feed.local_table,
-                    staged,
+                    staged.frame,
                     feed.keys,
                     order_by=feed.order_by,
                     known_nonempty=True,
+                    watermark=after,
                 )
             else:
                 upsert(
                     self.store,
                     feed.local_table,
-                    staged,
+                    staged.frame,
                     feed.keys,
                     order_by=feed.order_by,
-                    broadcast_batch=size <= self.broadcast_limit_bytes,
+                    broadcast_batch=staged.size_bytes <= self.broadcast_limit_bytes,
                     known_nonempty=True,
                     newer_only=bool(lookback),
+                    watermark=after,
                 )
-            return rows
+            return staged.rows
         finally:
             self.store.drop_staging()
 
+    def _watermark(self, feed: Feed, replica: DataFrame | None) -> dt.datetime | None:
+        """Greatest change time in the replica: from its commit marker, else by a scan."""
+        if replica is None:
+            return None
+        recorded = self.store.recorded_watermark(feed.local_table)
+        if recorded is not UNKNOWN:
+            return recorded
+        found = high_watermark(replica, feed.incremental)
+        return None if found == EPOCH else found
+
     def _sync_dataset(self, dataset: Dataset, as_of: dt.datetime) -> int:
         _require(self.sources, dataset.reads)
         result = fill_defaults(dataset.compute(self.sources, as_of))
         try:
-            _, rows, _ = self.store.stage(dataset.key, result)
-            if rows > 0:
-                self.store.publish_staged(dataset.local_table, self.store.last_staged_path)
-            return rows
+            staged = self.store.stage(dataset.key, result)
+            if staged.rows > 0:
+                self.store.publish_staged(dataset.local_table, staged.path)
+            return staged.rows
         finally:
             self.store.drop_staging()
 

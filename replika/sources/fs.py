@@ -46,19 +46,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or ``None`` when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return None
     stream = fs.open(hpath)
     try:
-        chunks = []
-        buf = bytearray(65536)
-        while True:
-            n = stream.read(buf)
-            if n is None or n < 0:
-                break
-            chunks.append(bytes(buf[:n]))
-        return b"".join(chunks).decode("utf-8")
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
 

@@ -102,3 +102,22 @@ def test_lookback_picks_up_late_rows_without_harm(spark):
     later.sync("tdsls401", lookback=dt.timedelta(days=2))
     got = sorted((r["orno"], r["qoor"]) for r in later.replica("tdsls401").collect())
     assert got == [("A", D(1)), ("B", D(2))]
+
+
+def test_watermark_is_recorded_with_the_snapshot(spark):
+    rep = replicator(spark, {"tdsls401": lines(spark, [
+        {"orno": "A", "pono": 10, "ddta": T1, "timestamp": T1},
+        {"orno": "B", "pono": 10, "ddta": T1, "timestamp": T2},
+    ])})
+    rep.sync("tdsls401")
+    assert rep.store.recorded_watermark("original_tdsls401") == T2
+    newer = Replicator(
+        spark,
+        LakeSources(spark, "/nonexistent", overrides={"tdsls401": lines(spark, [
+            {"orno": "A", "pono": 10, "ddta": T1, "timestamp": T1},
+            {"orno": "C", "pono": 10, "ddta": T1, "timestamp": dt.datetime(2024, 3, 1)},
+        ])}),
+        rep.store,
+    )
+    assert newer.sync("tdsls401").rows == 1
+    assert rep.store.recorded_watermark("original_tdsls401") == dt.datetime(2024, 3, 1)
