@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from replika.sources import fs
 
@@ -71,13 +72,30 @@ class SnapshotStore:
         return self.current_path(name) is not None
 
     def read(self, name: str) -> DataFrame | None:
+        """The newest committed snapshot of ``name``, or ``None`` when there is none.
+
+        The schema recorded in the commit marker is given to the reader, so opening a snapshot
+        does not start a job to read Parquet footers.
+        """
         path = self.current_path(name)
-        return None if path is None else self.spark.read.parquet(path)
+        if path is None:
+            return None
+        schema = self._meta(path).get("schema")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType.fromJson(schema))
+        return reader.parquet(path)
+
+    def _meta(self, path: str) -> dict:
+        text = fs.read_text(self.spark, f"{path}/{COMMITTED}") or ""
+        return json.loads(text) if text.strip() else {}
 
-    def _commit(self, path: str, watermark) -> None:
+    def _commit(self, path: str, watermark, schema: T.StructType | None) -> None:
         meta = {}
         if watermark is not UNKNOWN:
             meta["watermark"] = None if watermark is None else watermark.isoformat()
+        if schema is not None:
+            meta["schema"] = schema.jsonValue()
         fs.write_text(self.spark, f"{path}/{COMMITTED}", json.dumps(meta))
 
     def recorded_watermark(self, name: str):
@@ -86,8 +104,7 @@ class SnapshotStore:
         path = self.current_path(name)
         if path is None:
             return UNKNOWN
-        text = fs.read_text(self.spark, f"{path}/{COMMITTED}") or ""
-        meta = json.loads(text) if text.strip() else {}
+        meta = self._meta(path)
         if "watermark" not in meta:
             return UNKNOWN
         value = meta["watermark"]
@@ -97,13 +114,14 @@ class SnapshotStore:
         """Write ``df`` as the next snapshot of ``name`` and return its path.
 
         ``watermark``, the greatest change time the snapshot holds, is kept in its commit
-        marker so the next incremental run need not scan the replica to find it.
+        marker with the schema, so the next incremental run need not scan the replica to find
+        it.
         """
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.table_dir(name)}/v{nxt:010d}"
         df.write.mode("errorifexists").parquet(path)
-        self._commit(path, watermark)
+        self._commit(path, watermark, df.schema)
         return path
 
     def stage(self, name: str, df: DataFrame, *, max_of: str | None = None) -> StagedBatch:
@@ -124,18 +142,26 @@ class SnapshotStore:
         observed = obs.get
         size = fs.size_bytes(self.spark, path)
         return StagedBatch(
-            self.spark.read.parquet(path),
+            self.spark.read.schema(df.schema).parquet(path),
             int(observed["rows"]),
             size,
             path,
             observed.get("max_value"),
         )
 
-    def publish_staged(self, name: str, staged_path: str, *, watermark=UNKNOWN) -> str:
+    def publish_staged(
+        self,
+        name: str,
+        staged_path: str,
+        *,
+        watermark=UNKNOWN,
+        schema: T.StructType | None = None,
+    ) -> str:
         """Make a committed staging folder the next snapshot of ``name`` by renaming it.
 
         Used when the staged batch is already the final table (replace loads), so the data is
-        written once. The staged DataFrame must not be used afterwards.
+        written once. ``schema`` is the staged batch's schema, recorded for readers. The staged
+        DataFrame must not be used afterwards.
         """
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 1
@@ -144,7 +170,7 @@ class SnapshotStore:
         if not fs.rename(self.spark, staged_path, path):
             raise OSError(f"could not publish {staged_path} as {path}")
         self._own_staging.discard(staged_path)
-        self._commit(path, watermark)
+        self._commit(path, watermark, schema)
         return path
 
     def drop_staging(self) -> None:

@@ -185,7 +185,9 @@ class Replicator:
                 return 0
             after = _later(current, staged.max_value) if feed.incremental else UNKNOWN
             if feed.replace:
-                self.store.publish_staged(feed.local_table, staged.path)
+                self.store.publish_staged(
+                    feed.local_table, staged.path, schema=staged.frame.schema
+                )
             elif replica is None:
                 bootstrap_load(
                     self.store,
@@ -228,7 +230,9 @@ class Replicator:
         try:
             staged = self.store.stage(dataset.key, result)
             if staged.rows > 0:
-                self.store.publish_staged(dataset.local_table, staged.path)
+                self.store.publish_staged(
+                    dataset.local_table, staged.path, schema=staged.frame.schema
+                )
             return staged.rows
         finally:
             self.store.drop_staging()

@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -15,6 +16,7 @@ from replika.operators import (
     upsert,
 )
 from replika.operators.loads import EPOCH
+from replika.sources import fs
 from tests.helpers import T1, T2, T3
 
 SCHEMA = "k string, v int, ts timestamp_ntz"
@@ -104,6 +106,23 @@ def test_replace_keeps_repeats_and_ignores_empty_batch(spark, store):
     assert store.read("r").count() == 2
 
 
+def test_snapshot_reads_back_with_its_recorded_schema(spark, store):
+    batch = spark.createDataFrame(
+        [("A", Decimal("1.5"), T1), ("B", None, None)], "k string, v decimal(18,4), ts timestamp_ntz"
+    )
+    replace_load(store, "s", batch)
+    got = store.read("s")
+    assert [(f.name, f.dataType) for f in got.schema] == [
+        (f.name, f.dataType) for f in batch.schema
+    ]
+    assert rows(got) == rows(batch)
+    # A snapshot committed without a schema is still read by inferring it.
+    plain = f"{store.table_dir('p')}/v0000000001"
+    batch.write.parquet(plain)
+    fs.write_text(spark, f"{plain}/_COMMITTED", "")
+    assert rows(store.read("p")) == rows(batch)
+
+
 def test_failed_write_leaves_previous_snapshot(spark, store):
     ok = spark.createDataFrame([("A", 1, T1)], SCHEMA)
     replace_load(store, "f", ok)
