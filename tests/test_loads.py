@@ -16,6 +16,7 @@ from replika.operators import (
     upsert,
 )
 from replika.operators.loads import EPOCH
+from replika.operators.store import SnapshotStore
 from replika.sources import fs
 from tests.helpers import T1, T2, T3
 
@@ -123,6 +124,17 @@ def test_snapshot_reads_back_with_its_recorded_schema(spark, store):
     assert rows(store.read("p")) == rows(batch)
 
 
+def test_store_drops_only_its_own_superseded_snapshots(spark, store):
+    first = replace_load(store, "g", spark.createDataFrame([("A", 0, T1)], SCHEMA))
+    run = SnapshotStore(spark, store.root)
+    paths = [
+        replace_load(run, "g", spark.createDataFrame([("A", i, T1)], SCHEMA)) for i in (1, 2, 3, 4)
+    ]
+    assert fs.exists(spark, first)
+    assert [fs.exists(spark, p) for p in paths] == [False, False, True, True]
+    assert rows(run.read("g")) == [("A", 4, T1)]
+
+
 def test_failed_write_leaves_previous_snapshot(spark, store):
     ok = spark.createDataFrame([("A", 1, T1)], SCHEMA)
     replace_load(store, "f", ok)
