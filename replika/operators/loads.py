@@ -112,12 +112,23 @@ def merge_frames(
     bkeys = reduced.select(*[_q(k).alias(f"_k{i}") for i, k in enumerate(keys)])
     if broadcast_batch:
         bkeys = F.broadcast(bkeys)
-    cond = _key_condition(target, bkeys, keys, null_safe)
-    untouched = target.join(bkeys, cond, "left_anti")
+    if null_safe:
+        keyed, passthrough = target, None
+    else:
+        # Rows with a NULL key part never match, so they bypass the joins. Both joins then
+        # read the replica under the same filter and share one shuffle of it.
+        present = _q(keys[0]).isNotNull()
+        for k in keys[1:]:
+            present = present & _q(k).isNotNull()
+        keyed, passthrough = target.where(present), target.where(~present)
+    cond = _key_condition(keyed, bkeys, keys, null_safe)
+    untouched = keyed.join(bkeys, cond, "left_anti")
+    if passthrough is not None:
+        untouched = untouched.unionByName(passthrough)
 
     # Rows of the replica whose key the batch touches: found against the (possibly broadcast)
     # batch keys, so only they take part in the joins below, never the whole replica.
-    touched = target.join(bkeys, cond, "left_semi")
+    touched = keyed.join(bkeys, cond, "left_semi")
     extra = [c for c in target.columns if c not in batch.columns]
     incoming = reduced
     if extra:

@@ -87,6 +87,24 @@ def test_merge_plan_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_newer_only_merge_shuffles_the_replica_once(spark, store):
+    replace_load(store, "mt", spark.createDataFrame([("A", 1, T1), (None, 2, T1)], SCHEMA))
+    replace_load(store, "mb", spark.createDataFrame([("A", 3, T2)], SCHEMA))
+    settings_used = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    keep = {k: spark.conf.get(k) for k in settings_used}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = merge_frames(store.read("mt"), store.read("mb"), ["k"], order_by="ts", newer_only=True)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        # The batch keys and the replica are each shuffled once and read by both joins.
+        assert plan.count("ReusedExchange") >= 2
+        assert rows(merged) == [("A", 3, T2), (None, 2, T1)]
+    finally:
+        for k, v in keep.items():
+            spark.conf.set(k, v)
+
+
 def test_store_loads_and_empty_batches(spark, store):
     batch = spark.createDataFrame([("A", 1, T1), ("A", 2, T2), ("B", 1, T1)], SCHEMA)
     empty = spark.createDataFrame([], SCHEMA)
