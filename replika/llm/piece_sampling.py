@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -25,22 +24,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.words import mixed, text_slices
+from replika.llm.words import mixed, prefix_sums, text_slices
 
 SAMPLES = 2
-CACHED_WORDS = 300_000
+CACHED_WORDS = 400_000
+#: Few enough that the arrays of a step stay in the processor's cache.
+LEARNED_AT_ONCE, SLICE_BYTES = 2_000, 1 << 19
 SPACE = "▁"
 #: Zipf's law with this offset turns a piece's rank in the vocabulary into its probability.
 RANK_OFFSET = 10.0
 BYTE_LOG_PROB = -16.0
-STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP, OTHER_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def uniform(seed: np.ndarray, *counters) -> np.ndarray:
-    """Numbers between 0 and 1 that depend on the seed and the counters alone."""
-    for counter in counters:
-        seed = mixed(seed + np.atleast_1d(counter).astype(np.uint64) * STEP + STEP)
-    return ((seed >> np.uint64(12)).astype(float) + 0.5) / float(1 << 52)
+def uniform(seed: np.ndarray, place: np.ndarray, step: np.ndarray | int = 0) -> np.ndarray:
+    """Numbers between 0 and 1 that depend on the seed, the place and the step alone."""
+    counter = np.atleast_1d(place).astype(np.uint64) * STEP + np.atleast_1d(step).astype(np.uint64) * OTHER_STEP
+    return ((mixed(seed + counter + STEP) >> np.uint64(12)).astype(float) + 0.5) / float(1 << 52)
 
 
 def _splitter(pieces) -> re.Pattern:
@@ -59,13 +59,16 @@ def _splitter(pieces) -> re.Pattern:
 
 
 class Lattices:
-    """The lattices of all words seen so far, as one list of edges sorted by node.
+    """The lattices of all words seen lately, as lists of nodes and edges.
 
-    An edge's key is its node plus the probability of all edges before it at that node, its own
-    included. So a random number r leads from node v along the first edge with a key of v + r or
-    more. A next node of -1 ends the word.
+    A node is a place in a word; its edges are the pieces that can follow, the likeliest first.
+    ``upto`` is an edge's probability at its node plus those of the edges before it, ``log_share``
+    and ``log_rest`` are the logs of its own probability and of all others', and ``next`` is the
+    node it leads to, or -1 at the word's end.
     """
 
+    EDGES = {"upto": float, "log_share": np.float32, "log_rest": np.float32, "ids": np.int32, "next": np.int32}
+
     def __init__(self, path: str):
         import sentencepiece
 
@@ -73,93 +76,120 @@ class Lattices:
         size = model.vocab_size()
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         order = sorted(plain, key=lambda i: (-model.get_score(i), i))
-        self.pieces = {model.id_to_piece(i): (i, -math.log(rank + RANK_OFFSET)) for rank, i in enumerate(order)}
-        total = math.log(sum(math.exp(p) for _, p in self.pieces.values()))
-        self.pieces = {piece: (i, p - total) for piece, (i, p) in self.pieces.items()}
+        self.pieces = {model.id_to_piece(i): i for i in order}
         self.split = _splitter(self.pieces)
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.unknown = model.unk_id()
-        self.longest = max(map(len, self.pieces))
+        log_prob = -np.log(np.arange(len(order)) + RANK_OFFSET)
+        log_prob -= np.logaddexp.reduce(log_prob)
+        self.by_length = {}
+        for n in sorted({len(p) for p in self.pieces}):
+            own = [(p, i, logs) for (p, i), logs in zip(self.pieces.items(), log_prob) if len(p) == n]
+            sums, scale = prefix_sums(_codes("".join(p for p, _, _ in own)))
+            hashes = (sums[n::n] - sums[:-n:n]) * scale[: len(own) * n : n]
+            rank, likely = np.argsort(hashes), np.zeros(1 << 18, bool)
+            likely[hashes >> np.uint64(46)] = True
+            self.by_length[n] = likely, hashes[rank], np.array([i for _, i, _ in own])[rank], np.array([x for _, _, x in own])[rank]
         self.clear()
 
     def clear(self) -> None:
         self.words: dict[str, int] = {}
-        self.keys, self.ids, self.next, self.n_nodes = array("d"), array("i"), array("q"), 0
-
-    def add(self, word: str) -> int:
-        """The first node of a word's lattice."""
-        n, pieces = len(word), self.pieces
-        total, edges = [0.0] * (n + 1), [()] * n
-        for at in range(n - 1, -1, -1):
-            own = []
-            for to in range(at + 1, min(n, at + self.longest) + 1):
-                if piece := pieces.get(word[at:to]):
-                    own.append((piece[1] + total[to], (piece[0],), to))
-            if word[at] not in pieces:
-                data = word[at].encode("utf-8", "replace")
-                ids = tuple(self.bytes.get(b, self.unknown) for b in data) if self.bytes else (self.unknown,)
-                own.append((BYTE_LOG_PROB * len(ids) + total[at + 1], ids, at + 1))
-            most = max(own)[0]
-            total[at] = most + math.log(sum(math.exp(e[0] - most) for e in own))
-            edges[at] = own
-        first = self.n_nodes
-        extra = first + n
-        chains = []
-        for at in range(n):
-            share = 0.0
-            for p, ids, to in edges[at]:
-                share += math.exp(p - total[at])
-                target = first + to if to < n else -1
-                if len(ids) > 1:
-                    chains.append((ids[1:], target))
-                    target = extra
-                    extra += len(ids) - 1
-                self.keys.append(first + at + share)
-                self.ids.append(ids[0])
-                self.next.append(target)
-            self.keys[-1] = first + at + 1.0
-        node = first + n
-        for ids, target in chains:
-            for i, piece in enumerate(ids):
-                self.keys.append(node + 1.0)
-                self.ids.append(piece)
-                node += 1
-                self.next.append(node if i + 1 < len(ids) else target)
-        self.n_nodes = extra
-        self.words[word] = first
-        return first
-
-    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return np.array(self.keys), np.array(self.ids), np.array(self.next)
-
-
-class Walk:
-    """Random paths through the lattices of one set of words."""
-
-    def __init__(self, lattices: Lattices):
-        self.keys, self.ids, self.next = lattices.arrays()
-
-    def shares(self, node: np.ndarray, edge: np.ndarray) -> np.ndarray:
-        """The probability of each edge at its node."""
-        before = np.where(edge > 0, self.keys[edge - 1], 0.0)
-        return self.keys[edge] - np.maximum(before, node)
-
-    def draw(self, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Paths from each node to the end of its word: lengths, and all nodes and edges in order."""
-        active, at = np.flatnonzero(nodes >= 0), nodes[nodes >= 0]
-        lengths, steps = np.zeros(len(nodes), np.int64), []
+        self.first, self.n_nodes, self.n_edges = np.zeros(1 << 16, np.int64), 0, 0
+        for name, kind in self.EDGES.items():
+            setattr(self, name, np.zeros(1 << 16, kind))
+
+    def _store(self, name: str, at: int, values: np.ndarray) -> None:
+        old = getattr(self, name)
+        if at + len(values) > len(old):
+            setattr(self, name, np.concatenate([old, np.zeros(max(len(old), len(values)), old.dtype)]))
+        getattr(self, name)[at : at + len(values)] = values
+
+    def learn(self, words: list[str]) -> None:
+        """Build the lattices of new words, all at once."""
+        codes, sizes = _codes("".join(words)), np.array([len(w) for w in words])
+        ends = np.repeat(np.cumsum(sizes), sizes)
+        places, found = np.arange(len(codes)), []
+        start, (sums, scale) = places, prefix_sums(codes)
+        for n, (likely, hashes, ids, logs) in self.by_length.items():
+            whole = start[start + n <= ends[start]]
+            own = (sums[whole + n] - sums[whole]) * scale[whole]
+            hit = likely[own >> np.uint64(46)]
+            start, own = whole[hit], own[hit]
+            spot = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+            same = hashes[spot] == own
+            found.append((start[same], start[same] + n, ids[spot[same]], logs[spot[same]]))
+            start = whole
+        lacking = np.setdiff1d(places, found[0][0])
+        spelled = [self._spell(chr(c)) for c in codes[lacking].tolist()]
+        found.append((lacking, lacking + 1, np.array([s[0] for s in spelled], np.int64),
+                      np.array([BYTE_LOG_PROB * len(s) for s in spelled])))
+        start, to, ids, logs = (np.concatenate(x) for x in zip(*found))
+        left = ends[start] - start
+        order = np.lexsort((start, left))
+        start, to, ids, logs, left = start[order], to[order], ids[order], logs[order], left[order]
+        total = np.zeros(len(codes) + 1)
+        last, bounds = to == ends[start], np.flatnonzero(np.diff(left, prepend=0, append=-1))
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            logs[lo:hi] += np.where(last[lo:hi], 0.0, total[to[lo:hi]])
+            node = np.flatnonzero(np.diff(start[lo:hi], prepend=-1))
+            total[start[lo:hi][node]] = np.logaddexp.reduceat(logs[lo:hi], node)
+        order = np.lexsort((-logs, start))
+        start, to, ids, last = start[order], to[order], ids[order], last[order]
+        share = np.minimum(np.exp(logs[order] - total[start]), 1.0)
+        first = np.searchsorted(start, places)
+        sums = np.concatenate([[0.0], np.cumsum(share)])
+        upto = sums[1:] - sums[first[start]]
+        upto[np.append(first[1:], len(start)) - 1] = 1.0
+        onward = np.where(last, -1, to + self.n_nodes)
+        chain_ids, chain_next, node = [], [], self.n_nodes + len(codes)
+        for place, spelling in zip(lacking.tolist(), spelled):
+            if len(spelling) > 1:
+                edge = first[place]
+                while to[edge] != place + 1:
+                    edge += 1
+                chain_ids += spelling[1:]
+                chain_next += [*range(node + 1, node + len(spelling) - 1), onward[edge]]
+                onward[edge] = node
+                node += len(spelling) - 1
+        with np.errstate(divide="ignore"):
+            edges = {"upto": upto, "log_share": np.log(np.maximum(share, 1e-300)), "log_rest": np.log1p(-share), "ids": ids, "next": onward}
+        chain = {"upto": 1.0, "log_share": 0.0, "log_rest": -np.inf, "ids": chain_ids, "next": chain_next}
+        for name, values in edges.items():
+            extra = np.broadcast_to(np.array(chain[name], values.dtype), len(chain_ids))
+            self._store(name, self.n_edges, np.concatenate([values, extra]))
+        first = np.concatenate([first, len(start) + np.arange(len(chain_ids))]) + self.n_edges
+        self._store("first", self.n_nodes, np.append(first, self.n_edges + len(start) + len(chain_ids)))
+        self.words.update(zip(words, (self.n_nodes + np.cumsum(sizes) - sizes).tolist()))
+        self.n_nodes, self.n_edges = node, self.n_edges + len(start) + len(chain_ids)
+
+    def _spell(self, char: str) -> list[int]:
+        data = char.encode("utf-8", "replace")
+        return [self.bytes.get(b, self.unknown) for b in data] if self.bytes else [self.unknown]
+
+    def draw(self, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Random paths from each node to the end of its word: their lengths, and all edges in order."""
+        active = np.flatnonzero(nodes >= 0)
+        at, lengths, steps = nodes[active], np.zeros(len(nodes), np.int64), []
         while len(active):
-            r = uniform(seeds[active], places[active], lengths[active])
-            edge = np.searchsorted(self.keys, at + r)
-            steps.append((active, at, edge))
+            r = uniform(seeds[active], places[active], len(steps))
+            edge = self.first[at]
+            open_ = np.flatnonzero(self.upto[edge] < r)
+            while len(open_):
+                edge[open_] += 1
+                open_ = open_[self.upto[edge[open_]] < r[open_]]
+            steps.append((active, edge))
             lengths[active] += 1
             at = self.next[edge]
-            active, at = active[at >= 0], at[at >= 0]
-        starts = np.cumsum(lengths) - lengths
-        node, edge = np.empty(lengths.sum(), np.int64), np.empty(lengths.sum(), np.int64)
-        for i, (who, v, e) in enumerate(steps):
-            node[starts[who] + i], edge[starts[who] + i] = v, e
-        return lengths, node, edge
+            going = at >= 0
+            active, at = active[going], at[going]
+        starts, out = np.cumsum(lengths) - lengths, np.empty(lengths.sum(), np.int64)
+        for i, (who, edge) in enumerate(steps):
+            out[starts[who] + i] = edge
+        return lengths, out
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
 
 
 def _gumbel_below(log_mass: np.ndarray, limit: float, u: np.ndarray) -> np.ndarray:
@@ -168,48 +198,46 @@ def _gumbel_below(log_mass: np.ndarray, limit: float, u: np.ndarray) -> np.ndarr
 
 
 class _Text:
-    """The search for one text: its words' first nodes and the sets still to be explored."""
+    """The search for one text: the segmentations found and the sets still to be explored."""
 
-    def __init__(self, seed: int, words: np.ndarray):
-        self.seed, self.words = np.array([seed], np.uint64), words
-        self.value = float(-np.log(-np.log(uniform(self.seed, 0)[0])))
+    def __init__(self, seed: np.ndarray, words: np.ndarray):
+        self.seed, self.words = seed, words
+        self.value = -math.log(-math.log(uniform(seed, 0)[0]))
         self.sets: list[tuple[float, int, int, frozenset]] = []
         self.found: list[dict] = []
 
-    def keep(self, walk: Walk, lengths: np.ndarray, node: np.ndarray, edge: np.ndarray, wanted: int,
+    def keep(self, lattices: Lattices, lengths: np.ndarray, edges: np.ndarray, wanted: int,
              fixed: int = 0, banned: frozenset = frozenset()) -> None:
         """Record a segmentation and split the rest of its set by the first piece that differs."""
-        share = np.minimum(walk.shares(node, edge), 1.0)
-        logs = np.log(np.maximum(share, 1e-300))
-        before = np.cumsum(logs) - logs
-        draw = len(self.found)
-        self.found.append({"lengths": lengths, "node": node, "edge": edge, "log_prob": float(logs.sum()), "value": self.value})
-        rest = 1.0 - share[fixed:]
-        if banned and len(rest):
-            rest[0] -= walk.shares(np.full(len(banned), node[fixed]), np.array(sorted(banned))).sum()
-        open_ = np.flatnonzero(rest > 1e-7) + fixed
-        if len(open_):
-            mass = before[open_] + np.log(rest[open_ - fixed])
-            values = _gumbel_below(mass, self.value, uniform(np.repeat(self.seed, len(open_)), draw + 1, open_))
-            for i in np.argsort(-values)[:wanted]:
-                t = int(open_[i])
-                ruled_out = (banned if t == fixed else frozenset()) | {int(edge[t])}
-                self.sets.append((float(values[i]), draw, t, ruled_out))
-            self.sets.sort(key=lambda s: -s[0])
-
-    def turn(self, walk: Walk) -> tuple | None:
+        logs = lattices.log_share[edges].astype(float)
+        upto = np.cumsum(logs)
+        draw, log_prob = len(self.found), float(upto[-1]) if len(upto) else 0.0
+        self.found.append({"lengths": lengths, "edges": edges, "log_prob": log_prob})
+        if not len(edges):
+            return
+        mass = (upto - logs + lattices.log_rest[edges])[fixed:]
+        if banned:
+            others = 1.0 - np.exp(lattices.log_share[[*banned, edges[fixed]]]).sum()
+            mass[0] = upto[fixed] - logs[fixed] + math.log(others) if others > 1e-9 else -math.inf
+        values = _gumbel_below(mass, self.value, uniform(self.seed, np.arange(fixed, len(edges)), draw + 1))
+        best = np.argpartition(-values, wanted)[:wanted] if wanted < len(values) else np.arange(len(values))
+        for i in best.tolist():
+            if values[i] > -math.inf:
+                ruled_out = (banned if i == 0 else frozenset()) | {int(edges[fixed + i])}
+                self.sets.append((float(values[i]), draw, fixed + i, ruled_out))
+        self.sets.sort(key=lambda s: -s[0])
+
+    def turn(self, lattices: Lattices) -> tuple | None:
         """Take the best set and choose the piece by which it leaves the known segmentation."""
         if not self.sets:
             return None
         self.value, draw, t, banned = self.sets.pop(0)
         old = self.found[draw]
-        node = old["node"][t]
-        first, last = np.searchsorted(walk.keys, [node, node + 1], "right")
-        first += walk.keys[first] <= node
-        edges = np.array([e for e in range(first, last) if e not in banned])
-        shares = np.cumsum(walk.shares(np.full(len(edges), node), edges))
-        r = uniform(self.seed, len(self.found), t, 7)[0] * shares[-1]
-        edge = int(edges[min(np.searchsorted(shares, r), len(edges) - 1)])
+        node = np.searchsorted(lattices.first[: lattices.n_nodes], next(iter(banned)), "right") - 1
+        edges = [e for e in range(lattices.first[node], lattices.first[node + 1]) if e not in banned]
+        shares = np.cumsum(np.exp(lattices.log_share[edges]))
+        r = uniform(self.seed, t, -1 - len(self.found))[0] * shares[-1]
+        edge = edges[min(int(np.searchsorted(shares, r)), len(edges) - 1)]
         word = int(np.searchsorted(np.cumsum(old["lengths"]), t, "right"))
         return old, t, edge, word, banned
 
@@ -218,45 +246,41 @@ def _sample(lattices: Lattices, texts: list[str | None], seeds: np.ndarray, k: i
     words = [lattices.split.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
     if len(lattices.words) > CACHED_WORDS:
         lattices.clear()
-    known = lattices.words
-    for word in set().union(*words) - known.keys():
-        lattices.add(word)
-    walk = Walk(lattices)
-    out = [_Text(int(s), np.array([known[w] for w in own], np.int64)) for s, own in zip(seeds, words)]
-    plans: list[tuple | None] = [(None, 0, -1, -1, frozenset())] * len(out)
+    if new := list(set().union(*words) - lattices.words.keys()):
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            lattices.learn(new[at : at + LEARNED_AT_ONCE])
+    first = lattices.words.__getitem__
+    out = [_Text(seeds[i : i + 1], np.fromiter(map(first, own), np.int64, len(own))) for i, own in enumerate(words)]
+    plans: list[tuple | None] = [(None, 0, -1, 0, frozenset())] * len(out)
     for draw in range(k):
-        nodes, places, counts = [], [], []
+        nodes = []
         for text, plan in zip(out, plans):
-            own = text.words
-            if plan is None:
-                own = own[:0]
-            elif plan[0] is not None:
-                own = own[plan[3] :].copy()
-                own[0] = walk.next[plan[2]]
+            own = text.words[plan[3] :] if plan else text.words[:0]
+            if plan and plan[0]:
+                own = own.copy()
+                own[0] = lattices.next[plan[2]]
             nodes.append(own)
-            places.append(np.arange(len(own)) + (plan[3] if plan and plan[0] else 0))
-            counts.append(len(own))
-        repeated = np.repeat(mixed(seeds + np.uint64(draw) * STEP), counts)
-        lengths, node, edge = walk.draw(np.concatenate(nodes), repeated, np.concatenate(places))
+        counts = np.array([len(own) for own in nodes])
+        begin = np.cumsum(counts) - counts - [plan[3] if plan else 0 for plan in plans]
+        places = np.arange(counts.sum()) - np.repeat(begin, counts)
+        lengths, edges = lattices.draw(np.concatenate(nodes), np.repeat(mixed(seeds + np.uint64(draw) * STEP), counts), places)
         ends, at = np.concatenate([[0], np.cumsum(lengths)]), 0
-        for i, (text, plan, count) in enumerate(zip(out, plans, counts)):
-            own, a, b = lengths[at : at + count], ends[at], ends[at + count]
+        for i, (text, plan, count) in enumerate(zip(out, plans, counts.tolist())):
+            own, new_edges = lengths[at : at + count], edges[ends[at] : ends[at + count]]
             at += count
             if plan is None:
                 continue
             old, t, turn, word, banned = plan
-            if old is None:
-                text.keep(walk, own, node[a:b], edge[a:b], k)
-            else:
-                own = own.copy()
-                own[0] += t + 1 - old["lengths"][:word].sum()
-                text.keep(walk, np.concatenate([old["lengths"][:word], own]),
-                          np.concatenate([old["node"][: t + 1], node[a:b]]),
-                          np.concatenate([old["edge"][:t], [turn], edge[a:b]]), k, t, banned)
-            plans[i] = text.turn(walk) if draw + 1 < k else None
+            if old:
+                before = old["lengths"][:word]
+                own = np.concatenate([before, own])
+                own[word] += t + 1 - before.sum()
+                new_edges = np.concatenate([old["edges"][:t], [turn], new_edges])
+            text.keep(lattices, own, new_edges, k, t, banned)
+            plans[i] = text.turn(lattices) if draw + 1 < k else None
     for text in out:
         for found in text.found:
-            found["ids"] = walk.ids[found["edge"]]
+            found["ids"] = lattices.ids[found["edges"]]
     return out
 
 
@@ -268,14 +292,14 @@ def _lattices(path: str) -> Lattices:
 def _segment(batches: Iterator[pa.RecordBatch], model: str, k: int) -> Iterator[pa.RecordBatch]:
     lattices = _lattices(model)
     for batch in batches:
-        for part in text_slices(batch, "text"):
+        for part in text_slices(batch, "text", SLICE_BYTES):
             seeds = part.column("seed").to_numpy().view(np.uint64)
             texts = _sample(lattices, part.column("text").to_pylist(), seeds, k)
             row = np.repeat(np.arange(len(texts)), [len(t.found) for t in texts])
             found = [(i, f, t) for t in texts for i, f in enumerate(t.found)]
             limit = [t.sets[0][0] if t.sets else -math.inf for _, _, t in found]
             cuts = np.concatenate([[0], np.cumsum([len(f["ids"]) for _, f, _ in found])]).astype(np.int32)
-            ids = pa.array(np.concatenate([f["ids"] for _, f, _ in found]).astype(np.int32))
+            ids = pa.array(np.concatenate([f["ids"] for _, f, _ in found]))
             log_prob = np.array([f["log_prob"] for _, f, _ in found])
             with np.errstate(over="ignore", divide="ignore"):
                 above = log_prob - np.array(limit)
@@ -307,7 +331,7 @@ def sample_pieces(docs: DataFrame, model: str, k: int = SAMPLES, id_col: str = "
 
 def _decode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
     lattices = _lattices(model)
-    data = {i: p.replace(SPACE, " ").encode() for p, (i, _) in lattices.pieces.items()}
+    data = {i: p.replace(SPACE, " ").encode() for p, i in lattices.pieces.items()}
     data |= {i: bytes([b]) for b, i in lattices.bytes.items()}
     for batch in batches:
         texts = [b"".join(data.get(i, b"\xef\xbf\xbd") for i in ids or [])[1:].decode("utf-8", "replace")

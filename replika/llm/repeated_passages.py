@@ -155,7 +155,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stretches = written(texts.mapInArrow(
         partial(_anchors, window=window), f"doc_id {id_type}, start int, size int, anchor long, whole long"
     ))
-    shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    shared = written(stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     stretches = written(stretches.join(shared, "anchor", "left_semi"))
     counts = written(stretches.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("one")

@@ -40,24 +40,28 @@ _POWERS = _Powers()
 _BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of ``values[starts[i]:ends[i]]`` for every i, in time independent of lengths."""
+def prefix_sums(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(sums, scale) so that ``(sums[end] - sums[start]) * scale[start]`` depends on the range's values alone."""
     up, down = _POWERS.to(len(values) + 1)
-    if seed:
-        values = mixed(values + np.uint64(seed))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[: len(values)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64) * np.uint64(_STEP))
+    return sums, down
+
+
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of ``values[starts[i]:ends[i]]`` for every i, in time independent of lengths."""
+    sums, scale = prefix_sums(mixed(values + np.uint64(seed)) if seed else values)
+    return mixed((sums[ends] - sums[starts]) * scale[starts] + (ends - starts).astype(np.uint64) * np.uint64(_STEP))
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """``batch`` cut into slices of a few MB of text, or of one row where a text is longer."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into slices of ``size`` bytes of text at most, or of one row where a text is longer."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes, dtype=np.int64)
     at = 0
     while at < len(sizes):
         before = total[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
+        to = max(at + 1, int(np.searchsorted(total, before + size, "right")))
         yield batch.slice(at, to - at)
         at = to
 
