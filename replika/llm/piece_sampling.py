@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from replika.llm.words import mixed, prefix_sums, text_slices
 
 SAMPLES = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 #: Few enough that the arrays of a step stay in the processor's cache.
 LEARNED_AT_ONCE, SLICE_BYTES = 2_000, 1 << 19
 SPACE = "▁"
