@@ -52,6 +52,7 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tokens = tokens.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"), F.first("documents").alias("documents"))
     fixed = tokens.where("n * 2 >= documents").groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("most"))
     template = fixed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "most.token"))).alias("template"))
+    template = written(template)
     own = F.split(_masked(F.col("line")), " ")
     same = F.size(F.filter(own, lambda x: x.isNotNull()))
     agreeing = F.aggregate(
