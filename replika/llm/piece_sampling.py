@@ -166,6 +166,11 @@ class Lattices:
         data = char.encode("utf-8", "replace")
         return [self.bytes.get(b, self.unknown) for b in data] if self.bytes else [self.unknown]
 
+    def siblings(self, edge: int) -> set[int]:
+        """All edges of the node that an edge starts from."""
+        node = np.searchsorted(self.first[: self.n_nodes], edge, "right") - 1
+        return set(range(self.first[node], self.first[node + 1]))
+
     def draw(self, nodes: np.ndarray, seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Random paths from each node to the end of its word: their lengths, and all edges in order."""
         active = np.flatnonzero(nodes >= 0)
@@ -217,8 +222,9 @@ class _Text:
             return
         mass = (upto - logs + lattices.log_rest[edges])[fixed:]
         if banned:
-            others = 1.0 - np.exp(lattices.log_share[[*banned, edges[fixed]]]).sum()
-            mass[0] = upto[fixed] - logs[fixed] + math.log(others) if others > 1e-9 else -math.inf
+            others = lattices.siblings(edges[fixed]) - banned - {int(edges[fixed])}
+            share = np.exp(lattices.log_share[list(others)].astype(float)).sum() if others else 0.0
+            mass[0] = upto[fixed] - logs[fixed] + math.log(share) if others else -math.inf
         values = _gumbel_below(mass, self.value, uniform(self.seed, np.arange(fixed, len(edges)), draw + 1))
         best = np.argpartition(-values, wanted)[:wanted] if wanted < len(values) else np.arange(len(values))
         for i in best.tolist():
@@ -233,8 +239,7 @@ class _Text:
             return None
         self.value, draw, t, banned = self.sets.pop(0)
         old = self.found[draw]
-        node = np.searchsorted(lattices.first[: lattices.n_nodes], next(iter(banned)), "right") - 1
-        edges = [e for e in range(lattices.first[node], lattices.first[node + 1]) if e not in banned]
+        edges = sorted(lattices.siblings(next(iter(banned))) - banned)
         shares = np.cumsum(np.exp(lattices.log_share[edges]))
         r = uniform(self.seed, t, -1 - len(self.found))[0] * shares[-1]
         edge = edges[min(int(np.searchsorted(shares, r)), len(edges) - 1)]
@@ -263,7 +268,7 @@ def _sample(lattices: Lattices, texts: list[str | None], seeds: np.ndarray, k: i
         counts = np.array([len(own) for own in nodes])
         begin = np.cumsum(counts) - counts - [plan[3] if plan else 0 for plan in plans]
         places = np.arange(counts.sum()) - np.repeat(begin, counts)
-        lengths, edges = lattices.draw(np.concatenate(nodes), np.repeat(mixed(seeds + np.uint64(draw) * STEP), counts), places)
+        lengths, edges = lattices.draw(np.concatenate(nodes), np.repeat(mixed(seeds + np.uint64(draw * int(STEP) % (1 << 64))), counts), places)
         ends, at = np.concatenate([[0], np.cumsum(lengths)]), 0
         for i, (text, plan, count) in enumerate(zip(out, plans, counts.tolist())):
             own, new_edges = lengths[at : at + count], edges[ends[at] : ends[at + count]]
