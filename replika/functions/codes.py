@@ -29,8 +29,11 @@ def drawing(code: Column) -> Column:
 
 
 def ts(value: dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal (pushes down to Parquet when compared with a stored time)."""
-    return F.lit(value).cast(T.TimestampNTZType())
+    """A TIMESTAMP_NTZ literal (pushes down to Parquet when compared with a stored time).
+
+    Built from text, because a literal of a Python time is read in the time zone of its process.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
 
 
 def is_epoch(c: Column) -> Column:

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from replika.functions.codes import ts
 from replika.functions.latest import latest_per_key
 from replika.operators.store import UNKNOWN, SnapshotStore
 
@@ -26,11 +26,6 @@ def _q(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 
 
-def ts_literal(value: dt.datetime) -> Column:
-    """A TIMESTAMP_NTZ literal, so comparisons with stored times push down to Parquet."""
-    return F.lit(value).cast(T.TimestampNTZType())
-
-
 def high_watermark(replica: DataFrame | None, column: str = "timestamp") -> dt.datetime:
     """Greatest non-NULL ``column`` in the replica, or the epoch when there is none."""
     if replica is None:
@@ -44,7 +39,7 @@ def high_watermark_frame(replica: DataFrame | None, column: str = "timestamp") -
     if replica is None:
         raise ValueError("use high_watermark() for a missing replica")
     return replica.agg(
-        F.coalesce(F.max(_q(column)), ts_literal(EPOCH)).alias("watermark")
+        F.coalesce(F.max(_q(column)), ts(EPOCH)).alias("watermark")
     )
 
 
@@ -67,7 +62,7 @@ def incremental_extract(
     df = source
     if column is not None and watermark is not None:
         start = watermark - lookback if lookback else watermark
-        df = df.where(_q(column) > ts_literal(start))
+        df = df.where(_q(column) > ts(start))
     if where is not None:
         df = df.where(where)
     if columns is not None:

@@ -9,11 +9,8 @@ itself after the write or rename returns, so this also holds on object stores, w
 rename copies file by file. One writer per table is assumed.
 
 Staged batches live in ``_staging``; a store removes only staging folders it created itself.
-Likewise, a store removes a superseded snapshot only if it published that snapshot itself, and
-keeps the newest ``keep_own`` committed ones, so a reader that opened the previous snapshot can
-finish. Runs that publish many snapshots of one table (month-by-month backfills, streams) thus
-hold at most ``keep_own`` of their own copies instead of one per step; snapshots from earlier
-runs are left alone.
+Superseded snapshots stay until ``remove_superseded`` is called, because a reader may still use them;
+it deletes by age, and only what the same store published.
 """
 
 from __future__ import annotations
@@ -21,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -49,14 +47,11 @@ class StagedBatch:
 
 
 class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str, *, keep_own: int | None = 2):
-        if keep_own is not None and keep_own < 1:
-            raise ValueError("keep_own must be at least 1, or None to keep every snapshot")
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keep_own = keep_own
         self._own_staging: set[str] = set()
-        self._own_snapshots: dict[str, list[str]] = {}
+        self._own_snapshots: dict[str, list[tuple[str, float]]] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -135,23 +130,21 @@ class SnapshotStore:
         return path
 
     def _published(self, name: str, path: str) -> None:
-        """Note a snapshot this store committed and drop its own ones beyond ``keep_own``."""
-        own = self._own_snapshots.setdefault(name, [])
-        own.append(path)
-        if self.keep_own is None:
-            return
-        kept: set[str] = set()
-        for v in reversed(self._versions(name)):
-            path_v = f"{self.table_dir(name)}/v{v:010d}"
-            if fs.exists(self.spark, f"{path_v}/{COMMITTED}"):
-                kept.add(path_v)
-                if len(kept) == self.keep_own:
-                    break
-        for old in [p for p in own if p not in kept]:
-            # The marker goes first, so a partly removed folder never reads as committed.
-            fs.delete(self.spark, f"{old}/{COMMITTED}")
-            fs.delete(self.spark, old)
-            own.remove(old)
+        self._own_snapshots.setdefault(name, []).append((path, time.time()))
+
+    def remove_superseded(self, name: str, older_than: dt.timedelta) -> None:
+        """Delete snapshots of ``name`` that this store published longer ago than ``older_than``.
+
+        The current snapshot and those of other stores always stay. Choose an age beyond the
+        longest read of the table.
+        """
+        own = self._own_snapshots.get(name, [])
+        for old, at in own[:-1]:
+            if time.time() - at > older_than.total_seconds():
+                # The marker goes first, so a partly removed folder never reads as committed.
+                fs.delete(self.spark, f"{old}/{COMMITTED}")
+                fs.delete(self.spark, old)
+                own.remove((old, at))
 
     def stage(self, name: str, df: DataFrame, *, max_of: str | None = None) -> StagedBatch:
         """Write a batch once to staging and read it back.

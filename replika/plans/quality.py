@@ -288,7 +288,7 @@ def missing_unit_factors(sources: Mapping) -> DataFrame:
     lines = _src(sources, "tdpur401").where(F.col("qoor") > F.col("qidl"))
     headers = _src(sources, "tdpur400").where(F.col("hdst") < 25).select("orno")
     items = _src(sources, "tcibd001").select("item", "cuni")
-    factors = _src(sources, "tcibd003").select(
+    factors = _src(sources, "tcibd003").where(F.col("conv").isNotNull()).select(
         F.col("item").alias("f_item"), F.col("unit").alias("f_unit")
     )
     needing = (

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replika.functions.cleaning import fill_defaults
+from replika.functions.codes import ts as time_literal
 from replika.operators.loads import EPOCH, bootstrap_load, high_watermark, merge_frames, upsert
 from replika.operators.store import UNKNOWN, SnapshotStore
 from replika.plans import datasets as ds
@@ -34,9 +35,6 @@ LOG_TABLE = "sync_log"
 # Source label shown in the status report for every planning dataset.
 DATASET_SOURCE_LABEL = "Preactor SQL Query"
 
-# Batches at or below this stored size are broadcast into the merge with the replica, so the
-# replica is filtered in place instead of being shuffled; larger batches use a shuffle join.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -134,13 +132,10 @@ class Replicator:
         spark: SparkSession,
         sources: Mapping,
         store: SnapshotStore,
-        *,
-        broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
     ):
         self.spark = spark
         self.sources = sources
         self.store = store
-        self.broadcast_limit_bytes = broadcast_limit_bytes
 
     # -- one table -------------------------------------------------------------------------
 
@@ -205,7 +200,7 @@ class Replicator:
                     staged.frame,
                     feed.keys,
                     order_by=feed.order_by,
-                    broadcast_batch=staged.size_bytes <= self.broadcast_limit_bytes,
+                    null_safe=not feed.incremental,
                     known_nonempty=True,
                     newer_only=bool(lookback),
                     watermark=after,
@@ -257,7 +252,7 @@ class Replicator:
         names = [keys] if isinstance(keys, str) else list(keys)
         entry = self.spark.range(1).select(
             F.explode(F.array(*[F.lit(k) for k in names])).alias("table_name"),
-            F.lit(at).cast(T.TimestampNTZType()).alias("last_sync"),
+            time_literal(at).alias("last_sync"),
             F.lit(status).alias("status"),
             F.lit(int(rows or 0)).cast(T.LongType()).alias("rows_affected"),
         )
@@ -297,7 +292,7 @@ class Replicator:
                 res = self.sync(key, as_of=as_of, run_time=run_time)
                 outcomes.append((key, res.rows, res.status, None))
             except Exception as exc:  # reported per table, the batch goes on
-                outcomes.append((key, None, FAILED, f"{type(exc).__name__}: {exc}"[:2000]))
+                outcomes.append((key, None, FAILED, f"{type(exc).__name__}: {exc}"))
         return self.spark.createDataFrame(outcomes, BATCH_SCHEMA)
 
     def status(self) -> DataFrame:
@@ -334,8 +329,8 @@ class Replicator:
                 continue
             nxt = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
             end = dt.datetime.combine(nxt, dt.time())
-            sliced = self.sources.with_tables(**{feed.source: source.where(ts < F.lit(end).cast(T.TimestampNTZType()))})
-            runner = Replicator(self.spark, sliced, self.store, broadcast_limit_bytes=self.broadcast_limit_bytes)
+            sliced = self.sources.with_tables(**{feed.source: source.where(ts < time_literal(end))})
+            runner = Replicator(self.spark, sliced, self.store)
             runner.sync(key, run_time=run_time, extra_log=[label])
         return self.replica(key)
 

@@ -8,6 +8,6 @@ WHERE l."qoor" > l."qidl"
   AND l."orno" IN (SELECT "orno" FROM tdpur400 WHERE "hdst" < 25)
   AND l."cuqp" IS DISTINCT FROM i."cuni"
   AND NOT EXISTS (
-      SELECT 1 FROM tcibd003 f WHERE f."item" = l."item" AND f."unit" = l."cuqp"
+      SELECT 1 FROM tcibd003 f WHERE f."item" = l."item" AND f."unit" = l."cuqp" AND f."conv" IS NOT NULL
   )
 GROUP BY l."item", l."cuqp", i."cuni"

@@ -1,4 +1,5 @@
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
@@ -148,8 +149,13 @@ def test_store_drops_only_its_own_superseded_snapshots(spark, store):
     paths = [
         replace_load(run, "g", spark.createDataFrame([("A", i, T1)], SCHEMA)) for i in (1, 2, 3, 4)
     ]
-    assert fs.exists(spark, first)
-    assert [fs.exists(spark, p) for p in paths] == [False, False, True, True]
+    opened = run.read("g")
+    replace_load(run, "g", spark.createDataFrame([("A", 4, T1)], SCHEMA))
+    assert all(fs.exists(spark, p) for p in [first, *paths]) and rows(opened) == [("A", 4, T1)]
+    run.remove_superseded("g", dt.timedelta(days=1))
+    assert all(fs.exists(spark, p) for p in paths)
+    run.remove_superseded("g", dt.timedelta(0))
+    assert fs.exists(spark, first) and not any(fs.exists(spark, p) for p in paths)
     assert rows(run.read("g")) == [("A", 4, T1)]
 
 
@@ -210,3 +216,16 @@ def test_newer_only_merges_ignore_batch_order_and_replays(spark, t_rows, b1_rows
     assert rows(merge(one_two, b1)) == rows(one_two)
     everything = spark.createDataFrame(t_rows + b1_rows + b2_rows, SCHEMA)
     assert rows(one_two) == rows(latest_per_key(everything, ["k"], "ts"))
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/Sofia", "UTC"])
+def test_extract_ignores_the_time_zone_of_the_process(spark, monkeypatch, zone):
+    source = spark.createDataFrame([("old", 1, T1), ("new", 2, T1 + dt.timedelta(hours=2))], SCHEMA)
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        found = incremental_extract(source, T1 + dt.timedelta(hours=1), column="ts").select("k").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert [r.k for r in found] == ["new"]

@@ -121,3 +121,23 @@ def test_watermark_is_recorded_with_the_snapshot(spark):
     )
     assert newer.sync("tdsls401").rows == 1
     assert rep.store.recorded_watermark("original_tdsls401") == dt.datetime(2024, 3, 1)
+
+
+def test_full_feed_with_a_null_key_repeats_without_growing(spark):
+    partners = table(spark, "tccom100", [{"bpid": None, "nama_bg_BG": "A", "bprl": "2"}, {"bpid": "B", "nama_bg_BG": "B", "bprl": "2"}])
+    rep = replicator(spark, {"tccom100": partners})
+    counts = []
+    for _ in range(3):
+        rep.sync("tccom100")
+        counts.append(rep.replica("tccom100").count())
+    assert counts == [2, 2, 2]
+
+
+def test_batch_reports_a_whole_error_message(spark, monkeypatch):
+    rep = replicator(spark, {})
+
+    def fail(*args, **kwargs):
+        raise ValueError("x" * 5000)
+
+    monkeypatch.setattr(rep, "sync", fail)
+    assert rep.run_batch(["tccom100"]).first()["error"].endswith("x" * 5000)
