@@ -2,11 +2,13 @@
 
 Jobs write replicas, staging batches and run logs below one shared folder. On a cluster that
 folder is the one the cluster names in ``spark.checkpoint.dir``; it must be reachable from every
-executor, so a machine-local temporary folder is never chosen here.
+executor, so a machine-local temporary folder is chosen only where all work runs in one process.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,8 +45,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession, name: str = "replika") -> str:
     """A fresh folder for one run, below the cluster's shared checkpoint folder.
 
-    Raises when no checkpoint folder is configured: the caller must name a shared location.
+    Without a configured folder, a session on a local master gets a temporary one; on a cluster
+    this raises, because the caller must name a shared location.
     """
+    if not checkpoint_dir(spark) and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError(
