@@ -20,16 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replika.functions.cleaning import normalize_values
-from replika.functions.codes import EPOCH, after_day, dec, drawing, is_epoch, part_no, qty, ts
-
-# Labels the planning board shows for orders without operations (Bulgarian): "order without
-# operations", "orders without operations" and the time type "time per batch".
-NO_OPERATION = "Поръчка без операции"
-NO_OPERATIONS_GROUP = "Поръчки без операции"
-BATCH_TIME = "Време за Партида"
-
-# Production orders with a requested delivery after this moment are planned.
-PLANNING_START = dt.datetime(2023, 1, 1)
+from replika.functions.codes import dec, drawing, is_epoch, part_no, qty, ts
+from replika.functions.latest import latest_per_key
 
 # Minimum outstanding quantity of a component line: exactly 0.01 is treated as issued.
 OUTSTANDING = "0.01"
@@ -362,83 +354,35 @@ def _join_lookup(
     return df.join(right, df[on] == right[f"_{name}_key"], "left").drop(f"_{name}_key")
 
 
-def production_orders(sources: Mapping, planning_start: dt.datetime = PLANNING_START) -> DataFrame:
-    """Open production orders by open operation, with item, task, work centre, project,
-    cover type and main material; one row per distinct combination.
+def production_orders(sources: Mapping) -> DataFrame:
+    """The shop floor's open work: one row per open operation of each open production order.
 
-    Operations join with their status test in the join condition, so an order without open
-    operations still yields one row with defaults (operation 10, resource group ``'999'``).
-    Lookup tables that are absent (tasks, work centres, projects, cover types) leave their
-    columns NULL.
+    Only the latest version of an order and of an operation counts, so work that has since been
+    closed is gone. An order is due at its confirmed delivery, or at the requested one while none
+    is confirmed. The main material is the component at the order's lowest position. Codes without
+    a master row keep their row and have no name.
     """
-    orders = _src(sources, "tisfc001").where(
-        (F.col("osta") <= 70) & (F.col("rdld") > ts(planning_start))
-    )
-    operations = _src(sources, "tisfc010").where(F.col("opst") <= 5).select(
-        F.col("pdno").alias("op_pdno"),
-        "opno", "tano", "cwoc", "opst", "rutm", "qpli", "qcmp", "mvtm", "mopr",
-    )
+    orders = latest_per_key(_src(sources, "tisfc001"), ["pdno"], "timestamp").where("osta <= 70")
+    operations = latest_per_key(_src(sources, "tisfc010"), ["pdno", "opno"], "timestamp").where("opst <= 5")
+    materials = _src(sources, "ticst001").groupBy("pdno").agg(F.min(F.struct("pono", "sitm"))["sitm"].alias("material"))
     items = _src(sources, "tcibd001")
-    main = items.select(
-        F.col("item").alias("main_item"),
-        F.col("dsca_bg_BG").alias("main_dsca"),
-        F.col("wght").alias("main_wght"),
-        F.col("cpln").alias("main_cpln"),
-    )
-    first_material = _src(sources, "ticst001").where(F.col("pono") == 10).select(
-        F.col("pdno").alias("m_pdno"), F.col("sitm")
-    )
-    raw_material = items.where(F.col("citg") == "301").select(
-        F.col("item").alias("mat_item"),
-        F.col("seab_bg_BG").alias("mat_seab"),
-        F.col("dscb_bg_BG").alias("mat_dscb"),
-    )
-    joined = orders.join(operations, orders["pdno"] == operations["op_pdno"], "left").join(
-        main, orders["mitm"] == main["main_item"], "inner"
-    )
-    joined = _join_lookup(joined, sources, "tirou003", "tano", "tano", {"dsca_bg_BG": "t_dsca"})
-    joined = _join_lookup(joined, sources, "tirou001", "cwoc", "cwoc", {"dsca_bg_BG": "w_dsca"})
-    joined = _join_lookup(
-        joined, sources, "tcmcs052", "cprj", "cprj", {"dsca_bg_BG": "p_dsca", "seab": "p_seab"}
-    )
-    joined = _join_lookup(joined, sources, "tcmcs061", "main_cpln", "cpln", {"dsca_bg_BG": "c_dsca"})
-    joined = joined.join(first_material, F.col("pdno") == F.col("m_pdno"), "left").join(
-        raw_material, F.col("sitm") == F.col("mat_item"), "left"
-    )
-    cdld = F.col("cdld")
-    out = joined.select(
-        F.col("pdno").alias("OrderNo"),
-        F.col("cprj").alias("Project"),
-        F.col("p_dsca").alias("ProjectDescription"),
-        part_no(F.col("mitm")).alias("PartNo"),
-        F.col("main_dsca").alias("Product"),
-        due_date(cdld, F.col("rdld")).alias("DueDate"),
-        F.coalesce(F.col("opno"), F.lit(10)).alias("OpNo"),
-        F.coalesce(F.col("tano"), F.lit("10")).alias("TaskNo"),
-        F.coalesce(F.col("t_dsca"), F.lit(NO_OPERATION)).alias("Operation"),
-        F.coalesce(F.col("cwoc"), F.lit("999")).alias("ResourceGroup"),
-        qty(F.coalesce(F.col("qpli"), F.col("qrdr"))).alias("OrderedQuantity"),
-        qty(
-            F.when(F.col("qpli").isNull(), F.col("qrdr") - F.col("qdlv")).otherwise(
-                F.col("qpli") - F.col("qcmp")
-            )
-        ).alias("RemainingQuantity"),
-        F.col("rutm").alias("RemainingTime"),
-        qty(F.coalesce(F.col("mvtm") / F.lit(24), F.lit(0))).alias("MoveTime"),
-        F.coalesce(F.col("w_dsca"), F.lit(NO_OPERATIONS_GROUP)).alias("ResourceGroupName"),
-        F.lit(BATCH_TIME).alias("TimeType"),
-        drawing(F.col("mitm")).alias("Drawing"),
-        qty(F.coalesce(F.col("mopr"), F.lit(0))).alias("NumOfOp"),
-        F.col("main_wght").alias("Weight"),
-        F.col("c_dsca").alias("CoverType"),
-        F.col("mat_item").alias("MaterialType"),
-        F.col("mat_seab").alias("Thickness"),
-        cdld.alias("ConfirmedDeliveryDate"),
-        F.when(is_epoch(cdld), F.lit(0)).otherwise(F.lit(1)).alias("ConfirmedDeliveryDateFromLN"),
-        F.col("rgrp").alias("RoutingGroup"),
-        F.lit(0).alias("PlannedOrder"),
-        F.col("mat_dscb").alias("Dscb"),
-        F.col("p_seab").alias("Seab"),
-        F.col("opst").alias("Status"),
-    ).distinct()
-    return normalize_values(out)
+    made = items.select(F.col("item").alias("mitm"), F.col("dsca_bg_BG").alias("item_name"), "cpln")
+    used = items.select(F.col("item").alias("material"), F.col("dsca_bg_BG").alias("material_name"))
+    work = operations.select("pdno", "opno", "cwoc", "tano", "qpli", "qcmp", "rutm", "prdt")
+    work = work.join(orders.select("pdno", "mitm", "cprj", "cdld", "rdld"), "pdno")
+    work = work.join(materials, "pdno", "left").join(made, "mitm", "left").join(used, "material", "left")
+    for table, code, name in (("tirou001", "cwoc", "work_centre_name"), ("tirou003", "tano", "task_name"),
+                              ("tcmcs052", "cprj", "project_name"), ("tcmcs061", "cpln", "cover_type_name")):
+        work = _join_lookup(work, sources, table, code, code, {"dsca_bg_BG": name})
+    confirmed = F.when(~is_epoch(F.col("cdld")), F.col("cdld"))
+    left = F.col("qpli") - F.coalesce("qcmp", dec("0"))
+    return normalize_values(work.select(
+        F.col("pdno").alias("order_no"), F.col("opno").alias("operation_no"),
+        F.coalesce(confirmed, "rdld").alias("due"), F.col("prdt").alias("planned"),
+        F.col("cwoc").alias("work_centre"), "work_centre_name", F.col("tano").alias("task"), "task_name",
+        part_no(F.col("mitm")).alias("item"), "item_name", F.col("cprj").alias("project"), "project_name",
+        F.col("cpln").alias("cover_type"), "cover_type_name", part_no(F.col("material")).alias("material"), "material_name",
+        qty(F.col("qpli")).alias("planned_quantity"),
+        qty(F.when(left < 0, dec("0")).otherwise(left)).alias("remaining_quantity"),
+        F.col("rutm").alias("remaining_time"),
+    ))

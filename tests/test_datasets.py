@@ -2,7 +2,7 @@ import datetime as dt
 
 from replika.plans import datasets
 from replika.sources import LakeSources
-from tests.helpers import D, EPOCH, T1, table
+from tests.helpers import EPOCH, T1, T2, T3, D, table
 
 STD = " " * 9
 
@@ -15,33 +15,24 @@ def item(code, **kw):
     return {"item": code, "dsca_bg_BG": f"d-{code.strip()}", **kw}
 
 
-def test_order_without_open_operation_gets_defaults(spark):
+def test_production_orders_use_the_latest_versions_only(spark):
     s = src(
         spark,
-        tisfc001=[{"pdno": "SFC1", "mitm": STD + "100", "osta": 20, "qrdr": D(5), "qdlv": D(1),
-                   "cdld": EPOCH, "rdld": dt.datetime(2024, 5, 1)}],
-        tisfc010=[{"pdno": "SFC1", "opno": 10, "opst": 7}],
-        tcibd001=[item(STD + "100")],
-        ticst001=[],
+        tisfc001=[{"pdno": "OPEN", "mitm": STD + "100", "osta": 20, "cdld": EPOCH, "rdld": T2, "timestamp": T1},
+                  {"pdno": "OPEN", "mitm": STD + "100", "osta": 30, "cdld": EPOCH, "rdld": T3, "timestamp": T2},
+                  {"pdno": "CLOSED", "mitm": "X", "osta": 20, "timestamp": T1},
+                  {"pdno": "CLOSED", "mitm": "X", "osta": 90, "timestamp": T2}],
+        tisfc010=[{"pdno": "OPEN", "opno": 10, "opst": 3, "timestamp": T1},
+                  {"pdno": "OPEN", "opno": 10, "opst": 7, "timestamp": T2},
+                  {"pdno": "OPEN", "opno": 20, "opst": 3, "qpli": D(5), "qcmp": D(1), "timestamp": T2},
+                  {"pdno": "OPEN", "opno": 20, "opst": 3, "qpli": D(5), "qcmp": D(1), "timestamp": T2},
+                  {"pdno": "CLOSED", "opno": 10, "opst": 3, "timestamp": T1}],
+        tcibd001=[], ticst001=[],
     )
     rows = datasets.production_orders(s).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert (r["OpNo"], r["ResourceGroup"], r["Status"], r["TaskNo"]) == (10, "999", None, "10")
-    assert r["DueDate"] == dt.datetime(2024, 5, 1) and r["ConfirmedDeliveryDateFromLN"] == 0
-    assert r["RemainingQuantity"] == D(4) and r["PlannedOrder"] == 0
-    assert r["PartNo"] == "100" and r["Drawing"] == "100"
-
-
-def test_null_confirmation_gives_null_due_date_and_flag_one(spark):
-    s = src(
-        spark,
-        tisfc001=[{"pdno": "SFC1", "mitm": "X", "osta": 20, "qrdr": D(5), "cdld": None,
-                   "rdld": dt.datetime(2024, 5, 1)}],
-        tisfc010=[], tcibd001=[item("X")], ticst001=[],
-    )
-    r = datasets.production_orders(s).first()
-    assert r["DueDate"] is None and r["ConfirmedDeliveryDateFromLN"] == 1
+    assert [(r.order_no, r.operation_no, r.due, r["item"], r.item_name, r.remaining_quantity) for r in rows] == [
+        ("OPEN", 20, T3, "100", None, D(4))
+    ]
 
 
 def test_material_requirements_threshold_and_self_component(spark):
@@ -151,21 +142,18 @@ def test_open_sales_operations_partner_codes_and_references(spark):
     ]
 
 
-def test_production_orders_uses_lookups_when_present(spark):
+def test_production_orders_name_their_codes(spark):
     s = src(
         spark,
-        tisfc001=[{"pdno": "SFC1", "mitm": "X", "osta": 20, "qrdr": D(5), "cprj": "P1",
-                   "cdld": T1, "rdld": dt.datetime(2024, 5, 1)}],
-        tisfc010=[{"pdno": "SFC1", "opno": 10, "opst": 3, "tano": "T1", "cwoc": "W1", "mvtm": D(12)}],
-        tcibd001=[item("X", cpln="L1"), item("M", citg="301", seab_bg_BG="2mm")],
-        ticst001=[{"pdno": "SFC1", "pono": 10, "opno": 10, "sitm": "M"}],
+        tisfc001=[{"pdno": "SFC1", "mitm": "X", "osta": 20, "cprj": "P1", "cdld": T1, "rdld": T2}],
+        tisfc010=[{"pdno": "SFC1", "opno": 10, "opst": 3, "tano": "T1", "cwoc": "W1"}],
+        tcibd001=[item("X", cpln="L1"), item("M"), item("N")],
+        ticst001=[{"pdno": "SFC1", "pono": 20, "opno": 10, "sitm": "N"}, {"pdno": "SFC1", "pono": 10, "opno": 10, "sitm": "M"}],
         tirou003=[{"tano": "T1", "dsca_bg_BG": "cut"}],
         tirou001=[{"cwoc": "W1", "dsca_bg_BG": "saw"}],
         tcmcs052=[{"cprj": "P1", "dsca_bg_BG": "proj", "seab": "s"}],
         tcmcs061=[{"cpln": "L1", "dsca_bg_BG": "cover"}],
     )
     r = datasets.production_orders(s).first()
-    assert (r["Operation"], r["ResourceGroupName"], r["ProjectDescription"], r["CoverType"]) == (
-        "cut", "saw", "proj", "cover"
-    )
-    assert (r["MaterialType"], r["Thickness"], r["MoveTime"], r["DueDate"]) == ("M", "2mm", D("0.5"), T1)
+    assert (r.task_name, r.work_centre_name, r.project_name, r.cover_type_name) == ("cut", "saw", "proj", "cover")
+    assert (r.material, r.material_name, r.due) == ("M", "d-M", T1)

@@ -20,7 +20,6 @@ CASES = {
     "replace_load": jobs.replace_purchase_lines,
     "sync_table": jobs.sync_sales_lines,
     "sync_log": jobs.sync_log,
-    "production_orders": jobs.production_orders,
     "material_requirements": jobs.material_requirements,
     "sales_backlog": jobs.sales_backlog,
     "required_stock": jobs.required_stock,
