@@ -22,9 +22,9 @@ from replika.operators.loads import (
     replace_load,
 )
 from replika.operators.store import SnapshotStore
-from replika.plans import datasets, quality, reports
+from replika.plans import quality, reports
 from replika.plans.feeds import ALL_FEEDS, FEEDS_BY_KEY, MIDDAY_FEEDS, SALES_FROM
-from replika.plans.replication import ALL_DATASETS, Replicator, result_frame
+from replika.plans.replication import ALL_DATASETS, DATASETS_BY_KEY, Replicator, result_frame
 from replika.schemas import SCHEMAS
 from replika.session import work_root
 from replika.sources.lake import LakeSources, scan_table, table_path
@@ -116,7 +116,7 @@ def replace_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
     return store.read("tdpur401")
 
 
-# -- feeds and replication runs-------------------------------------------------------------------
+# -- feeds and replication runs -------------------------------------------------------------------
 
 def run_feed_once(spark: SparkSession, root: str, key: str, src=None) -> DataFrame:
     """Run feed ``key`` once against an empty replica and return the replica."""
@@ -210,28 +210,38 @@ def backfill_in_slices(spark: SparkSession, root: str) -> DataFrame:
 
 # -- datasets ----------------------------------------------------------------------------------
 
+def run_dataset_once(
+    spark: SparkSession, root: str, key: str, as_of: dt.datetime = DEFAULT_AS_OF, src=None
+) -> DataFrame:
+    """Refresh dataset ``key`` into an empty target, log the run and return the target."""
+    rep = new_replicator(spark, root, src)
+    rep.sync(key, as_of=as_of)
+    out = rep.replica(key)
+    return DATASETS_BY_KEY[key].compute(rep.sources, as_of).limit(0) if out is None else out
+
+
 def production_orders(spark, root):
-    return datasets.production_orders(sources(spark, root))
+    return run_dataset_once(spark, root, "production_orders")
 
 
 def material_requirements(spark, root):
-    return datasets.material_requirements(sources(spark, root))
+    return run_dataset_once(spark, root, "material_requirements")
 
 
 def sales_backlog(spark, root):
-    return datasets.sales_backlog(sources(spark, root))
+    return run_dataset_once(spark, root, "sales_backlog")
 
 
 def required_stock(spark, root):
-    return datasets.required_stock(sources(spark, root))
+    return run_dataset_once(spark, root, "required_stock")
 
 
 def purchase_supply(spark, root, as_of: dt.datetime = DEFAULT_AS_OF):
-    return datasets.purchase_supply(sources(spark, root), as_of)
+    return run_dataset_once(spark, root, "purchase_supply", as_of)
 
 
 def open_sales_operations(spark, root):
-    return datasets.open_sales_operations(sources(spark, root))
+    return run_dataset_once(spark, root, "open_sales_operations")
 
 
 # -- reports -----------------------------------------------------------------------------------
@@ -284,8 +294,11 @@ def overdue_purchase_lines(spark, root, as_of: dt.datetime = DEFAULT_AS_OF):
     return reports.overdue_purchase_lines(sources(spark, root), as_of)
 
 
-def source_quality_check(spark, root):
-    return quality.source_quality_check(sources(spark, root))
+def source_quality_check(spark: SparkSession, root: str) -> DataFrame:
+    """Load the sound sales lines and return the quarantine table of the others."""
+    store = SnapshotStore(spark, work_root(spark))
+    quality.quarantine_load(store, "tdsls401", sources(spark, root).table("tdsls401"), ["orno", "pono"])
+    return store.read("tdsls401_quarantine")
 
 
 def key_version_report(spark, root):
@@ -296,12 +309,19 @@ def feed_freshness(spark, root, as_of: dt.datetime = DEFAULT_AS_OF):
     return quality.feed_freshness(sources(spark, root), as_of)
 
 
-def orphan_references(spark, root):
-    return quality.orphan_references(sources(spark, root))
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    """Write the report of codes without a master or header row and return it."""
+    store = SnapshotStore(spark, work_root(spark))
+    store.publish("orphan_references", quality.orphan_references(sources(spark, root)))
+    return store.read("orphan_references")
 
 
 # -- streams -----------------------------------------------------------------------------------
 
+# Source files merged at a time. Every merge rewrites the replica, so batches should be large.
+FILES_PER_BATCH = 1_000
+
+
 def _stream_store(spark: SparkSession) -> tuple[SnapshotStore, str]:
     base = work_root(spark)
     return SnapshotStore(spark, f"{base}/store"), f"{base}/checkpoints"
@@ -311,7 +331,7 @@ def stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the bookings table into a replica by sequence number and return the replica."""
     store, checkpoints = _stream_store(spark)
     stream = streams.read_table_stream(
-        spark, root, SCHEMAS["bptmm120"], file_glob="bptmm120.parquet"
+        spark, root, SCHEMAS["bptmm120"], file_glob="bptmm120.parquet", max_files_per_trigger=FILES_PER_BATCH
     )
     q = streams.stream_upsert(
         stream, store, "bookings", ["sequencenumber"], f"{checkpoints}/bookings"
@@ -323,7 +343,7 @@ def stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 def stream_reported_hours(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoints = _stream_store(spark)
     stream = streams.read_table_stream(
-        spark, root, SCHEMAS["bptmm120"], file_glob="bptmm120.parquet"
+        spark, root, SCHEMAS["bptmm120"], file_glob="bptmm120.parquet", max_files_per_trigger=FILES_PER_BATCH
     )
     q = streams.stream_reported_hours(stream, store, f"{checkpoints}/hours")
     q.awaitTermination()
@@ -333,7 +353,7 @@ def stream_reported_hours(spark: SparkSession, root: str) -> DataFrame:
 def stream_feed_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     store, checkpoints = _stream_store(spark)
     stream = streams.read_table_stream(
-        spark, root, SCHEMAS["tdsls401"], file_glob="tdsls401.parquet"
+        spark, root, SCHEMAS["tdsls401"], file_glob="tdsls401.parquet", max_files_per_trigger=FILES_PER_BATCH
     )
     feed = FEEDS_BY_KEY["tdsls401"]
     q = streams.stream_feed(stream, feed, store, f"{checkpoints}/tdsls401")

@@ -174,21 +174,25 @@ def upsert(
     newer_only: bool = False,
     null_safe: bool = False,
     broadcast_batch: bool = False,
-    known_nonempty: bool = False,
+    rows: int | None = None,
     watermark=UNKNOWN,
-) -> str | None:
+) -> int:
     """Merge ``batch`` into replica ``name`` (see :func:`merge_frames`) and publish it.
 
-    A missing replica is bootstrapped; an empty batch changes nothing. ``known_nonempty``
-    skips the emptiness probe when the caller already counted the batch.
+    Returns the number of rows merged: those of the batch before it is reduced to one per key.
+    A missing replica is bootstrapped; an empty batch changes nothing. ``rows`` is the batch's
+    row count, if the caller has it already.
     """
-    if not known_nonempty and batch.isEmpty():
-        return None
+    if rows is None:
+        rows = batch.count()
+    if rows == 0:
+        return 0
     target = store.read(name)
     if target is None:
-        return bootstrap_load(
+        bootstrap_load(
             store, name, batch, keys, order_by=order_by, known_nonempty=True, watermark=watermark
         )
+        return rows
     merged = merge_frames(
         target,
         batch,
@@ -198,7 +202,8 @@ def upsert(
         null_safe=null_safe,
         broadcast_batch=broadcast_batch,
     )
-    return store.publish(name, merged, watermark=watermark)
+    store.publish(name, merged, watermark=watermark)
+    return rows
 
 
 def replace_load(store: SnapshotStore, name: str, batch: DataFrame) -> str | None:
@@ -218,12 +223,12 @@ def refresh_with_lookback(
     column: str = "timestamp",
     order_by: Sequence[str] | str | None = None,
     where: Column | None = None,
-) -> str | None:
+) -> int:
     """Incremental refresh that re-reads ``lookback`` below the replica's watermark.
 
     Rows that arrived late, with change times at or just below the watermark, are picked up;
     the merge is newer-only, so rows read again do no harm and a repeated run changes
-    nothing.
+    nothing. Returns the number of rows read.
     """
     replica = store.read(name)
     watermark = high_watermark(replica, column)

@@ -196,6 +196,12 @@ class SnapshotStore:
         self._published(name, path)
         return path
 
+    def drop_staged(self, batch: StagedBatch) -> None:
+        """Remove one batch from staging, unless it was published."""
+        if batch.path in self._own_staging:
+            fs.delete(self.spark, batch.path)
+            self._own_staging.discard(batch.path)
+
     def drop_staging(self) -> None:
         """Remove the staging folders this store created."""
         for path in sorted(self._own_staging):

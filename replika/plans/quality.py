@@ -8,12 +8,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from replika.functions.codes import ts
+from replika.operators.loads import bootstrap_load
+from replika.operators.store import SnapshotStore
 
 # Versioned source tables and their keys, as replicated incrementally.
 VERSIONED_TABLES: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -73,12 +77,51 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return joined.drop(*[f"_r_{c}" for c in cols])
 
 
-def _per_copy(df: DataFrame, n: Column) -> DataFrame:
-    """Repeat each row ``n`` times (one output row per stored copy)."""
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), n))).drop("_copy")
+# Copies of one row are written out in series of this length, which different tasks may take.
+COPIES_PER_SERIES = 10_000
 
 
-QUARANTINE_REASONS = ("null_key", "null_timestamp", "repeat", "tie")
+def _per_copy(df: DataFrame, n: str) -> DataFrame:
+    """Repeat each row as often as its column ``n`` says (one output row per stored copy)."""
+    series = df.withColumn("_from", F.explode(F.expr(f"sequence(0L, {n} - 1, {COPIES_PER_SERIES}L)")))
+    spread = series.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    length = F.least(F.lit(COPIES_PER_SERIES), F.col(n) - F.col("_from")).cast("int")
+    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), length))).drop("_from", "_copy")
+
+
+def with_faults(rows: DataFrame, keys: Sequence[str], order_column: str = "timestamp") -> DataFrame:
+    """Add ``faults`` to distinct rows with their ``copies``.
+
+    It holds each reason for quarantine (see :func:`quarantine`) and in how many copies it applies.
+    """
+    null_key = reduce(or_, [_q(k).isNull() for k in keys])
+    time = _q(order_column)
+    tied = (
+        rows.where(time.isNotNull())
+        .groupBy(*[_q(k) for k in keys], time)
+        .agg(F.count(F.lit(1)).alias("variants"))
+        .where(F.col("variants") > 1)
+    )
+    counts = {
+        "null_key": F.when(null_key, F.col("copies")),
+        "null_timestamp": F.when(time.isNull(), F.col("copies")),
+        "repeat": F.col("copies") - 1,
+        "tie": F.when(F.col("variants").isNotNull(), F.col("copies")),
+    }
+    faults = F.array(*[F.struct(F.lit(r).alias("reason"), n.alias("n")) for r, n in counts.items()])
+    return (
+        _null_safe_join(rows, tied, [*keys, order_column], "left")
+        .withColumn("faults", F.filter(faults, lambda f: f["n"] > 0))
+        .drop("variants")
+    )
+
+
+def _split_by_faults(
+    checked: DataFrame, keys: Sequence[str], order_column: str
+) -> tuple[DataFrame, DataFrame]:
+    only_repeated = F.forall("faults", lambda f: f["reason"] == "repeat")
+    found = checked.select(*[_q(k) for k in keys], _q(order_column), F.inline("faults"), "copies")
+    return checked.where(only_repeated).drop("copies", "faults"), _per_copy(found, "n").drop("n")
 
 
 def quarantine(
@@ -93,43 +136,25 @@ def quarantine(
     the change time, the reason and the number of identical ``copies``. The loadable rows are
     one copy of every distinct row that has no reason other than being repeated.
     """
-    rows = distinct_rows(df)
-    null_key = None
-    for k in keys:
-        part = _q(k).isNull()
-        null_key = part if null_key is None else null_key | part
-    ts_col = _q(order_column)
-    per_time = (
-        rows.where(ts_col.isNotNull())
-        .groupBy(*[_q(k) for k in keys], ts_col)
-        .agg(F.count(F.lit(1)).alias("variants"))
-        .where(F.col("variants") > 1)
-        .drop("variants")
-    )
-    tied = _null_safe_join(rows, per_time, [*keys, order_column], "left_semi")
-    out_cols = [*[_q(k) for k in keys], ts_col]
-    parts = [
-        _per_copy(rows.where(null_key), F.col("copies")).select(
-            *out_cols, F.lit("null_key").alias("reason"), "copies"
-        ),
-        _per_copy(rows.where(ts_col.isNull()), F.col("copies")).select(
-            *out_cols, F.lit("null_timestamp").alias("reason"), "copies"
-        ),
-        _per_copy(rows.where(F.col("copies") > 1), F.col("copies") - 1).select(
-            *out_cols, F.lit("repeat").alias("reason"), "copies"
-        ),
-        _per_copy(tied, F.col("copies")).select(*out_cols, F.lit("tie").alias("reason"), "copies"),
-    ]
-    bad = _union(parts)
-    clean = _null_safe_join(
-        rows.where(~null_key & ts_col.isNotNull()), per_time, [*keys, order_column], "left_anti"
-    ).drop("copies")
-    return clean, bad
-
-
-def source_quality_check(sources: Mapping, table: str = "tdsls401", keys=("orno", "pono")) -> DataFrame:
-    """Quarantined rows of a source table (see :func:`quarantine`)."""
-    return quarantine(_src(sources, table), list(keys))[1]
+    return _split_by_faults(with_faults(distinct_rows(df), keys, order_column), keys, order_column)
+
+
+def quarantine_load(
+    store: SnapshotStore, name: str, source: DataFrame, keys: Sequence[str], order_column: str = "timestamp"
+) -> None:
+    """Load the sound rows of ``source`` into replica ``name`` and the rest into its quarantine.
+
+    The quarantine table is ``<name>_quarantine`` (see :func:`quarantine`) and is replaced even
+    when nothing is wrong. The source is read once; later steps use staged rows.
+    """
+    try:
+        rows = store.stage(name, distinct_rows(source))
+        checked = store.stage(name, with_faults(rows.frame, keys, order_column))
+        clean, bad = _split_by_faults(checked.frame, keys, order_column)
+        store.publish(f"{name}_quarantine", bad)
+        bootstrap_load(store, name, clean, keys, order_by=order_column)
+    finally:
+        store.drop_staging()
 
 
 def _table_stats(df: DataFrame, keys: Sequence[str], order_column: str) -> DataFrame:

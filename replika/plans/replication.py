@@ -36,7 +36,6 @@ LOG_TABLE = "sync_log"
 DATASET_SOURCE_LABEL = "Preactor SQL Query"
 
 
-
 @dataclass(frozen=True)
 class Dataset:
     key: str
@@ -201,7 +200,7 @@ class Replicator:
                     feed.keys,
                     order_by=feed.order_by,
                     null_safe=not feed.incremental,
-                    known_nonempty=True,
+                    rows=staged.rows,
                     newer_only=bool(lookback),
                     watermark=after,
                 )

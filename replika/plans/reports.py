@@ -19,14 +19,27 @@ from pyspark.sql import types as T
 from replika.functions.codes import EPOCH, dec, is_epoch, qty, ts
 from replika.functions.latest import latest_per_key
 
+# Columns of a booking that hours per operation need.
+HOURS_COLUMNS = ("orno", "opno", "hrea", "hrma", "stdt", "endt")
 
 
 def _src(sources, name: str) -> DataFrame:
     return sources.table(name) if hasattr(sources, "table") else sources[name]
 
 
-def latest_bookings(bookings: DataFrame) -> DataFrame:
-    """One booking per sequence number: latest change time, then greatest hours."""
+def booking_columns(bookings: DataFrame, *columns: str) -> DataFrame:
+    """The named columns and those that tell a booking's latest version."""
+    needed = {"sequencenumber", "timestamp", "hrea", *columns}
+    return bookings.select(*[c for c in bookings.columns if c in needed])
+
+
+def latest_bookings(bookings: DataFrame, *columns: str) -> DataFrame:
+    """One booking per sequence number: latest change time, then greatest hours.
+
+    With ``columns`` only those are read and shuffled, besides the ones that decide.
+    """
+    if columns:
+        bookings = booking_columns(bookings, *columns)
     return latest_per_key(bookings, ["sequencenumber"], ["timestamp", "hrea"])
 
 
@@ -56,14 +69,14 @@ def hours_per_operation(bookings: DataFrame) -> DataFrame:
 
 def reported_hours(sources: Mapping) -> DataFrame:
     """Hours booked per production order operation, each booking once in its latest version."""
-    return hours_per_operation(latest_bookings(_src(sources, "bptmm120")))
+    return hours_per_operation(latest_bookings(_src(sources, "bptmm120"), *HOURS_COLUMNS))
 
 
 def operation_progress(sources: Mapping) -> DataFrame:
     """Open operations (status <= 5) with planned, completed and booked quantities."""
     ops = latest_versions(_src(sources, "tisfc010"), ["pdno", "opno"]).where(F.col("opst") <= 5)
     booked = (
-        latest_bookings(_src(sources, "bptmm120"))
+        latest_bookings(_src(sources, "bptmm120"), "orno", "opno")
         .groupBy(F.col("orno").alias("b_orno"), F.col("opno").alias("b_opno"))
         .agg(F.sum("hrea").alias("b_hours"), F.count(F.lit(1)).alias("b_count"))
     )
@@ -103,7 +116,7 @@ def work_centre_load(sources: Mapping) -> DataFrame:
 
 def labour_hours_daily(sources: Mapping) -> DataFrame:
     """Labour and machine hours per transaction day and work centre, latest bookings only."""
-    b = latest_bookings(_src(sources, "bptmm120"))
+    b = latest_bookings(_src(sources, "bptmm120"), "trdt", "cwoc", "hrma", "emno")
     return b.groupBy(F.to_date("trdt").alias("day"), "cwoc").agg(
         _sum0(F.col("hrea")).alias("hours"),
         _sum0(F.col("hrma")).alias("machine_hours"),
@@ -114,7 +127,7 @@ def labour_hours_daily(sources: Mapping) -> DataFrame:
 
 def employee_hours_monthly(sources: Mapping) -> DataFrame:
     """Hours per employee and calendar month, with orders and work centres worked on."""
-    b = latest_bookings(_src(sources, "bptmm120"))
+    b = latest_bookings(_src(sources, "bptmm120"), "emno", "trdt", "orno", "cwoc")
     return b.groupBy("emno", F.trunc("trdt", "month").alias("month")).agg(
         _sum0(F.col("hrea")).alias("hours"),
         F.count(F.lit(1)).alias("bookings"),
@@ -129,7 +142,7 @@ def approx_hours_quantiles(sources: Mapping, accuracy: int = 10_000) -> DataFram
     ``percentile_approx`` keeps a mergeable quantile summary per group, so it needs no sort of
     a whole group and returns values that occur in the data; rank error is ``1/accuracy``.
     """
-    b = latest_bookings(_src(sources, "bptmm120")).where(F.col("hrea").isNotNull())
+    b = latest_bookings(_src(sources, "bptmm120"), "cwoc").where(F.col("hrea").isNotNull())
     q = F.percentile_approx("hrea", [0.5, 0.9, 0.99], accuracy)
     return b.groupBy("cwoc").agg(F.count(F.lit(1)).alias("bookings"), q.alias("q")).select(
         "cwoc",
@@ -142,7 +155,7 @@ def approx_hours_quantiles(sources: Mapping, accuracy: int = 10_000) -> DataFram
 
 def approx_distinct_employees(sources: Mapping, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct employees per work centre and month (HyperLogLog++), exact counts."""
-    b = latest_bookings(_src(sources, "bptmm120"))
+    b = latest_bookings(_src(sources, "bptmm120"), "cwoc", "trdt", "emno")
     return b.groupBy("cwoc", F.trunc("trdt", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("bookings"),
         F.approx_count_distinct("emno", rsd).cast(T.DoubleType()).alias("employees"),

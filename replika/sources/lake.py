@@ -42,13 +42,14 @@ def scan_table(
 ) -> DataFrame:
     """Read a Parquet table with a declared schema, checking that every column fits it.
 
-    Only the file footers are read for the check. Values are returned unchanged: blanks, case,
+    The check reads the footers of all files, in a Spark job: a column stored with another type
+    in any file is an error, and so is one that no file has. Values are returned unchanged: blanks, case,
     empty text and NULL stay as stored, and decimals keep their exact scale.
     """
     label = name or path
     if not fs.exists(spark, path):
         raise SourceMissing(f"source table {label} not found at {path}")
-    stored = spark.read.parquet(path).schema
+    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
     _check_fits(label, stored, schema)
     return spark.read.schema(schema).parquet(path)
 

@@ -24,7 +24,7 @@ from replika.operators.loads import merge_frames
 from replika.operators.store import SnapshotStore
 from replika.plans.feeds import Feed
 from replika.plans.quality import _null_safe_join
-from replika.plans.reports import hours_per_operation
+from replika.plans.reports import HOURS_COLUMNS, booking_columns, hours_per_operation
 
 
 def read_table_stream(
@@ -48,23 +48,13 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
-def _merge_batch(
-    store: SnapshotStore,
-    name: str,
-    batch: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-) -> tuple[DataFrame | None, DataFrame]:
-    """Merge one micro-batch newer-only; return the previous replica and the reduced batch."""
-    previous = store.read(name)
+def _merged(
+    previous: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """The replica after merging one micro-batch newer-only."""
     if previous is None:
-        merged = latest_per_key(batch, keys, order_by)
-    else:
-        merged = merge_frames(
-            previous, batch, keys, order_by=order_by, newer_only=True, null_safe=True
-        )
-    store.publish(name, merged)
-    return previous, batch
+        return latest_per_key(batch, keys, order_by)
+    return merge_frames(previous, batch, keys, order_by=order_by, newer_only=True, null_safe=True)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str | None):
@@ -89,12 +79,12 @@ def stream_upsert(
     """Merge every micro-batch of ``stream`` into replica ``name`` by ``keys``, newer-only."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        incoming = store.stage(name, batch)
         try:
-            if not batch.isEmpty():
-                _merge_batch(store, name, batch, keys, order_by)
+            if incoming.rows:
+                store.publish(name, _merged(store.read(name), incoming.frame, keys, order_by))
         finally:
-            batch.unpersist()
+            store.drop_staged(incoming)
 
     return _start(stream, handle, checkpoint, available_now, query_name)
 
@@ -148,34 +138,38 @@ def stream_reported_hours(
     version), then only the operations touched by the batch -- those of the incoming rows and
     of the versions they replace -- are recomputed and merged into the totals table. A
     correction that moves a booking to another operation therefore leaves the old one too.
+
+    Totals are published before the bookings they come from. A job stopped between the two
+    finds the old bookings when it replays the batch, and so the same touched operations.
     """
     keys = ["sequencenumber"]
     order_by = ["timestamp", "hrea"]
     group = ["orno", "opno"]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        incoming = store.stage(bookings_table, booking_columns(batch, *HOURS_COLUMNS))
         try:
-            if not batch.isEmpty():
-                update(batch)
+            if incoming.rows:
+                update(incoming.frame)
         finally:
-            batch.unpersist()
+            store.drop_staged(incoming)
 
-    def update(batch: DataFrame) -> None:
-        previous, incoming = _merge_batch(store, bookings_table, batch, keys, order_by)
+    def update(incoming: DataFrame) -> None:
+        previous = store.read(bookings_table)
         touched = incoming.select(*group)
         if previous is not None:
             replaced = _null_safe_join(previous, incoming.select(*keys), keys, "left_semi")
             touched = touched.unionByName(replaced.select(*group))
         touched = touched.distinct()
-        bookings = store.read(bookings_table)
-        fresh = hours_per_operation(_null_safe_join(bookings, touched, group, "left_semi"))
-        totals = store.read(HOURS_TABLE)
-        if totals is None:
-            updated = fresh
-        else:
-            kept = _null_safe_join(totals, touched, group, "left_anti")
-            updated = kept.unionByName(fresh)
-        store.publish(HOURS_TABLE, updated)
+        bookings = store.stage(bookings_table, _merged(previous, incoming, keys, order_by))
+        try:
+            updated = hours_per_operation(_null_safe_join(bookings.frame, touched, group, "left_semi"))
+            totals = store.read(HOURS_TABLE)
+            if totals is not None:
+                updated = _null_safe_join(totals, touched, group, "left_anti").unionByName(updated)
+            store.publish(HOURS_TABLE, updated)
+            store.publish_staged(bookings_table, bookings.path, schema=bookings.frame.schema)
+        finally:
+            store.drop_staged(bookings)
 
     return _start(stream, handle, checkpoint, available_now, query_name)

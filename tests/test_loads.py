@@ -113,8 +113,9 @@ def test_store_loads_and_empty_batches(spark, store):
     assert not store.exists("t")
     bootstrap_load(store, "t", batch, ["k"], order_by="ts")
     assert rows(store.read("t")) == [("A", 2, T2), ("B", 1, T1)]
-    assert upsert(store, "t", empty, ["k"], order_by="ts") is None
-    upsert(store, "t", spark.createDataFrame([("C", 3, T3)], SCHEMA), ["k"], order_by="ts")
+    assert upsert(store, "t", empty, ["k"], order_by="ts") == 0
+    twice = spark.createDataFrame([("C", 3, T3), ("C", 2, T2)], SCHEMA)
+    assert upsert(store, "t", twice, ["k"], order_by="ts") == 2
     assert rows(store.read("t")) == [("A", 2, T2), ("B", 1, T1), ("C", 3, T3)]
 
 

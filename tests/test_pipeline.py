@@ -2,6 +2,7 @@ import datetime as dt
 
 import pytest
 
+from replika import jobs
 from replika.operators.store import SnapshotStore
 from replika.plans.replication import Replicator, table_status
 from replika.session import work_root
@@ -141,3 +142,20 @@ def test_batch_reports_a_whole_error_message(spark, monkeypatch):
 
     monkeypatch.setattr(rep, "sync", fail)
     assert rep.run_batch(["tccom100"]).first()["error"].endswith("x" * 5000)
+
+
+def test_dataset_job_publishes_its_target_and_logs_the_run(spark, small, monkeypatch):
+    made = []
+
+    def remember(*args):
+        made.append(new_replicator(*args))
+        return made[0]
+
+    new_replicator = jobs.new_replicator
+    monkeypatch.setattr(jobs, "new_replicator", remember)
+    out = jobs.sales_backlog(spark, small)
+    assert out.count() == made[0].store.read("LNSalesOrders").count() > 0
+    log = made[0].log().collect()
+    assert [(r["table_name"], r["status"], r["rows_affected"]) for r in log] == [
+        ("sales_backlog", "SUCCESS", out.count())
+    ]

@@ -1,6 +1,9 @@
 import random
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from replika.functions import latest_per_key
 from replika.operators.store import SnapshotStore
 from replika.plans.feeds import FEEDS_BY_KEY
@@ -9,6 +12,7 @@ from replika.schemas import SCHEMAS
 from replika.session import work_root
 from replika.sources import LakeSources
 from replika.streaming import read_table_stream, stream_feed, stream_reported_hours, stream_upsert
+from tests.helpers import D, T1, T2, table
 
 
 def _split_into_files(spark, df, parts, seed):
@@ -101,3 +105,37 @@ def test_stream_resumes_with_files_arriving_after_a_stop(spark, small):
     late.write.parquet(f"{folder}/part-b")
     run()
     assert _rows(store.read("bookings")) == _rows(latest_per_key(bookings, ["sequencenumber"], "timestamp"))
+
+
+class StopsBeforeBookings(SnapshotStore):
+    """Fails where a job may be stopped: with the totals published and the bookings not yet."""
+
+    def publish_staged(self, name, staged_path, **kwargs):
+        raise RuntimeError("stopped")
+
+
+def test_reported_hours_survive_a_stop_between_totals_and_bookings(spark):
+    first = table(spark, "bptmm120", [
+        {"sequencenumber": 1, "orno": "A", "opno": 10, "hrea": D(2), "timestamp": T1},
+        {"sequencenumber": 2, "orno": "A", "opno": 10, "hrea": D(3), "timestamp": T1},
+    ])
+    moved = table(spark, "bptmm120", [
+        {"sequencenumber": 1, "orno": "B", "opno": 20, "hrea": D(2), "timestamp": T2},
+    ])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    checkpoint = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = work_root(spark, "replika-tests")
+
+    def run(store):
+        stream = read_table_stream(spark, f"{folder}/*", SCHEMAS["bptmm120"], file_glob="*.parquet")
+        stream_reported_hours(stream, store, checkpoint).awaitTermination()
+
+    first.write.parquet(f"{folder}/part-a")
+    run(SnapshotStore(spark, root))
+    moved.write.parquet(f"{folder}/part-b")
+    with pytest.raises(StreamingQueryException):
+        run(StopsBeforeBookings(spark, root))
+    store = SnapshotStore(spark, root)
+    run(store)
+    totals = store.read("reported_hours").select("orno", "opno", "reported_hours", "bookings")
+    assert _rows(totals) == [("A", 10, D("3.0000"), 1), ("B", 20, D("2.0000"), 1)]
