@@ -38,9 +38,10 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least_documents: int = LEAST_DOCUMENTS, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, whole, place, leaf) for each line that fits a template of enough documents.
+    """(leaf, doc_id, whole, place, first) for each line that fits a template of enough documents.
 
-    ``whole`` is a hash of the document's text and ``place`` the line's position from 0. Documents
+    ``whole`` is a hash of the document's text, ``place`` the line's position from 0 and ``first``
+    the smallest id among the documents that have the template, null if none has an id. Documents
     with equal texts count as one, so copies of a document do not make its lines boilerplate.
     """
     lines = _lines(docs, id_col, text_col)
@@ -61,8 +62,10 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     fitting = found.join(template, "leaf").where(agreeing >= same * similarity)
     fitting = written(fitting.select("doc_id", "whole", "place", "leaf"))
-    documents = fitting.groupBy("leaf", "whole").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("documents"))
-    return fitting.join(documents.where(F.col("documents") >= least_documents).select("leaf"), "leaf", "left_semi")
+    texts = fitting.groupBy("leaf", "whole").agg(F.min("doc_id").alias("first"))
+    leaves = texts.groupBy("leaf").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+    leaves = written(leaves.where(F.col("documents") >= least_documents).select("leaf", "first"))
+    return fitting.join(leaves, "leaf")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -74,8 +77,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     null texts. Rows that repeat both id and text are treated alike.
     """
     lines = recurring_lines(docs, id_col, text_col, **options)
-    first = lines.groupBy("leaf").agg(F.min("doc_id").alias("first"))
-    later = lines.join(first, "leaf").where(F.coalesce(F.col("doc_id") != F.col("first"), F.col("first").isNotNull()))
+    later = lines.where(F.coalesce(F.col("doc_id") != F.col("first"), F.col("first").isNotNull()))
     gone = later.groupBy("doc_id", "whole").agg(F.collect_set("place").alias("gone"))
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own_id"), F.xxhash64(text_col).alias("own_whole"))
     joined = rows.join(gone, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_whole") == F.col("whole")), "left")
