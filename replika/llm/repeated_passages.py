@@ -4,18 +4,21 @@ A window is ``window`` consecutive words of one document. A word is removed if a
 covers it has a sequence of words that also starts somewhere else, in another document or in the
 same one.
 
-Comparing all windows would shuffle one row per word. Instead each window names an anchor, the
-short word sequence in it with the smallest hash. Equal windows name equal anchors, and neighbours
-mostly share theirs, so there is one anchor for about fifteen words:
+Suffix automata find the repeats. One automaton of the whole corpus would fit no machine, and
+sending many of them to all documents would cost shards times documents. So each window names an
+anchor, the short word sequence in it with the smallest hash. Equal windows name equal anchors, so
+the text around one anchor is a reference shard that has to meet no other text:
 
 1. All windows that share one occurrence of an anchor form a stretch. A stretch whose anchor
    occurs once has no repeated window.
-2. Where a whole stretch repeats, so do all its windows.
-3. Where only the anchor repeats, as at the edges of a repeated passage, the stretches around it
-   are compared window by window.
+2. Where a whole stretch repeats, so do all its windows. One copy of it stays as a reference.
+3. The different stretches around an anchor make one automaton. It tells for every word how long
+   the longest match is that ends there and also ends elsewhere; matches of ``window`` words or
+   more are removed.
 
-All steps count hashes with partial sums before the shuffle, so a passage that a third of all
-documents share is as cheap as any other.
+An anchor may have any number of different stretches, such as those at the border of a passage that
+a third of all documents share. Beyond ``REFERENCE_STRETCHES`` their windows are counted by hash with
+partial sums instead, which finds the same repeats without holding them in one task.
 """
 
 from __future__ import annotations
@@ -29,12 +32,59 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.tables import written
+from replika.llm.tables import sorted_runs, text_key, written
 from replika.llm.words import NOT_SPACE, Words, range_hashes, text_slices
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 4
-SECOND_SEED = 0x5851F42D4C957F2D
+#: An automaton takes about 30 kB for each stretch.
+REFERENCE_STRETCHES = 1_000
+#: Marks between stretches are numbers from here on, which no 64-bit hash reaches.
+BORDER = 1 << 64
+
+
+class SuffixAutomaton:
+    """Every run of symbols in a sequence; a state stands for the runs that end at the same places."""
+
+    def __init__(self, symbols: list[int]):
+        follow, link, length = [{}], [-1], [0]
+        last, self.states = 0, []
+        for symbol in symbols:
+            new, state = len(length), last
+            follow.append({})
+            length.append(length[last] + 1)
+            link.append(0)
+            while state >= 0 and symbol not in follow[state]:
+                follow[state][symbol] = new
+                state = link[state]
+            if state >= 0:
+                known = follow[state][symbol]
+                if length[known] > length[state] + 1:
+                    known = self._split(follow, link, length, state, symbol)
+                link[new] = known
+            self.states.append(new)
+            last = new
+        self.link, self.length = np.array(link), np.array(length)
+
+    @staticmethod
+    def _split(follow: list[dict], link: list[int], length: list[int], state: int, symbol: int) -> int:
+        """Give the shorter runs of the state after ``state`` a state of their own."""
+        old, new = follow[state][symbol], len(length)
+        follow.append(follow[old].copy())
+        length.append(length[state] + 1)
+        link.append(link[old])
+        link[old] = new
+        while state >= 0 and follow[state].get(symbol) == old:
+            follow[state][symbol] = new
+            state = link[state]
+        return new
+
+    def matches(self) -> np.ndarray:
+        """For each symbol, the length of the longest run that ends there and also ends elsewhere.
+
+        The sequence must begin with a symbol that occurs once.
+        """
+        return self.length[self.link[self.states]]
 
 
 def _stretches(words: Words, hashes: np.ndarray, window: int):
@@ -79,28 +129,60 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             )
 
 
-def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, single, a, b): the windows of the stretches listed with each text."""
+def _references(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, start, single, kinds, anchor, words): the stretches listed with each text and their words' hashes."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             words = Words(part.column("text"), NOT_SPACE)
-            hashes = words.hashes()
             listed = part.column("stretches")
             count = listed.value_lengths().to_numpy(zero_copy_only=False)
-            base = np.repeat(words.bounds[:-1], count)
             spans = listed.flatten()
-            first, size = (spans.field(f).to_numpy() for f in ("start", "size"))
-            at = np.repeat(base + first - np.cumsum(size) + size, size) + np.arange(size.sum())
-            text = np.repeat(np.repeat(np.arange(len(part)), count), size)
-            single = np.repeat(spans.field("single").to_numpy(zero_copy_only=False), size)
-            a, b = (range_hashes(hashes, at, at + window, seed).view(np.int64) for seed in (0, SECOND_SEED))
+            first = np.repeat(words.bounds[:-1], count) + spans.field("start").to_numpy()
+            size = spans.field("size").to_numpy().astype(np.int64) + window - 1
+            cuts = np.concatenate([[0], np.cumsum(size)])
+            own = words.hashes()[np.repeat(first - cuts[:-1], size) + np.arange(cuts[-1])].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(text)), pa.array((at - words.bounds[text]).astype(np.int32)),
-                 pa.array(single), pa.array(a), pa.array(b)],
-                ["doc_id", "start", "single", "a", "b"],
+                [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(part)), count))),
+                 *(spans.field(name) for name in ("start", "single", "kinds", "anchor")),
+                 pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(own))],
+                ["doc_id", "start", "single", "kinds", "anchor", "words"],
             )
 
 
+def _matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """(doc_id, start, size): runs of windows in single stretches that occur elsewhere around their anchor."""
+    for table, bounds in sorted_runs(batches, "anchor"):
+        starts, single = (table.column(name).to_numpy() for name in ("start", "single"))
+        rows, begin, size = [], [], []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            own = table.column("words").slice(lo, hi - lo).to_pylist()
+            matches = SuffixAutomaton([w for i, words in enumerate(own) for w in (BORDER + i, *words)]).matches()
+            at = 0
+            for row, words in enumerate(own, lo):
+                at += 1 + len(words)
+                if single[row]:
+                    again = matches[at - len(words) + window - 1 : at] >= window
+                    edges = np.flatnonzero(np.diff(again, prepend=False, append=False))
+                    rows += [row] * (len(edges) // 2)
+                    begin += (starts[row] + edges[::2]).tolist()
+                    size += (edges[1::2] - edges[::2]).tolist()
+        yield pa.RecordBatch.from_arrays(
+            [table.column("doc_id").combine_chunks().take(pa.array(rows, pa.int64())), pa.array(begin, pa.int32()),
+             pa.array(size, pa.int32())],
+            ["doc_id", "start", "size"],
+        )
+
+
+def _counted(references: DataFrame, window: int) -> DataFrame:
+    """The same as ``_matches``, one row per window, by counting the windows' hashes."""
+    starts = F.sequence(F.lit(1), F.size("words") - (window - 1))
+    keys = F.transform(starts, lambda i: text_key(F.slice("words", i, window)))
+    windows = references.select("doc_id", "start", "single", F.posexplode(keys).alias("at", "key"))
+    again = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    found = windows.where("single").join(again, "key", "left_semi")
+    return found.select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("size"))
+
+
 def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """(doc_id, n_words, n_removed, kept): each text without the words of its repeated windows."""
     for batch in batches:
@@ -130,19 +212,16 @@ def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
             )
 
 
-def _listed(stretches: DataFrame, *fields: str) -> DataFrame:
-    """Per document the list of its stretches; no longer than the document."""
-    return stretches.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("stretches"))
-
-
-def _with_stretches(docs: DataFrame, listed: DataFrame, kind: str) -> DataFrame:
-    joined = docs.join(listed, "doc_id", kind)
-    empty = F.expr("cast(array() AS array<struct<start:int,size:int,single:boolean>>)")
-    return joined.select("doc_id", "text", F.coalesce("stretches", empty).alias("stretches"))
+def _with_stretches(docs: DataFrame, stretches: DataFrame, kind: str) -> DataFrame:
+    """(doc_id, text, stretches): each text with the list of its stretches, no longer than the text."""
+    fields = F.struct(*(c for c in stretches.columns if c != "doc_id"))
+    listed = stretches.groupBy("doc_id").agg(F.collect_list(fields).alias("stretches"))
+    none = F.array().cast(listed.schema["stretches"].dataType)
+    return docs.join(listed, "doc_id", kind).select("doc_id", "text", F.coalesce("stretches", none).alias("stretches"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   window: int = WINDOW_WORDS) -> DataFrame:
+                   window: int = WINDOW_WORDS, reference_stretches: int = REFERENCE_STRETCHES) -> DataFrame:
     """One row (doc_id, n_words, n_removed, kept) per row of ``docs``.
 
     ``kept`` has the words that no repeated window covers, joined by one space. Words are runs of
@@ -161,17 +240,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("one")
     ))
     repeated = stretches.join(counts.where("n > 1"), ["anchor", "whole"], "left_semi")
-    mixed = counts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    edges = counts.join(mixed, "anchor", "left_semi").select("one.*", (F.col("n") == 1).alias("single"))
-    at_edges = _with_stretches(texts, _listed(edges, "start", "size", "single"), "inner")
-    windows = written(at_edges.mapInArrow(
-        partial(_windows, window=window), f"doc_id {id_type}, start int, single boolean, a long, b long"
+    kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    edges = counts.join(kinds, "anchor").select("one.*", (F.col("n") == 1).alias("single"), "kinds", "anchor")
+    references = written(_with_stretches(texts, edges, "inner").mapInArrow(
+        partial(_references, window=window),
+        f"doc_id {id_type}, start int, single boolean, kinds long, anchor long, words array<long>",
     ))
-    again = windows.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
-    found = windows.where("single").join(again, ["a", "b"], "left_semi")
-    found = found.select("doc_id", "start", F.lit(1).alias("size"), "single")
-    gone = repeated.select("doc_id", "start", "size", F.lit(False).alias("single")).unionByName(found)
-    return _with_stretches(texts, _listed(gone, "start", "size", "single"), "left").mapInArrow(
+    few = F.col("kinds") <= reference_stretches
+    shards = references.where(few).repartition("anchor").sortWithinPartitions("anchor")
+    matches = shards.mapInArrow(partial(_matches, window=window), f"doc_id {id_type}, start int, size int")
+    gone = repeated.select("doc_id", "start", "size").unionByName(matches).unionByName(_counted(references.where(~few), window))
+    return _with_stretches(texts, gone, "left").mapInArrow(
         partial(_kept, window=window), f"doc_id {id_type}, n_words long, n_removed long, kept string"
     )
 

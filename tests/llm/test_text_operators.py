@@ -82,18 +82,30 @@ def test_gray_index_finds_every_near_code():
     assert set(zip(a.tolist(), b.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(want))))
 
 
-def test_repeated_windows_match_plain_count(docs, texts, empty):
+@pytest.mark.parametrize("reference_stretches", [1000, 3, 0])
+def test_repeated_windows_match_plain_count(docs, texts, empty, reference_stretches):
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in texts.items()}
     count = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
     want = {}
     for i, w in words.items():
         gone = {j for k in range(len(w) - 34) if count[tuple(w[k : k + 35])] > 1 for j in range(k, k + 35)}
         want[i] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.remove_repeats(docs).collect()}
-    assert got == want
+    found = repeated_passages.remove_repeats(docs, reference_stretches=reference_stretches)
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found.collect()} == want
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+def test_automaton_gives_the_longest_match_elsewhere():
+    symbols = [99, *random.Random(3).choices([1, 2, 3], k=300)]
+    matches = repeated_passages.SuffixAutomaton(symbols).matches()
+
+    def elsewhere(end, n):
+        return any(symbols[e - n : e] == symbols[end - n : end] for e in range(n, len(symbols) + 1) if e != end)
+
+    for end, n in enumerate(matches.tolist(), 1):
+        assert (n == 0 or elsewhere(end, n)) and not elsewhere(end, n + 1)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 100])
 def test_benchmark_windows_match_plain_search(spark, docs, texts, block_bytes):
     long = [t for t in texts.values() if t and 30 < len(t.split()) < 200]
