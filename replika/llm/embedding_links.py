@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.tables import join_roots, linked_groups, sorted_runs, written
+from replika.llm.tables import in_blocks, join_roots, linked_groups, sorted_runs, written
 from replika.llm.words import mixed
 
 LEAST_COSINE = 0.98
@@ -157,13 +157,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     ))
     meeting = hashed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("rows"))
     meeting = written(meeting.where("rows > 1"))
-    chunks = F.ceil(F.col("rows") / BLOCK_ROWS)
-    spread = hashed.withColumn("key", F.explode("keys")).join(meeting, "key")
-    spread = spread.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
-    spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    block = F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    spread = spread.select(block.alias("block"), "key", "chunk", (F.col("chunk") == F.col("other")).alias("both"),
-                           "node", "n", "embedding", "keys")
+    spread = in_blocks(hashed.withColumn("key", F.explode("keys")).join(meeting, "key"), BLOCK_ROWS)
+    spread = spread.select("block", "key", "chunk", "both", "node", "n", "embedding", "keys")
     links = written(spread.repartition("block").sortWithinPartitions("block").mapInArrow(
         partial(_compare, least=least), "a long, b long, links long"
     ))

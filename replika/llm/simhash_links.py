@@ -22,13 +22,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.tables import join_roots, linked_groups, sorted_runs, written
+from replika.llm.tables import in_blocks, join_roots, linked_groups, sorted_runs, written
 from replika.llm.words import text_slices
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 FANOUT = 8
+BLOCK_CODES = 1 << 16
 QUERIES_AT_ONCE = 512
 HASHES_AT_ONCE = 1 << 16
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -108,8 +109,8 @@ class GrayIndex:
 
 
 def _near_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
-    """A spanning set of the links among the fingerprints of each run of equal keys."""
-    for table, bounds in sorted_runs(batches, "key"):
+    """A spanning set of the links among the fingerprints of each block."""
+    for table, bounds in sorted_runs(batches, "block"):
         codes = table.column("code").to_numpy().view(np.uint64)
         nodes = table.column("node").to_numpy()
         found = []
@@ -129,11 +130,12 @@ def _near_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
-def near_groups(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def near_groups(codes: DataFrame, max_bits: int = MAX_BITS, block_codes: int = BLOCK_CODES) -> DataFrame:
     """(code, component) for every fingerprint of ``codes`` (doc_id, code).
 
     ``component`` is the smallest doc_id reachable over links of at most ``max_bits`` bits. Equal
-    fingerprints are merged first, so groups of copies cost one row here.
+    fingerprints are merged first, so groups of copies cost one row here. Where more than
+    ``block_codes`` different ones meet, they are compared in blocks by several tasks.
     """
     blocks = max_bits + 2
     edges = [round(64 * i / blocks) for i in range(blocks + 1)]
@@ -144,7 +146,9 @@ def near_groups(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     distinct = written(codes.where("doc_id IS NOT NULL").groupBy("code").agg(F.min("doc_id").alias("node")))
     keys = F.array(*(F.xxhash64(F.lit(i), F.col("code").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)))
     meeting = distinct.select("node", "code", F.explode(keys).alias("key"))
-    meeting = meeting.repartition("key").sortWithinPartitions("key")
+    many = written(meeting.groupBy("key").agg(F.count("*").alias("rows")).where(F.col("rows") > block_codes))
+    meeting = in_blocks(meeting.join(many, "key", "left").fillna(1, "rows"), block_codes).select("block", "node", "code")
+    meeting = meeting.repartition("block").sortWithinPartitions("block")
     links = meeting.mapInArrow(partial(_near_links, max_bits=max_bits), "a long, b long")
     groups = linked_groups(links).withColumnRenamed("component", "smallest")
     return distinct.join(groups, "node", "left").select(

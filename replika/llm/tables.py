@@ -29,6 +29,21 @@ def text_key(column: Column) -> Column:
     return F.struct(F.xxhash64(column).alias("a"), F.xxhash64(column, F.lit(1)).alias("b"))
 
 
+def in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+    """``rows`` (key, rows, node, ...) dealt into blocks in which any two of an equal ``key`` meet.
+
+    ``rows`` is how many rows have the key. Up to ``block_rows`` make one block. More are dealt by
+    ``node`` into chunks of about that size, and each pair of chunks makes a block, so that a common
+    key is spread over many tasks. ``chunk`` is a row's own chunk and ``both`` is true where a chunk
+    meets itself.
+    """
+    chunks = F.ceil(F.col("rows") / block_rows)
+    rows = rows.withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    block = F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    return rows.withColumns({"block": block, "both": F.col("chunk") == F.col("other")})
+
+
 def sorted_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole runs from batches sorted by ``key``, with the runs' bounds.
 

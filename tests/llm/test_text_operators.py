@@ -74,6 +74,16 @@ def test_simhash_groups_match_all_pairs(docs, texts, empty):
     assert simhash_links.simhash_groups(empty).count() == 0
 
 
+def test_common_blocks_of_bits_are_split_without_losing_links(spark):
+    codes = [(i, (i * 37) % 1024 << 20) for i in range(300)]
+    found = simhash_links.near_groups(spark.createDataFrame(codes, "doc_id long, code long"), block_codes=50)
+    want = _groups([c for _, c in codes], lambda a, b: (a ^ b).bit_count() <= 2)
+    smallest = {}
+    for i, c in codes:
+        smallest.setdefault(want[c], i)
+    assert {r.code: r.component for r in found.collect()} == {c: smallest[want[c]] for _, c in codes}
+
+
 def test_gray_index_finds_every_near_code():
     pick = np.random.default_rng(1)
     codes = np.unique(pick.integers(0, 1 << 12, 900).astype(np.uint64))
