@@ -1,10 +1,14 @@
 """Boilerplate lines that recur across documents, recognised by their template.
 
 Lines go down a tree of fixed depth: first by their number of tokens, then by their leading tokens,
-in which any token with a digit stands for all such tokens. The lines of a leaf share a template:
-at each position the token that at least half of the leaf's documents have, or a variable field.
-A line fits the template if at least ``similarity`` of its tokens agree with it. Templates that
-fit lines in ``least_documents`` different documents are boilerplate.
+in which any token with a digit stands for all such tokens. A leaf can hold many templates. Each is
+a line together with the lines of the leaf that agree with it in at least ``similarity`` of their
+tokens; those that differ are variable fields. Templates that have lines in ``least_documents``
+different documents are boilerplate.
+
+Lines that agree in all but k tokens have one of any k + 1 parts in common. So lines are compared
+only where they share a part: first with the commonest line that has it, which finds a template of
+any size by one comparison for each of its lines, then those left over with one another.
 
 Everything is an aggregate or a join of columns. Counts are partly summed before each shuffle.
 """
@@ -14,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.tables import written
+from replika.llm.tables import in_blocks, written
 
 LEADING_TOKENS = 3
 SIMILARITY = 0.7
 LEAST_DOCUMENTS = 10
+BLOCK_LINES = 1_000
 
 
 def _masked(tokens: Column) -> Column:
@@ -26,46 +31,105 @@ def _masked(tokens: Column) -> Column:
     return F.regexp_replace(tokens, r"\S*[0-9]\S*", "<*>")
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, whole, place, line, leaf) for each line that is not blank."""
+def _lines(docs: DataFrame, id_col: str, text_col: str, least_documents: int, similarity: float) -> DataFrame:
+    """(doc_id, whole, place, line, free, least, leaf) for each line that is not blank.
+
+    ``free`` is how many tokens may differ from the template and ``least`` how many documents the
+    template needs.
+    """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("whole"),
                        F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
     rows = rows.withColumn("line", F.trim(F.translate("line", "\t\r", "  "))).where("line <> ''")
-    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
+    tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    free = (tokens - F.ceil(tokens * similarity)).cast("int")
     leading = _masked(F.substring_index("line", " ", LEADING_TOKENS))
-    return rows.withColumn("leaf", F.xxhash64(tokens, leading))
+    return rows.withColumns({"line": _masked(F.col("line")), "free": free, "least": F.lit(least_documents),
+                             "leaf": F.xxhash64(tokens, leading)})
+
+
+def _parts(kinds: DataFrame) -> DataFrame:
+    """(key, node, n, least) for each of the ``free`` + 1 parts of every line that may vary."""
+    def part(i: Column) -> Column:
+        start, end = (F.floor(x * F.size("tokens") / (F.col("free") + 1)).cast("int") for x in (i, i + 1))
+        return F.xxhash64("leaf", i, F.slice("tokens", start + 1, end - start))
+
+    parts = F.explode(F.transform(F.sequence(F.lit(0), F.col("free")), part)).alias("key")
+    return kinds.where("free > 0").select(parts, "node", "n", "least")
+
+
+def _shared(parts: DataFrame) -> DataFrame:
+    """(key, rows, head) of the parts common to lines of enough documents; ``head`` is the commonest line."""
+    keys = parts.groupBy("key").agg(F.count("*").alias("rows"), F.sum("n").alias("documents"),
+                                    F.max("least").alias("least"), F.max(F.struct("n", "node")).alias("most"))
+    return keys.where("rows > 1 and documents >= least").select("key", "rows", F.col("most.node").alias("head"))
+
+
+def _agree(a: str, b: str) -> Column:
+    """Whether two lines differ in no more tokens than may vary."""
+    differing = F.filter(F.zip_with(f"{a}.tokens", f"{b}.tokens", lambda x, y: x != y), lambda x: x)
+    return F.size(differing) <= F.col(f"{a}.free")
+
+
+def _recurring(near: DataFrame, kinds: DataFrame, uses: DataFrame) -> DataFrame:
+    """(node, head) of the lines whose template ``head`` has enough documents.
+
+    ``near`` (head, node) has the lines that agree with each head, besides itself.
+    """
+    near = written(near.unionByName(kinds.select(F.col("node").alias("head"), "node")))
+    several = near.groupBy("head").agg(F.count("*").alias("lines")).where("lines > 1").select("head")
+    texts = written(near.join(several, "head").join(uses, "node").select("head", "whole"))
+    documents = texts.distinct().groupBy("head").agg(F.count("*").alias("documents"))
+    own = kinds.select(F.col("node").alias("head"), "n", "least").join(documents, "head", "left")
+    heads = own.where(F.coalesce("documents", "n") >= F.col("least"))
+    heads = heads.select("head", F.coalesce("documents", "n").alias("documents"))
+    best = F.max(F.struct("documents", "head"))["head"].alias("head")
+    return written(near.join(heads, "head").groupBy("node").agg(best))
+
+
+def _templates(kinds: DataFrame, uses: DataFrame) -> DataFrame:
+    """(node, head) of all lines that belong to a template of enough documents."""
+    parts, found = written(_parts(kinds)), None
+    while True:
+        shared = written(_shared(parts))
+        parts = written(parts.join(shared, "key"))
+        pairs = parts.where("node <> head").select("head", "node").distinct()
+        near = pairs.join(kinds.alias("a"), "node").join(kinds.withColumnRenamed("node", "head").alias("b"), "head")
+        new = _recurring(near.where(_agree("a", "b")).select("head", "node"), kinds, uses)
+        found = new if found is None else found.unionByName(new)
+        kinds = written(kinds.join(new, "node", "left_anti"))
+        parts = parts.select("key", "node", "n", "least").join(new, "node", "left_anti")
+        if new.isEmpty():
+            break
+    rows = parts.join(_shared(parts).select("key", "rows"), "key").join(kinds.select("node", "tokens", "free"), "node")
+    rows = written(in_blocks(rows.select("key", "rows", "node", "tokens", "free"), BLOCK_LINES))
+    meet = (F.col("a.block") == F.col("b.block")) & (F.col("a.key") == F.col("b.key")) & (F.col("a.node") != F.col("b.node"))
+    meet &= F.col("a.both") | (F.col("a.chunk") != F.col("b.chunk"))
+    near = rows.alias("a").join(rows.alias("b"), meet & _agree("a", "b"))
+    near = near.select(F.col("a.node").alias("head"), F.col("b.node").alias("node")).distinct()
+    return found.unionByName(_recurring(near, kinds, uses))
 
 
 def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least_documents: int = LEAST_DOCUMENTS, similarity: float = SIMILARITY) -> DataFrame:
-    """(leaf, doc_id, whole, place, first) for each line that fits a template of enough documents.
+    """(head, doc_id, whole, place, first) for each line that fits a template of enough documents.
 
-    ``whole`` is a hash of the document's text, ``place`` the line's position from 0 and ``first``
-    the smallest id among the documents that have the template, null if none has an id. Documents
-    with equal texts count as one, so copies of a document do not make its lines boilerplate.
+    ``head`` stands for the template, ``whole`` is a hash of the document's text, ``place`` the
+    line's position from 0 and ``first`` the smallest id among the documents that have the
+    template, null if none has an id. Documents with equal texts count as one, so copies of a
+    document do not make their lines boilerplate.
     """
-    lines = _lines(docs, id_col, text_col)
-    enough = lines.groupBy("leaf", "whole").agg(F.lit(1)).groupBy("leaf").agg(F.count("*").alias("documents"))
-    enough = written(enough.where(F.col("documents") >= least_documents))
-    found = written(lines.join(enough, "leaf"))
-    one = found.groupBy("leaf", "whole").agg(F.min("line").alias("line"), F.first("documents").alias("documents"))
-    tokens = one.select("leaf", "documents", F.posexplode(F.split(_masked(F.col("line")), " ")).alias("at", "token"))
-    tokens = tokens.groupBy("leaf", "at", "token").agg(F.count("*").alias("n"), F.first("documents").alias("documents"))
-    fixed = tokens.where("n * 2 >= documents").groupBy("leaf", "at").agg(F.max(F.struct("n", "token")).alias("most"))
-    template = fixed.groupBy("leaf").agg(F.map_from_entries(F.collect_list(F.struct("at", "most.token"))).alias("template"))
-    template = written(template)
-    own = F.split(_masked(F.col("line")), " ")
-    same = F.size(F.filter(own, lambda x: x.isNotNull()))
-    agreeing = F.aggregate(
-        F.arrays_zip(own.alias("token"), F.sequence(F.lit(0), same - 1).alias("at")), F.lit(0),
-        lambda n, x: n + F.when(F.try_element_at("template", x["at"]) == x["token"], 1).otherwise(0),
-    )
-    fitting = found.join(template, "leaf").where(agreeing >= same * similarity)
-    fitting = written(fitting.select("doc_id", "whole", "place", "leaf"))
-    texts = fitting.groupBy("leaf", "whole").agg(F.min("doc_id").alias("first"))
-    leaves = texts.groupBy("leaf").agg(F.count("*").alias("documents"), F.min("first").alias("first"))
-    leaves = written(leaves.where(F.col("documents") >= least_documents).select("leaf", "first"))
-    return fitting.join(leaves, "leaf")
+    lines = _lines(docs, id_col, text_col, least_documents, similarity)
+    enough = lines.groupBy("leaf", "whole").agg(F.max("least").alias("least"))
+    enough = enough.groupBy("leaf").agg(F.count("*").alias("documents"), F.max("least").alias("least"))
+    enough = written(enough.where("documents >= least").select("leaf"))
+    lines = written(lines.join(enough, "leaf").withColumn("node", F.xxhash64("leaf", "line")))
+    uses = written(lines.groupBy("node", "whole").agg(*(F.first(c).alias(c) for c in ("leaf", "line", "free", "least"))))
+    kinds = uses.groupBy("node").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "line", "free", "least")))
+    tokens = F.transform(F.split("line", " "), lambda x: F.hash(x))
+    kinds = written(kinds.select("node", "n", "leaf", "free", "least", F.slice(tokens, LEADING_TOKENS + 1, 2**31 - 1).alias("tokens")))
+    templates = _templates(kinds, uses.select("node", "whole"))
+    fitting = written(lines.select("doc_id", "whole", "place", "node").join(templates, "node").drop("node"))
+    return fitting.join(written(fitting.groupBy("head").agg(F.min("doc_id").alias("first"))), "head")
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

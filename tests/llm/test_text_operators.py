@@ -215,6 +215,27 @@ def test_recurring_lines_leave_from_all_but_the_first_document(spark, empty):
     assert line_templates.without_recurring_lines(empty).count() == 0
 
 
+def _without_recurring(spark, lines):
+    """The texts of 36 made-up documents, each with a line of its own and one of ``lines`` in turn."""
+    rows = [(i, f"{chr(97 + i % 26) * (i + 1)} stands only here\n{lines[i % len(lines)]}") for i in range(36)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    return [r.text for r in found.orderBy("row.doc_id").collect()]
+
+
+def test_lines_with_equal_beginnings_have_templates_of_their_own(spark):
+    lines = ["Licensed under the Apache License, Version 2.0.", "Licensed under the terms of our shop.",
+             "Licensed under the rules your club made."]
+    got = _without_recurring(spark, lines)
+    assert [sum(line in text for text in got) for line in lines] == [1, 1, 1]
+
+
+def test_template_is_found_beside_commoner_lines_that_share_a_part(spark):
+    ending = [f"We thank all the {w} people who came here" for w in ("kind", "good", "many", "old", "young", "nice")]
+    other = "We thank all the kind people for great support"
+    got = _without_recurring(spark, [*ending, other, other, other, other, other, other])
+    assert sum("who came here" in text for text in got) == sum("great support" in text for text in got) == 1
+
+
 def test_language_of_known_and_unseen_words(spark, empty):
     rows = [(i, "the house and the garden are green", "en") for i in range(5)]
     rows += [(9 + i, "das haus und der garten sind grün", "de") for i in range(5)]
