@@ -4,7 +4,7 @@ Lines go down a tree of fixed depth: first by their number of tokens, then by th
 in which any token with a digit stands for all such tokens. A leaf can hold many templates. Each is
 a line together with the lines of the leaf that agree with it in at least ``similarity`` of their
 tokens; those that differ are variable fields. Templates that have lines in ``least_documents``
-different documents are boilerplate.
+different documents are boilerplate. Long lines do not repeat by chance, so two documents are enough.
 
 Lines that agree in all but k tokens have one of any k + 1 parts in common. So lines are compared
 only where they share a part: first with the commonest line that has it, which finds a template of
@@ -23,6 +23,8 @@ from replika.llm.tables import in_blocks, written
 LEADING_TOKENS = 3
 SIMILARITY = 0.7
 LEAST_DOCUMENTS = 10
+#: Tokens of a line that is boilerplate from two documents on.
+LONG_LINE = 20
 BLOCK_LINES = 1_000
 
 
@@ -43,7 +45,8 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, least_documents: int, si
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     free = (tokens - F.ceil(tokens * similarity)).cast("int")
     leading = _masked(F.substring_index("line", " ", LEADING_TOKENS))
-    return rows.withColumns({"line": _masked(F.col("line")), "free": free, "least": F.lit(least_documents),
+    least = F.when(tokens >= LONG_LINE, min(2, least_documents)).otherwise(least_documents)
+    return rows.withColumns({"line": _masked(F.col("line")), "free": free, "least": least,
                              "leaf": F.xxhash64(tokens, leading)})
 
 

@@ -236,6 +236,13 @@ def test_template_is_found_beside_commoner_lines_that_share_a_part(spark):
     assert sum("who came here" in text for text in got) == sum("great support" in text for text in got) == 1
 
 
+def test_long_line_recurs_from_two_documents_on(spark):
+    long = " ".join(f"word{chr(97 + i)}" for i in range(25))
+    rows = [(1, f"first\n{long}"), (2, f"{long}\nsecond"), (3, "a short line\nthird"), (4, "a short line\nfourth")]
+    found = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {**dict(rows), 2: "second"}
+
+
 def test_language_of_known_and_unseen_words(spark, empty):
     rows = [(i, "the house and the garden are green", "en") for i in range(5)]
     rows += [(9 + i, "das haus und der garten sind grün", "de") for i in range(5)]
