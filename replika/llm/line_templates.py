@@ -2,8 +2,9 @@
 
 Lines go down a tree of fixed depth: first by their number of tokens, then by their leading tokens,
 in which any token with a digit stands for all such tokens. A leaf can hold many templates. Each is
-a line together with the lines of the leaf that agree with it in at least ``similarity`` of their
-tokens; those that differ are variable fields. Templates that have lines in ``least_documents``
+a line together with the lines of the leaf that agree with it in at least ``similarity`` of the
+tokens after the leading ones; those that differ are variable fields, and numbers agree only if they
+are equal. Lines too short for a variable field must be equal as a whole. Templates that have lines in ``least_documents``
 different documents are boilerplate. Long lines do not repeat by chance, so two documents are enough.
 
 Lines that agree in all but k tokens have one of any k + 1 parts in common. So lines are compared
@@ -43,11 +44,11 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, least_documents: int, si
                        F.posexplode(F.split(text_col, "\n")).alias("place", "line"))
     rows = rows.withColumn("line", F.trim(F.translate("line", "\t\r", "  "))).where("line <> ''")
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    free = (tokens - F.ceil(tokens * similarity)).cast("int")
-    leading = _masked(F.substring_index("line", " ", LEADING_TOKENS))
+    others = F.greatest(tokens - LEADING_TOKENS, F.lit(0))
+    free = (others - F.ceil(others * similarity)).cast("int")
+    leading = F.when(free > 0, _masked(F.substring_index("line", " ", LEADING_TOKENS))).otherwise(F.col("line"))
     least = F.when(tokens >= LONG_LINE, min(2, least_documents)).otherwise(least_documents)
-    return rows.withColumns({"line": _masked(F.col("line")), "free": free, "least": least,
-                             "leaf": F.xxhash64(tokens, leading)})
+    return rows.withColumns({"free": free, "least": least, "leaf": F.xxhash64(tokens, leading)})
 
 
 def _parts(kinds: DataFrame) -> DataFrame:

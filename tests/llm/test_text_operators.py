@@ -243,6 +243,13 @@ def test_long_line_recurs_from_two_documents_on(spark):
     assert {r.doc_id: r.text for r in found.collect()} == {**dict(rows), 2: "second"}
 
 
+def test_lines_that_agree_only_at_the_beginning_or_in_having_numbers_stay(spark):
+    lines = [f"1 cup of {what}" for what in ("sugar", "milk", "flour", "water")]
+    lines += [" ".join(str(i * k) for k in range(7, 16)) for i in range(1, 6)]
+    got = _without_recurring(spark, lines)
+    assert all(lines[i % len(lines)] in text for i, text in enumerate(got))
+
+
 def test_language_of_known_and_unseen_words(spark, empty):
     rows = [(i, "the house and the garden are green", "en") for i in range(5)]
     rows += [(9 + i, "das haus und der garten sind grün", "de") for i in range(5)]
