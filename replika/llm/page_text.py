@@ -3,8 +3,9 @@
 Markup is stripped into lines, one for each block of the page. The text lengths are summed over a
 sliding window of lines: where the sum surges the article begins, where it dives to nothing the
 article ends, and the text between is kept. Text in menus, adverts, forms and the like, found by
-their tags and names, is removed first and leaves a gap in the distribution, as does all text
-outside a marked article. Text in links does not count as length, so lists of links make no surge.
+their tags and names, is removed first and leaves a gap in the distribution, as do the borders of a
+marked article. If the largest surge lies in a marked article, the marks are the borders of what is
+kept. Text in links does not count as length, so lists of links make no surge.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from replika.llm.words import text_slices
 
 WINDOW_LINES = 3
-#: Characters in a window that start an article where the page marks none.
+#: Characters in a window that start a part of the article besides the largest one.
 SURGE = 80
 
 TOKEN = re.compile(
@@ -31,6 +32,7 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 NAME_PARTS = re.compile(r"[^a-z]+")
+UNFINISHED_TAG = re.compile(r"</?[a-z][^>]*\Z", re.I)
 #: Tags that begin and end a line.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -64,7 +66,7 @@ def _outside(tag: str, attributes: str) -> bool:
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """(text, characters outside links, whether inside a marked article) of each line of a page.
 
-    A part that is left out becomes empty lines.
+    A part that is left out becomes empty lines, and so does each border of a marked article.
     """
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
@@ -113,6 +115,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             add(" ")
         if tag == "a":
             links = 0 if closing else 1
+        if tag in ARTICLE and articles == closing:
+            lines.extend([("", 0, False)] * WINDOW_LINES)
         if closing:
             articles -= tag in ARTICLE and articles > 0
         elif tag not in VOID and not attributes.endswith("/") and _outside(tag, attributes):
@@ -121,7 +125,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             hidden.append(tag)
         elif tag in ARTICLE:
             articles += 1
-    add(page[at:])
+    add(UNFINISHED_TAG.sub("", page[at:]))
     end_line()
     return lines
 
@@ -129,19 +133,22 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The article of one page, its blocks joined by an empty line; empty if there is none."""
     lines = page_lines(page or "")
-    marked = any(inside for _, _, inside in lines)
-    if marked:
-        lines = [(line, len(line), True) if inside else ("", 0, False) for line, _, inside in lines]
     sizes = np.array([0, *(size for _, size, _ in lines), *[0] * WINDOW_LINES], np.int64)
     sums = np.convolve(sizes, np.ones(WINDOW_LINES, np.int64), "valid")
     surges = np.flatnonzero((sums[1:] > 0) & (sums[:-1] == 0))
     dives = np.flatnonzero((sums[1:] == 0) & (sums[:-1] > 0))
     if sums[0] > 0:
         surges = np.concatenate([[0], surges])
+    if not len(surges):
+        return "\n\n".join(line for line, _, inside in lines if inside and line)
+    totals = np.add.reduceat(sizes, surges + 1)
+    main = int(totals.argmax())
     kept: list[str] = []
-    for surge, dive in zip(surges, dives):
-        if marked or sums[surge : dive + 1].max() >= SURGE:
-            first = surge + int(np.flatnonzero(sizes[surge + 1 :])[0])
+    for at, (surge, dive) in enumerate(zip(surges, dives)):
+        first = surge + int(np.flatnonzero(sizes[surge + 1 :])[0])
+        if at == main and lines[first][2]:
+            return "\n\n".join(line for line, _, inside in lines if inside and line)
+        if at == main or sums[surge : dive + 1].max() >= SURGE:
             kept += [line for line, _, _ in lines[first:dive] if line]
     return "\n\n".join(kept)
 

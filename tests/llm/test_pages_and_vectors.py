@@ -19,6 +19,15 @@ def test_unmarked_article_lies_between_surge_and_dive():
     assert main_text(page) == f"Head\n\n{LONG}\n\nShort."
 
 
+def test_article_beside_a_marked_teaser():
+    page = f"<div><h1>Head</h1><p>{LONG}<p>{LONG}</div><article class='card'><p>Read this too</article>"
+    assert main_text(page) == f"Head\n\n{LONG}\n\n{LONG}"
+
+
+def test_short_unmarked_article():
+    assert main_text("<nav>Menu</nav><div><h1>Closed</h1><p>Back on Monday.</div>") == "Closed\n\nBack on Monday."
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "<article>" + "<p>x" * 30000)], "page_id long, html string")
     got = {r.row.page_id: r.text for r in extract_text(pages).collect()}
