@@ -80,14 +80,15 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
           sample: int = SAMPLE_PER_LANGUAGE, terms: int = TERMS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the rows of ``docs`` that have a text and a language.
 
-    About ``sample`` texts per language are used, chosen by the hash of the text, and all texts of
-    a language that has fewer. The model keeps the ``terms`` most frequent words of each language
+    About ``sample`` different texts per language are used, chosen by the hash of the text, and all
+    texts of a language that has fewer. Copies of a text count once. The model keeps the ``terms`` most frequent words of each language
     and as many n-grams of each length, which bounds its size.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    share = rows.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
+    different = rows.select("lang", F.xxhash64("text").alias("text")).distinct()
+    share = different.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    rows = rows.join(F.broadcast(share), "lang").where(chosen)
+    rows = rows.join(F.broadcast(share), "lang").where(chosen).select("lang", "text").distinct()
     word = F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("term")
     words = rows.select("lang", word).groupBy("lang", "term").agg(F.count("*").alias("n"))
     marked = F.concat(F.lit("^"), F.col("term"), F.lit("$"))

@@ -259,3 +259,10 @@ def test_language_of_known_and_unseen_words(spark, empty):
     odd = spark.createDataFrame([(1, None, "en"), (2, "123", None), (3, "das haus", "de")], "doc_id long, text string, lang string")
     assert [r.doc_id for r in language.drop_unknown_language(odd).collect()] == [3]
     assert language.drop_unknown_language(empty).count() == 0
+
+
+def test_language_with_many_copies_of_few_texts_is_learned(spark):
+    rows = [(text, "de") for text in ("das haus ist grün", "der garten ist groß") for _ in range(500)]
+    rows += [("the house is green", "en")]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"), sample=5)
+    assert model.languages == ["de", "en"] and model.predict("der garten")[0] == "de"
