@@ -7,6 +7,7 @@ intermediate tables go below the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from replika.llm import (
     embedding_links,
     language,
     line_templates,
+    merkle_log,
     page_text,
     piece_sampling,
     repeated_passages,
@@ -102,3 +104,15 @@ def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     found = piece_sampling.sample_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
     return found.select("row.doc_id", "sample", "ids", "log_prob", "log_inclusion")
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still proves a copy in which some texts lost their capitals."""
+    docs = table(spark, root, "documents")
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    digest = merkle_log.record_digest(*fields, F.col("text"))
+    claim = F.when(altered, merkle_log.record_digest(*fields, lowered)).otherwise(digest)
+    proofs = merkle_log.prove_rows(docs.select("doc_id", F.col("lang").alias("grp"), digest.alias("digest"), claim.alias("claim")))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
