@@ -16,6 +16,7 @@ from replika.llm import (
     benchmark_overlap,
     embedding_links,
     language,
+    lexical_search,
     line_templates,
     merkle_log,
     page_text,
@@ -116,3 +117,8 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
     claim = F.when(altered, merkle_log.record_digest(*fields, lowered)).otherwise(digest)
     proofs = merkle_log.prove_rows(docs.select("doc_id", F.col("lang").alias("grp"), digest.alias("digest"), claim.alias("claim")))
     return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
