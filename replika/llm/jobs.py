@@ -22,6 +22,7 @@ from replika.llm import (
     page_text,
     piece_sampling,
     repeated_passages,
+    retrieval_packing,
     shard_tree,
     simhash_links,
     token_files,
@@ -122,3 +123,10 @@ def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that rank highest for each benchmark item."""
     return lexical_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2,048 tokens."""
+    pieces = retrieval_packing.pack_documents(table(spark, root, "documents"), f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER}")
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -66,6 +66,15 @@ def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) ->
         at = to
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(data, bounds): the UTF-8 bytes of text i lie from ``bounds[i]`` to ``bounds[i + 1]``. Null texts have none."""
+    texts = pc.fill_null(texts, "")
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    _, offsets, data = texts.buffers()
+    at = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    return np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data else np.zeros(0, np.uint8), at - at[0]
+
+
 class Words:
     """The words of each text: maximal runs of bytes for which ``is_word`` holds.
 
@@ -74,12 +83,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, is_word: np.ndarray):
-        texts = pc.fill_null(texts, "")
-        kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-        _, offsets, data = texts.buffers()
-        at = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-        self.data = np.frombuffer(data, np.uint8)[at[0] : at[-1]] if data else np.zeros(0, np.uint8)
-        self.text_at = at - at[0]
+        self.data, self.text_at = text_bytes(texts)
         inside = is_word[self.data]
         edge = np.zeros(len(inside) + 1, bool)
         edge[self.text_at] = True
