@@ -129,3 +129,10 @@ class BatchEncoder:
 def encoder(path: str) -> BatchEncoder:
     """The worker's encoder for a tokenizer file."""
     return BatchEncoder(path)
+
+
+def id_type(path: str) -> np.dtype:
+    """The smallest type that holds every id of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return np.dtype("<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4")

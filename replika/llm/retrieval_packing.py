@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.encoding import encoder
+from replika.llm.encoding import encoder, id_type
 from replika.llm.tables import written
 from replika.llm.words import mixed, text_slices
 
@@ -32,16 +32,20 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long
 PIECES_AT_ONCE = 4096
 
 
-def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, sketch, ids): the sketch holds the two least hashes of the document's tokens."""
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, kind: np.dtype) -> Iterator[pa.RecordBatch]:
+    """(doc_id, sketch, ids): the sketch holds the two least hashes of the document's tokens.
+
+    The least one is mixed again: it is lower the longer a document is, and long ones must not meet in one task.
+    """
     for batch in batches:
         for part in text_slices(batch, "text"):
             ids, bounds = encoder(tokenizer).encode(part.column("text"))
-            ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
+            ids = np.insert(ids, bounds[1:], end_id).astype(kind)
             bounds = bounds + np.arange(len(bounds))
             hashes = mixed(ids.astype(np.uint64) + np.uint64(1))
             first, second = (np.minimum.reduceat(h, bounds[:-1]) for h in (hashes >> np.uint64(33), hashes & np.uint64(0xFFFFFFFF)))
-            cuts = pa.py_buffer((bounds * 4).astype(np.int32))
+            first = mixed(first) >> np.uint64(33)
+            cuts = pa.py_buffer((bounds * kind.itemsize).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array((first << np.uint64(32) | second).astype(np.int64)),
                  pa.Array.from_buffers(pa.binary(), len(part), [None, cuts, pa.py_buffer(ids)])],
@@ -107,16 +111,16 @@ class _Packer:
             doc = None
 
 
-def _ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _ids(batch: pa.RecordBatch, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a batch, and where each document's begin and end."""
     column = batch.column("ids")
-    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(batch) + 1] // 4
-    return np.frombuffer(column.buffers()[2], "<u4")[bounds[0] : bounds[-1]], (bounds - bounds[0]).astype(np.int64)
+    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(batch) + 1] // kind.itemsize
+    return np.frombuffer(column.buffers()[2], kind)[bounds[0] : bounds[-1]], (bounds - bounds[0]).astype(np.int64)
 
 
-def _shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _shards(batch: pa.RecordBatch, kind: np.dtype) -> Iterator[pa.RecordBatch]:
     """Slices of so many documents or ids at most, or of one document where that has more."""
-    bounds, at = _ids(batch)[1], 0
+    bounds, at = _ids(batch, kind)[1], 0
     while at < len(batch):
         to = int(np.searchsorted(bounds, bounds[at] + SHARD_IDS, "right")) - 1
         to = max(at + 1, min(at + SHARD_DOCS, to))
@@ -124,15 +128,15 @@ def _shards(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         at = to
 
 
-def _pack(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], size: int, kind: np.dtype) -> Iterator[pa.RecordBatch]:
     packer = _Packer(size, TaskContext.get().partitionId() << 40)
     for batch in batches:
-        for shard in _shards(batch):
-            ids, bounds = _ids(shard)
+        for shard in _shards(batch, kind):
+            ids, bounds = _ids(shard, kind)
             pieces = np.array(list(packer.pack(ids, bounds)), np.int64).reshape(-1, 5)
             for low in range(0, len(pieces), PIECES_AT_ONCE):
                 doc, start, to, sequence, offset = pieces[low : low + PIECES_AT_ONCE].T
-                own = [ids[s:e].tobytes() for s, e in zip(bounds[doc] + start, bounds[doc] + to)]
+                own = [ids[s:e].astype("<u4").tobytes() for s, e in zip(bounds[doc] + start, bounds[doc] + to)]
                 yield pa.RecordBatch.from_arrays(
                     [shard.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(own, pa.binary()),
                      pa.array(np.diff(bounds)[doc]), pa.array(sequence), pa.array(offset)],
@@ -149,7 +153,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_IDS, en
     a document id, or have none, are documents of their own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    encoded = written(rows.mapInArrow(partial(_encode, tokenizer=tokenizer, end_id=end_id),
+    kind = id_type(tokenizer)
+    encoded = written(rows.mapInArrow(partial(_encode, tokenizer=tokenizer, end_id=end_id, kind=kind),
                                       "doc_id long, sketch long, ids binary"))
     near = encoded.repartitionByRange("sketch", "doc_id").sortWithinPartitions("sketch", "doc_id", "ids")
-    return near.mapInArrow(partial(_pack, size=size), PIECES)
+    return near.mapInArrow(partial(_pack, size=size, kind=kind), PIECES)
