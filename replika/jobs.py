@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replika.functions import cleaning, latest
-from replika.functions.codes import after_day
+from replika.functions.codes import after_day, ts
 from replika.operators.loads import (
     EPOCH,
     bootstrap_load,
@@ -22,18 +22,21 @@ from replika.operators.loads import (
     replace_load,
 )
 from replika.operators.store import SnapshotStore
-from replika.plans import quality, reports
+from replika.plans import history, material, partners, quality, reports
 from replika.plans.feeds import ALL_FEEDS, FEEDS_BY_KEY, MIDDAY_FEEDS, SALES_FROM
 from replika.plans.replication import ALL_DATASETS, DATASETS_BY_KEY, Replicator, result_frame
 from replika.schemas import SCHEMAS
 from replika.session import work_root
 from replika.sources.lake import LakeSources, scan_table, table_path
+from replika.streaming import sessions
 from replika.streaming import sync as streams
 
 # Reporting time used by jobs that compare against "now" when none is given.
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1)
 # Watermark used by the stand-alone extract job.
 DEFAULT_WATERMARK = dt.datetime(2023, 1, 1)
+# The history job loads what changed up to this time first, then merges the rest.
+HISTORY_SPLIT = dt.datetime(2023, 1, 1)
 # Run times of the run-log job, in order.
 LOG_RUN_TIMES = (
     dt.datetime(2024, 1, 1, 5, 0),
@@ -244,6 +247,10 @@ def open_sales_operations(spark, root):
     return run_dataset_once(spark, root, "open_sales_operations")
 
 
+def production_orders_fixed(spark, root):
+    return run_dataset_once(spark, root, "production_orders_fixed")
+
+
 # -- reports -----------------------------------------------------------------------------------
 
 def reported_hours(spark, root):
@@ -294,6 +301,44 @@ def overdue_purchase_lines(spark, root, as_of: dt.datetime = DEFAULT_AS_OF):
     return reports.overdue_purchase_lines(sources(spark, root), as_of)
 
 
+def stock_allocation(spark, root):
+    return material.stock_allocation(sources(spark, root), SnapshotStore(spark, work_root(spark)))
+
+
+def projected_stock(spark, root, as_of: dt.datetime = DEFAULT_AS_OF):
+    return material.projected_stock(sources(spark, root), as_of)
+
+
+def employee_work_periods(spark, root):
+    return history.employee_work_periods(sources(spark, root), SnapshotStore(spark, work_root(spark)))
+
+
+def purchase_price_at_order(spark, root):
+    return history.purchase_price_at_order(sources(spark, root), SnapshotStore(spark, work_root(spark)))
+
+
+def sales_order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load the sales order headers into their history table, the older half first, and return it."""
+    store = SnapshotStore(spark, work_root(spark))
+    orders = sources(spark, root).table("tdsls400")
+    later = F.col("timestamp") > ts(HISTORY_SPLIT)
+    history.load_history(store, "tdsls400", orders.where(~later), "orno")
+    history.load_history(store, "tdsls400", orders.where(later), "orno")
+    return store.read(history.HISTORY.format("tdsls400"))
+
+
+def partner_groups(spark, root):
+    return partners.partner_groups(sources(spark, root), SnapshotStore(spark, work_root(spark)))
+
+
+def backlog_history(spark, root):
+    return reports.backlog_history(sources(spark, root))
+
+
+def capacity_plan(spark, root, as_of: dt.datetime = DEFAULT_AS_OF):
+    return reports.capacity_plan(sources(spark, root), as_of)
+
+
 def source_quality_check(spark: SparkSession, root: str) -> DataFrame:
     """Load the sound sales lines and return the quarantine table of the others."""
     store = SnapshotStore(spark, work_root(spark))
@@ -361,6 +406,17 @@ def stream_feed_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return store.read(feed.local_table)
 
 
+def stream_work_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Report finished work sessions from the stream of bookings; all files come in one batch, in whatever order."""
+    store, checkpoints = _stream_store(spark)
+    bookings = streams.read_table_stream(
+        spark, root, SCHEMAS["bptmm120"], file_glob="bptmm120.parquet", max_files_per_trigger=None
+    )
+    path = f"{store.root}/work_sessions"
+    sessions.stream_work_sessions(bookings, store, path, f"{checkpoints}/sessions").awaitTermination()
+    return sessions.finished_sessions(spark, path)
+
+
 # -- added checks ------------------------------------------------------------------------------
 
 def missing_unit_factors(spark, root):

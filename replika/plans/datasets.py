@@ -386,3 +386,66 @@ def production_orders(sources: Mapping) -> DataFrame:
         qty(F.when(left < 0, dec("0")).otherwise(left)).alias("remaining_quantity"),
         F.col("rutm").alias("remaining_time"),
     ))
+
+
+# Orders whose requested delivery lies after this time belong on the fixed planning board.
+FIXED_FROM = dt.datetime(2023, 1, 1)
+
+
+def production_orders_fixed(sources: Mapping) -> DataFrame:
+    """Open production orders by open operation, in the 29 columns that the planning system imports.
+
+    An order without open operations has one row with stand-in values for the operation's columns. Every stored
+    version of an order and of an operation counts; equal rows are shown once.
+    """
+    orders = _src(sources, "tisfc001").where((F.col("osta") <= 70) & (F.col("rdld") > ts(FIXED_FROM)))
+    operations = _src(sources, "tisfc010").where(F.col("opst") <= 5).drop("timestamp")
+    items, work = _src(sources, "tcibd001"), _src(sources, "ticst001").where(F.col("pono") == 10)
+    raw = items.where(F.col("citg") == "301").select(
+        F.col("item").alias("sitm"), F.lit(True).alias("is_raw"), F.col("seab_bg_BG").alias("thickness"),
+        F.col("dscb_bg_BG").alias("dscb"),
+    )
+    made = items.select(F.col("item").alias("mitm"), F.col("dsca_bg_BG").alias("product"), "cpln", "wght")
+    rows = orders.join(made, "mitm").join(operations, "pdno", "left")
+    rows = rows.join(work.select("pdno", "sitm"), "pdno", "left").join(raw, "sitm", "left")
+    for table, code, values in (
+        ("tirou003", "tano", {"dsca_bg_BG": "task_name"}),
+        ("tirou001", "cwoc", {"dsca_bg_BG": "centre_name"}),
+        ("tcmcs052", "cprj", {"dsca_bg_BG": "project_name", "seab": "project_key"}),
+        ("tcmcs061", "cpln", {"dsca_bg_BG": "cover_name"}),
+    ):
+        rows = _join_lookup(rows, sources, table, code, code, values)
+    unconfirmed = is_epoch(F.col("cdld"))
+    left = F.when(F.col("qpli").isNull(), F.col("qrdr") - F.col("qdlv")).otherwise(F.col("qpli") - F.col("qcmp"))
+    columns = {
+        "OrderNo": F.col("pdno"),
+        "Project": F.col("cprj"),
+        "ProjectDescription": F.col("project_name"),
+        "PartNo": part_no(F.col("mitm")),
+        "Product": F.col("product"),
+        "DueDate": F.when(unconfirmed, F.col("rdld")).otherwise(F.col("cdld")),
+        "OpNo": F.coalesce("opno", F.lit(10)),
+        "TaskNo": F.coalesce("tano", F.lit("10")),
+        "Operation": F.coalesce("task_name", F.lit("Поръчка без операции")),
+        "ResourceGroup": F.coalesce("cwoc", F.lit("999")),
+        "OrderedQuantity": qty(F.coalesce("qpli", "qrdr")),
+        "RemainingQuantity": qty(left),
+        "RemainingTime": F.col("rutm"),
+        "MoveTime": F.coalesce(F.col("mvtm").cast("double") / 24, F.lit(0.0)),
+        "ResourceGroupName": F.coalesce("centre_name", F.lit("Поръчки без операции")),
+        "TimeType": F.lit("Време за Партида"),
+        "Drawing": drawing(F.col("mitm")),
+        "NumOfOp": qty(F.coalesce("mopr", dec("0"))),
+        "Weight": F.col("wght"),
+        "CoverType": F.col("cover_name"),
+        "MaterialType": F.when(F.col("is_raw"), F.col("sitm")),
+        "Thickness": F.col("thickness"),
+        "ConfirmedDeliveryDate": F.col("cdld"),
+        "ConfirmedDeliveryDateFromLN": F.when(unconfirmed, 0).otherwise(1),
+        "RoutingGroup": F.col("rgrp"),
+        "PlannedOrder": F.lit(0),
+        "Dscb": F.col("dscb"),
+        "Seab": F.col("project_key"),
+        "Status": F.col("opst"),
+    }
+    return normalize_values(rows.select(*[c.alias(name) for name, c in columns.items()]).distinct())

@@ -82,7 +82,13 @@ DATASETS: tuple[Dataset, ...] = (
     ),
 )
 
-DATASETS_BY_KEY: dict[str, Dataset] = {d.key: d for d in DATASETS}
+# Rebuilt on demand only: neither the night batch nor the status report has it.
+FIXED_ORDERS = Dataset(
+    "production_orders_fixed", "LNProductionOrdersFixed", _no_as_of(ds.production_orders_fixed),
+    ("tisfc001", "tisfc010", "tcibd001", "ticst001", "tirou001", "tirou003", "tcmcs052", "tcmcs061"),
+)
+
+DATASETS_BY_KEY: dict[str, Dataset] = {d.key: d for d in (*DATASETS, FIXED_ORDERS)}
 ALL_DATASETS: tuple[str, ...] = tuple(d.key for d in DATASETS)
 
 RESULT_SCHEMA = T.StructType(

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,7 +182,11 @@ def open_order_items(sources: Mapping) -> DataFrame:
     )
 
 
-def _material_supply(sources: Mapping) -> DataFrame:
+def open_purchase_supplies(sources: Mapping) -> DataFrame:
+    """Distinct open purchase lines: item, expected delivery and open quantity in stock units.
+
+    The quantity is NULL where a needed conversion factor is missing.
+    """
     headers = _src(sources, "tdpur400").where(F.col("hdst") < 25).select("orno")
     units = _src(sources, "tcibd001").select(F.col("item").alias("u_item"), "cuni")
     factors = _src(sources, "tcibd003").select(
@@ -202,7 +207,13 @@ def _material_supply(sources: Mapping) -> DataFrame:
     supply_qty = F.when(F.col("cuqp") == F.col("cuni"), open_qty).otherwise(
         open_qty * F.col("conv")
     )
-    return with_units.groupBy("item").agg(F.sum(supply_qty).alias("supply"))
+    return with_units.select(
+        "item", F.coalesce("ddtb", "ddta").alias("expected"), supply_qty.alias("quantity")
+    )
+
+
+def _material_supply(sources: Mapping) -> DataFrame:
+    return open_purchase_supplies(sources).groupBy("item").agg(F.sum("quantity").alias("supply"))
 
 
 def material_shortage(sources: Mapping) -> DataFrame:
@@ -306,3 +317,91 @@ def overdue_purchase_lines(sources: Mapping, as_of: dt.datetime) -> DataFrame:
         qty(F.col("qoor") - F.col("qidl")).alias("open_quantity"),
         _days_between(expected, as_of).alias("days_late"),
     )
+
+
+def _monthly_states(versions: DataFrame, keys: list[str], first_after: Column) -> DataFrame:
+    """The state of each key at the start of every month, as ranges of months ``since`` to ``until``.
+
+    Months are counted from year 0. Only the last version within a month can be the state at the next one's start, so
+    a key keeps one row a month at most, however often it changed.
+    """
+    month = (F.year("timestamp") * 12 + F.month("timestamp") - 1).alias("month")
+    known = versions.where(F.col("timestamp").isNotNull()).select("*", month)
+    last = latest_per_key(known, [*keys, "month"], "timestamp")
+    following = F.lead("month").over(Window.partitionBy(*keys).orderBy("month"))
+    return last.withColumns({"since": F.col("month") + 1, "until": F.coalesce(following, first_after)}).drop("month")
+
+
+def backlog_history(sources: Mapping) -> DataFrame:
+    """The open sales backlog per currency at the start of every month.
+
+    A line belongs to it when, by the versions known before that time, quantity was still to be delivered and the order was
+    open. The last month is the first one to begin after the latest change.
+    """
+    orders, lines = _src(sources, "tdsls400"), _src(sources, "tdsls401")
+    latest = orders.select("timestamp").unionByName(lines.select("timestamp")).agg(F.max("timestamp")).first()[0]
+    end = F.lit(latest.year * 12 + latest.month if latest else 0)
+    open_lines = _monthly_states(lines, ["orno", "pono"], end).where(F.col("qoor") > F.col("qidl"))
+    open_orders = _monthly_states(orders, ["orno"], end).where(F.col("hdst") < 30).select(
+        "orno", "ccur", F.col("since").alias("o_since"), F.col("until").alias("o_until"))
+    left = F.col("qoor") - F.col("qidl")
+    since, until = F.greatest("since", "o_since"), F.least("until", "o_until")
+    months = open_lines.join(open_orders, "orno").where(since <= until).select(
+        "orno", "ccur", F.explode(F.sequence(since, until)).alias("month"), left.alias("left"),
+        (left * F.coalesce("pric", dec("0"))).alias("worth"))
+    per_order = months.groupBy("month", "ccur", "orno").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("left").alias("left"), F.sum("worth").alias("worth"))
+    day = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    return per_order.groupBy("month", "ccur").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("lines").alias("open_lines"),
+        qty(F.sum("left")).alias("open_quantity"),
+        F.sum("worth").cast(T.DecimalType(38, 8)).alias("open_value"),
+    ).withColumn("month", day)
+
+
+def capacity_plan(sources: Mapping, as_of: dt.datetime) -> DataFrame:
+    """Weekly load of each work centre against its usual capacity, with the work that is carried over.
+
+    Each operation starts as late as its order's due date and the operations after it allow. What is
+    overdue, or has no date, loads the week of ``as_of``. Capacity is the average week of the past year.
+    """
+    this_week = F.date_trunc("week", ts(as_of)).cast("date")
+    due = F.when(is_epoch(F.col("cdld")), F.col("rdld")).otherwise(F.col("cdld"))
+    orders = latest_versions(_src(sources, "tisfc001"), ["pdno"]).where(F.col("osta") <= 70)
+    operations = latest_versions(_src(sources, "tisfc010"), ["pdno", "opno"]).where(F.col("opst") <= 5)
+    zero = dec("0")
+    minutes = F.coalesce("rutm", zero) + F.coalesce("mvtm", zero) * 60
+    from_here = Window.partitionBy("pdno").orderBy(F.desc("opno"))
+    start = F.timestamp_micros(
+        F.unix_micros(F.col("due").cast("timestamp")) - F.round(F.sum(minutes).over(from_here) * 60_000_000).cast("long"))
+    dated = operations.join(orders.select("pdno", due.alias("due")), "pdno").withColumn("start", start)
+    week = F.greatest(F.date_trunc("week", "start").cast("date"), this_week)
+    load = dated.groupBy("cwoc", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("operations"), F.sum(F.coalesce("rutm", zero)).alias("minutes"))
+    last = load.groupBy("cwoc").agg(F.max("week").alias("last"))
+    every_week = F.sequence(this_week, F.col("last"), F.expr("interval 7 days"))
+    weeks = last.select("cwoc", F.explode(every_week).alias("week"))
+    day = F.to_date(ts(as_of))
+    capacity = labour_hours_daily(sources).where((F.col("day") < day) & (F.col("day") >= F.date_sub(day, 364)))
+    capacity = capacity.groupBy("cwoc").agg(F.sum("hours").alias("hours"))
+    plan = _same_centre(_same_centre(weeks, load, "week"), capacity)
+    plan = plan.withColumns({"minutes": F.coalesce("minutes", zero), "hours": F.coalesce("hours", zero)})
+    # In minutes of a year's 52 weeks, which keeps the sums exact.
+    so_far = Window.partitionBy("cwoc").orderBy("week")
+    plan = plan.withColumn("excess", F.sum(F.col("minutes") * 52 - F.col("hours") * 60).over(so_far))
+    backlog = F.col("excess") - F.least(F.min("excess").over(so_far), zero)
+    return plan.select(
+        "cwoc", "week", F.coalesce("operations", F.lit(0)).cast("long").alias("operations"),
+        (F.col("minutes").cast("double") / 60).alias("load_hours"),
+        (F.col("hours").cast("double") / 52).alias("capacity_hours"),
+        (backlog.cast("double") / (60 * 52)).alias("backlog_hours"),
+    )
+
+
+def _same_centre(left: DataFrame, right: DataFrame, *others: str) -> DataFrame:
+    """Left join by work centre, where NULL is a work centre too, and ``others``."""
+    keys = ["cwoc", *others]
+    renamed = right.withColumnsRenamed({k: f"r_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"r_{k}")) for k in keys])
+    return left.join(renamed, same, "left").drop(*[f"r_{k}" for k in keys])

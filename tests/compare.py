@@ -17,7 +17,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return ("d", str(v.quantize(Decimal("0.0001"))) if v == v else "nan")
     if isinstance(v, float):
-        return ("f", round(v, 6))
+        return ("f", float(f"{v:.12g}"))
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):

@@ -51,6 +51,16 @@ CASES = {
     "source_quality_check": jobs.source_quality_check,
     "missing_unit_factors": jobs.missing_unit_factors,
     "item_code_variants": jobs.item_code_variants,
+    "production_orders_fixed": jobs.production_orders_fixed,
+    "stock_allocation": jobs.stock_allocation,
+    "projected_stock": jobs.projected_stock,
+    "sales_order_history": jobs.sales_order_history,
+    "employee_work_periods": jobs.employee_work_periods,
+    "purchase_price_at_order": jobs.purchase_price_at_order,
+    "backlog_history": jobs.backlog_history,
+    "capacity_plan": jobs.capacity_plan,
+    "partner_groups": jobs.partner_groups,
+    "stream_work_sessions": jobs.stream_work_sessions,
 }
 
 
@@ -59,7 +69,7 @@ def test_job_matches_reference_sql(spark, small, name):
     assert_same_rows(CASES[name](spark, small), reference_sql(name), small)
 
 
-@pytest.mark.parametrize("name", ["reported_hours", "feed_tdsls401", "material_shortage", "key_version_report"])
+@pytest.mark.parametrize("name", ["reported_hours", "feed_tdsls401", "material_shortage", "key_version_report", "stock_allocation", "backlog_history"])
 def test_job_matches_reference_sql_on_larger_data(spark, data_root, name):
     folder = os.path.join(data_root, "sf0.01")
     assert_same_rows(CASES[name](spark, folder), reference_sql(name), folder)
