@@ -49,10 +49,13 @@ def sources(spark: SparkSession, root: str) -> LakeSources:
     return LakeSources(spark, root)
 
 
-def new_replicator(spark: SparkSession, root: str, src=None) -> Replicator:
-    """A replicator over the lake folder ``root`` with a fresh, empty store."""
+def new_replicator(spark: SparkSession, root: str, src=None, own_sources=None) -> Replicator:
+    """A replicator over the lake folder ``root`` with a fresh, empty store.
+
+    ``own_sources`` maps feeds and datasets that read from elsewhere to their sources.
+    """
     store = SnapshotStore(spark, work_root(spark))
-    return Replicator(spark, src if src is not None else sources(spark, root), store)
+    return Replicator(spark, src if src is not None else sources(spark, root), store, own_sources)
 
 
 # -- cleaning and selection steps ------------------------------------------------------------
@@ -184,24 +187,28 @@ def sync_log(spark: SparkSession, root: str) -> DataFrame:
     return rep.log()
 
 
-def refresh_all_feeds(spark: SparkSession, root: str) -> DataFrame:
-    return new_replicator(spark, root).run_batch(ALL_FEEDS)
+def refresh_all_feeds(spark: SparkSession, root: str, own_sources=None) -> DataFrame:
+    return new_replicator(spark, root, own_sources=own_sources).run_batch(ALL_FEEDS)
 
 
-def refresh_midday_feeds(spark: SparkSession, root: str) -> DataFrame:
+def refresh_midday_feeds(spark: SparkSession, root: str, own_sources=None) -> DataFrame:
     """The midday batch, run after a full early-morning batch on the same sources."""
-    rep = new_replicator(spark, root)
+    rep = new_replicator(spark, root, own_sources=own_sources)
     rep.run_batch(ALL_FEEDS).collect()
     return rep.run_batch(MIDDAY_FEEDS)
 
 
-def refresh_datasets(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return new_replicator(spark, root).run_batch(ALL_DATASETS, as_of=as_of)
+def refresh_datasets(
+    spark: SparkSession, root: str, own_sources=None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    return new_replicator(spark, root, own_sources=own_sources).run_batch(ALL_DATASETS, as_of=as_of)
 
 
-def table_status(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def table_status(
+    spark: SparkSession, root: str, own_sources=None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Status report after the early-morning feed batch and the dataset batch."""
-    rep = new_replicator(spark, root)
+    rep = new_replicator(spark, root, own_sources=own_sources)
     rep.run_batch(ALL_FEEDS).collect()
     rep.run_batch(ALL_DATASETS, as_of=as_of).collect()
     return rep.status()

@@ -130,17 +130,22 @@ def _require(sources, names: Sequence[str]) -> None:
 
 
 class Replicator:
-    """Runs feeds and datasets from ``sources`` into ``store`` and keeps the run log."""
+    """Runs feeds and datasets from ``sources`` into ``store`` and keeps the run log.
+
+    ``own_sources`` names the feeds and datasets that read from elsewhere, with their sources.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         sources: Mapping,
         store: SnapshotStore,
+        own_sources: Mapping[str, Mapping] | None = None,
     ):
         self.spark = spark
         self.sources = sources
         self.store = store
+        self.own_sources = dict(own_sources or {})
 
     # -- one table -------------------------------------------------------------------------
 
@@ -169,7 +174,8 @@ class Replicator:
         return SyncResult(key, rows, SUCCESS)
 
     def _sync_feed(self, feed: Feed, lookback: dt.timedelta | None = None) -> int:
-        _require(self.sources, feed.source_tables)
+        sources = self.own_sources.get(feed.key, self.sources)
+        _require(sources, feed.source_tables)
         replica = self.store.read(feed.local_table)
         watermark = None
         current = None
@@ -178,7 +184,7 @@ class Replicator:
             watermark = current if current is not None else EPOCH
             if lookback and replica is not None:
                 watermark = watermark - lookback
-        batch = feed.clean(feed.extract(self.sources, watermark))
+        batch = feed.clean(feed.extract(sources, watermark))
         try:
             staged = self.store.stage(feed.key, batch, max_of=feed.incremental)
             if staged.rows == 0:
@@ -225,8 +231,9 @@ class Replicator:
         return None if found == EPOCH else found
 
     def _sync_dataset(self, dataset: Dataset, as_of: dt.datetime) -> int:
-        _require(self.sources, dataset.reads)
-        result = fill_defaults(dataset.compute(self.sources, as_of))
+        sources = self.own_sources.get(dataset.key, self.sources)
+        _require(sources, dataset.reads)
+        result = fill_defaults(dataset.compute(sources, as_of))
         try:
             staged = self.store.stage(dataset.key, result)
             if staged.rows > 0:
