@@ -53,7 +53,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     model = language.learn(docs.where(~held_out))
-    found = language.predict(docs, model, keep=["doc_id", held_out.alias("held_out")])
+    found = language.predict(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return found.select("row.doc_id", "row.held_out", "lang_pred", "score")
 
 
