@@ -123,15 +123,16 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document do not make their lines boilerplate.
     """
     lines = _lines(docs, id_col, text_col, least_documents, similarity)
+    lines = written(lines.withColumn("node", F.xxhash64("leaf", "line")))
     enough = lines.groupBy("leaf", "whole").agg(F.max("least").alias("least"))
     enough = enough.groupBy("leaf").agg(F.count("*").alias("documents"), F.max("least").alias("least"))
-    enough = written(enough.where("documents >= least").select("leaf"))
-    lines = written(lines.join(enough, "leaf").withColumn("node", F.xxhash64("leaf", "line")))
-    uses = written(lines.groupBy("node", "whole").agg(*(F.first(c).alias(c) for c in ("leaf", "line", "free", "least"))))
-    kinds = uses.groupBy("node").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "line", "free", "least")))
-    tokens = F.transform(F.split("line", " "), lambda x: F.hash(x))
-    kinds = written(kinds.select("node", "n", "leaf", "free", "least", F.slice(tokens, LEADING_TOKENS + 1, 2**31 - 1).alias("tokens")))
-    templates = _templates(kinds, uses.select("node", "whole"))
+    enough = enough.where("documents >= least").select("leaf")
+    uses = written(lines.select("leaf", "node", "whole").join(enough, "leaf").select("node", "whole").distinct())
+    tokens = F.slice(F.transform(F.split("line", " "), lambda x: F.hash(x)), LEADING_TOKENS + 1, 2**31 - 1)
+    kinds = lines.groupBy("node").agg(*(F.first(c).alias(c) for c in ("leaf", "free", "least", "line")))
+    kinds = kinds.join(uses.groupBy("node").agg(F.count("*").alias("n")), "node")
+    kinds = written(kinds.select("node", "n", "leaf", "free", "least", tokens.alias("tokens")))
+    templates = _templates(kinds, uses)
     fitting = written(lines.select("doc_id", "whole", "place", "node").join(templates, "node").drop("node"))
     return fitting.join(written(fitting.groupBy("head").agg(F.min("doc_id").alias("first"))), "head")
 
