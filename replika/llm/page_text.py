@@ -24,6 +24,8 @@ from replika.llm.words import text_slices
 WINDOW_LINES = 3
 #: Characters in a window that start a part of the article besides the largest one.
 SURGE = 80
+#: A line that separates parts of a page.
+BORDER = ("", 0, ())
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -49,29 +51,33 @@ OUTSIDE_NAMES = frozenset(
     "share sharing sidebar signup social sponsor sponsored sponsors subscribe toolbar widget".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: With one of these, a header belongs to the article and holds its title.
+ARTICLE_NAMES = frozenset(("article", "content", "entry", "post", "story"))
 
 
-def _outside(tag: str, attributes: str) -> bool:
-    if tag in OUTSIDE:
-        return True
-    if tag in ARTICLE and "comment" not in attributes or tag in ("html", "body") or not attributes:
-        return False
-    return any(
-        part in OUTSIDE_NAMES
-        for found in NAMES.findall(attributes)
-        for part in NAME_PARTS.split("".join(found).lower())
-    )
+def _outside(attributes: str) -> bool:
+    """Whether the names of an element mark its text as no part of an article."""
+    for found in NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            parts = set(NAME_PARTS.split(name))
+            if parts & OUTSIDE_NAMES and not ("header" in parts and parts & ARTICLE_NAMES):
+                return True
+    return False
 
 
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, whether inside a marked article) of each line of a page.
+def page_lines(page: str, shown: frozenset[int] = frozenset()) -> tuple[list[tuple[str, int, tuple[int, ...]]], dict[int, int]]:
+    """The lines of a page, and how many characters each part that was left out for its names has.
 
-    A part that is left out becomes empty lines, and so does each border of a marked article.
+    A line is its text, its number of characters outside links, and the marked articles that it lies in. A part
+    that is left out becomes empty lines, and so does each border of a marked article. Parts are known by where they
+    begin in the page; those in ``shown`` are not left out.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, tuple[int, ...]]] = []
     text: list[str] = []
     linked: list[str] = []
-    articles = links = at = 0
+    articles: list[int] = []
+    left_out: dict[int, int] = {}
+    links = at = part_at = 0
     hidden: list[str] = []
 
     def end_line() -> None:
@@ -79,7 +85,7 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             line = " ".join(html.unescape("".join(text)).split())
             if line:
                 inner = " ".join(html.unescape("".join(linked)).split())
-                lines.append((line, len(line) - len(inner), articles > 0))
+                lines.append((line, len(line) - len(inner), tuple(articles)))
             text.clear()
             linked.clear()
 
@@ -88,6 +94,8 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             text.append(part)
             if links:
                 linked.append(part)
+        elif part_at in left_out:
+            left_out[part_at] += len(part.strip())
 
     for token in TOKEN.finditer(page):
         add(page[at : token.start()])
@@ -115,24 +123,48 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             add(" ")
         if tag == "a":
             links = 0 if closing else 1
-        if tag in ARTICLE and articles == closing:
-            lines.extend([("", 0, False)] * WINDOW_LINES)
+        if tag in ARTICLE and len(articles) == closing:
+            lines.extend([BORDER] * WINDOW_LINES)
         if closing:
-            articles -= tag in ARTICLE and articles > 0
-        elif tag not in VOID and not attributes.endswith("/") and _outside(tag, attributes):
+            if tag in ARTICLE and articles:
+                articles.pop()
+            continue
+        if tag in VOID or attributes.endswith("/"):
+            continue
+        named = tag not in OUTSIDE and tag not in ("html", "body") and (tag not in ARTICLE or "comment" in attributes)
+        named = named and token.start() not in shown and _outside(attributes)
+        if named or tag in OUTSIDE:
             end_line()
-            lines.extend([("", 0, False)] * WINDOW_LINES if not articles else [])
+            lines.extend([BORDER] * WINDOW_LINES if not articles else [])
             hidden.append(tag)
+            part_at = token.start()
+            left_out.update({part_at: 0} if named else {})
         elif tag in ARTICLE:
-            articles += 1
+            articles.append(token.start())
     add(UNFINISHED_TAG.sub("", page[at:]))
     end_line()
-    return lines
+    return lines, left_out
+
+
+def _visible_lines(page: str) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines of a page.
+
+    A part whose names speak against it counts after all if hardly any text, and none of a marked article, is left without it.
+    """
+    shown: frozenset[int] = frozenset()
+    while True:
+        lines, left_out = page_lines(page, shown)
+        largest = max(left_out, key=left_out.get, default=None)
+        if largest is None or any(size and inside for _, size, inside in lines):
+            return lines
+        if sum(size for _, size, _ in lines) >= min(SURGE, left_out[largest]):
+            return lines
+        shown |= {largest}
 
 
 def main_text(page: str | None) -> str:
     """The article of one page, its blocks joined by an empty line; empty if there is none."""
-    lines = page_lines(page or "")
+    lines = _visible_lines(page or "")
     sizes = np.array([0, *(size for _, size, _ in lines), *[0] * WINDOW_LINES], np.int64)
     sums = np.convolve(sizes, np.ones(WINDOW_LINES, np.int64), "valid")
     surges = np.flatnonzero((sums[1:] > 0) & (sums[:-1] == 0))
@@ -141,14 +173,16 @@ def main_text(page: str | None) -> str:
         surges = np.concatenate([[0], surges])
     if not len(surges):
         return "\n\n".join(line for line, _, inside in lines if inside and line)
-    totals = np.add.reduceat(sizes, surges + 1)
-    main = int(totals.argmax())
+    main = int(np.add.reduceat(sizes, surges + 1).argmax())
+    firsts = [surge + int(np.flatnonzero(sizes[surge + 1 :])[0]) for surge in surges]
+    if own := lines[firsts[main]][2]:
+        return "\n\n".join(line for line, _, inside in lines if own[-1] in inside and line)
+    # Parts that only lists of links set apart from the main one belong to it, however short they are.
+    borders = np.flatnonzero([line == BORDER for line in lines])
+    stretch = np.searchsorted(borders, firsts)
     kept: list[str] = []
-    for at, (surge, dive) in enumerate(zip(surges, dives)):
-        first = surge + int(np.flatnonzero(sizes[surge + 1 :])[0])
-        if at == main and lines[first][2]:
-            return "\n\n".join(line for line, _, inside in lines if inside and line)
-        if at == main or sums[surge : dive + 1].max() >= SURGE:
+    for at, (surge, dive, first) in enumerate(zip(surges, dives, firsts)):
+        if stretch[at] == stretch[main] or sums[surge : dive + 1].max() >= SURGE:
             kept += [line for line, _, _ in lines[first:dive] if line]
     return "\n\n".join(kept)
 
