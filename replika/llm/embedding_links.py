@@ -146,7 +146,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     usable = finite & F.exists(vector_col, lambda x: x != 0) & F.col(label_col).isNotNull() & F.col(id_col).isNotNull()
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.xxhash64(label_col).alias("label"),
                           F.col(vector_col).alias("embedding"), F.coalesce(usable, F.lit(False)).alias("usable"))
-    same = F.struct("label", F.xxhash64("embedding").alias("a"), F.xxhash64("embedding", F.lit(1)).alias("b"))
+    same = F.struct("label", F.xxhash64(F.lit(1), "embedding").alias("a"), F.xxhash64("embedding").alias("b"))
     distinct = rows.where("usable").groupBy(same.alias("same")).agg(
         F.min("vec_id").alias("node"), F.count("*").alias("n"), F.first("embedding").alias("embedding")
     )

@@ -26,7 +26,7 @@ def written(df: DataFrame) -> DataFrame:
 
 def text_key(column: Column) -> Column:
     """A 128-bit key of a value, to compare long texts or vectors by 16 bytes."""
-    return F.struct(F.xxhash64(column).alias("a"), F.xxhash64(column, F.lit(1)).alias("b"))
+    return F.struct(F.xxhash64(column).alias("a"), F.xxhash64(F.lit(1), column).alias("b"))
 
 
 def in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:

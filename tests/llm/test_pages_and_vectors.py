@@ -28,6 +28,34 @@ def test_short_unmarked_article():
     assert main_text("<nav>Menu</nav><div><h1>Closed</h1><p>Back on Monday.</div>") == "Closed\n\nBack on Monday."
 
 
+def test_article_in_a_part_named_after_its_sidebar():
+    page = f"<div class='layout with-sidebar'><div class='sidebar'>{LONG}</div><article><p>{LONG}<p>End.</article></div>"
+    assert main_text(page) == f"{LONG}\n\nEnd."
+    page = f"<div class='layout with-sidebar'><div><h1>Head</h1><p>{LONG}</div><div class='sidebar'>Popular</div></div>"
+    assert main_text(page) == f"Head\n\n{LONG}"
+
+
+def test_title_in_the_header_of_a_post():
+    page = f"<article><div class='post-header'><h1>Title</h1></div><p>{LONG}</article><div class='page header'>Site</div>"
+    assert main_text(page) == f"Title\n\n{LONG}"
+
+
+def test_short_paragraph_after_a_list_of_links():
+    links = "".join(f"<li><a href='{i}'>Source {i}</a>" for i in range(5))
+    page = f"<nav>Menu</nav><div><p>{LONG}<ul>{links}</ul><p>Thanks to all.</div><div class='ad'>Buy</div><p>Imprint"
+    assert main_text(page).startswith(LONG) and main_text(page).endswith("Thanks to all.")
+
+
+def test_only_the_article_with_most_text_is_kept():
+    page = f"<main><article><h1>Head</h1><p>{LONG}</article><article class='card'><p>Read this too.</article></main>"
+    assert main_text(page) == f"Head\n\n{LONG}"
+
+
+def test_clashing_columns_stay_with_their_page(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "t", "r")], "page_id long, html string, text string, row string")
+    assert [(r.text, r.row.text, r.row.row) for r in extract_text(pages).collect()] == [("a", "t", "r")]
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p"), (4, "<article>" + "<p>x" * 30000)], "page_id long, html string")
     got = {r.row.page_id: r.text for r in extract_text(pages).collect()}

@@ -250,19 +250,56 @@ def test_lines_that_agree_only_at_the_beginning_or_in_having_numbers_stay(spark)
     assert all(lines[i % len(lines)] in text for i, text in enumerate(got))
 
 
-def test_language_of_known_and_unseen_words(spark, empty):
+def _plain_language(rows, text):
+    """Scores by the method itself, with dictionaries: known words, else the longest n-grams known."""
+    counts = defaultdict(Counter)
+    for words, lang in {(tuple(re.findall(r"[^\W\d_]+", t.lower())), lang) for t, lang in rows}:
+        for word in words:
+            counts[lang, 0][word] += 1
+            for n in range(1, 5):
+                marked = f"^{word}$"
+                counts[lang, n].update(marked[i : i + n] for i in range(max(1, len(marked) - n + 1)))
+    langs = sorted({lang for _, lang in rows})
+
+    def score(n, term):
+        if any(term in counts[lang, n] for lang in langs):
+            return [np.log((counts[lang, n][term] or 0.5) / (counts[lang, n].total() + 1)) for lang in langs]
+
+    total = np.zeros(len(langs))
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        found = [s] if (s := score(0, word)) else []
+        for n in range(4, 0, -1):
+            marked = f"^{word}$"
+            found = found or [s for i in range(len(marked) - n + 1) if (s := score(n, marked[i : i + n]))]
+        total += np.mean(found, axis=0) if found else 0
+    share = np.exp(total - total.max())
+    return langs[share.argmax()], share.max() / share.sum()
+
+
+def test_language_scores_match_a_plain_version(spark):
+    pick = random.Random(7)
+    rows = [(" ".join("".join(pick.choices(letters, k=pick.randint(1, 6))) for _ in range(8)), lang)
+            for lang, letters in (("de", "aeinßü"), ("en", "aeinth"), ("fr", "aeinéê")) for _ in range(20)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    texts = ["".join(pick.choices("aeinßüthéê ,1", k=40)) for _ in range(200)] + ["", "ß", "a" * 3000]
+    langs, scores = model.predict(texts)
+    for text, lang, score in zip(texts, langs, scores):
+        if text:
+            assert (lang, pytest.approx(score, abs=1e-3)) == _plain_language(rows, text)
+
+
+def test_language_stage_corrects_labels_and_drops_texts_without_letters(spark, empty):
     rows = [(i, "the house and the garden are green", "en") for i in range(5)]
     rows += [(9 + i, "das haus und der garten sind grün", "de") for i in range(5)]
-    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    assert model.predict("The garden")[0] == "en" and model.predict("und grüner")[0] == "de"
-    assert model.predict(None) == model.predict("12 ²!") == ("und", 0.0)
-    odd = spark.createDataFrame([(1, None, "en"), (2, "123", None), (3, "das haus", "de")], "doc_id long, text string, lang string")
-    assert [r.doc_id for r in language.drop_unknown_language(odd).collect()] == [3]
-    assert language.drop_unknown_language(empty).count() == 0
+    odd = [(20, "das haus und der garten sind sehr grün", "en"), (21, "the green garden", None), (22, "12 ²!", "en"), (23, None, "de")]
+    docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang for r in language.settle_language(docs, sure=0.9).collect()}
+    assert got == {**{r[0]: r[2] for r in rows}, 20: "de", 21: "en"}
+    assert language.settle_language(empty).count() == 0
 
 
 def test_language_with_many_copies_of_few_texts_is_learned(spark):
     rows = [(text, "de") for text in ("das haus ist grün", "der garten ist groß") for _ in range(500)]
     rows += [("the house is green", "en")]
     model = language.learn(spark.createDataFrame(rows, "text string, lang string"), sample=5)
-    assert model.languages == ["de", "en"] and model.predict("der garten")[0] == "de"
+    assert model.languages == ["de", "en"] and model.predict(["der garten"])[0] == ["de"]
