@@ -17,8 +17,8 @@ from replika.llm.tables import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or without any letter."""
-    return language.drop_unknown_language(docs)
+    """Tell each document's language, which corrects or fills in its label; documents without a letter have none and go."""
+    return language.settle_language(docs)
 
 
 def no_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
