@@ -19,14 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from replika.llm.words import mixed, range_hashes, text_slices
+from replika.llm.words import code_hashes, codes_of, mixed, range_hashes, text_slices
 
 SAMPLE_PER_LANGUAGE = 4_000
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 #: A label gives way to a predicted language that is at least this likely.
 SURE = 0.999
-HASHED_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 17
 COUNTS = "key long, lang string, size int, n long"
 
 
@@ -36,10 +36,6 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-
-
 def _values(codes: np.ndarray) -> np.ndarray:
     return mixed(codes.astype(np.uint64) + np.uint64(1))
 
@@ -52,16 +48,6 @@ def _words(codes: np.ndarray, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
 
 
-def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    out, n = np.empty(len(starts), np.uint64), 0
-    while n < len(out):
-        to = max(n + 1, int(np.searchsorted(ends, starts[n] + HASHED_AT_ONCE, "right")))
-        base = starts[n]
-        out[n:to] = range_hashes(_values(codes[base : ends[to - 1]]), starts[n:to] - base, ends[n:to] - base)
-        n = to
-    return out
-
-
 def _gram_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """(hash, word) of every n-gram of words that carry a mark at both ends."""
     count = np.maximum(ends - starts - n + 1, 0)
@@ -87,8 +73,8 @@ class LanguageModel:
         row = self.find(hashes)
         out = np.where(row[:, None] >= 0, self.scores[row], np.float32(0))
         open_ = np.flatnonzero(row < 0)
-        for low in range(0, len(open_), HASHED_AT_ONCE // 8):
-            own = open_[low : low + HASHED_AT_ONCE // 8]
+        for low in range(0, len(open_), WORDS_AT_ONCE):
+            own = open_[low : low + WORDS_AT_ONCE]
             out[own] = self._by_grams(codes, starts[own], ends[own])
         return out
 
@@ -117,11 +103,11 @@ class LanguageModel:
         """Each text's likeliest language and its share of the probability; ``und`` without any letter."""
         lowered = [(t or "").lower() for t in texts]
         text_at = np.concatenate([[0], np.cumsum([len(t) for t in lowered])]).astype(np.int64)
-        codes = _codes("".join(lowered))
+        codes = codes_of("".join(lowered))
         starts, ends = _words(codes, text_at)
         if not self.languages or not len(starts):
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        hashes, first, which = np.unique(_hashes(codes, starts, ends), return_index=True, return_inverse=True)
+        hashes, first, which = np.unique(code_hashes(codes, starts, ends), return_index=True, return_inverse=True)
         scores = self.word_scores(codes, starts[first], ends[first], hashes)
         text = np.searchsorted(text_at, starts, "right") - 1
         total = np.stack([np.bincount(text, scores[which, i], len(texts)) for i in range(len(self.languages))], axis=1)
@@ -141,7 +127,7 @@ def _hash_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = batch.column("term").to_pylist()
         ends = np.cumsum([len(t) for t in terms]).astype(np.int64)
-        starts, codes = np.concatenate([[0], ends[:-1]]), _codes("".join(terms))
+        starts, codes = np.concatenate([[0], ends[:-1]]), codes_of("".join(terms))
         size, keys = batch.column("size").to_numpy(), np.zeros(len(terms), np.uint64)
         for n in range(LONGEST_GRAM + 1):
             own = size == n

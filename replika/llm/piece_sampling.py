@@ -15,25 +15,30 @@ once and reused. All random numbers are hashes of the row key, the draw and the
 from __future__ import annotations
 
 import math
-import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.words import mixed, prefix_sums, text_slices
+from replika.llm.words import code_hashes, codes_of, mixed, prefix_sums, text_slices
 
 SAMPLES = 2
 CACHED_WORDS = 250_000
+SLOTS = 1 << 20
 #: Few enough that the arrays of a step stay in the processor's cache.
 LEARNED_AT_ONCE, SLICE_BYTES = 2_000, 1 << 19
 SPACE = "▁"
 #: Zipf's law with this offset turns a piece's rank in the vocabulary into its probability.
 RANK_OFFSET = 10.0
 BYTE_LOG_PROB = -16.0
+#: What an id that the vocabulary lacks is shown as.
+UNREADABLE = b"\xef\xbf\xbd"
+DECODED_AT_ONCE = 1 << 18
 STEP, OTHER_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -43,19 +48,33 @@ def uniform(seed: np.ndarray, place: np.ndarray, step: np.ndarray | int = 0) ->
     return ((mixed(seed + counter + STEP) >> np.uint64(12)).astype(float) + 0.5) / float(1 << 52)
 
 
-def _splitter(pieces) -> re.Pattern:
-    """A pattern for the parts of a text that no piece crosses.
+class Splitter:
+    """Cuts texts into parts that no piece crosses.
 
-    These are runs of letters and digits, and runs of other characters, each with the spaces before
-    it. Numerals such as superscripts, which some vocabularies join with signs, count as signs.
+    These are line breaks, runs of letters and digits, and runs of other characters, the latter two with the spaces
+    before them. Numerals such as superscripts, which some vocabularies join with signs, count as signs.
     """
-    signs = "".join(sorted({c for p in pieces for c in p if c.isalnum() and not c.isalpha() and not c.isdecimal()}))
-    word, sign = f"[^\\W_{signs}]", f"[\\W_{signs}]"
-    split = re.compile(f"\n|{SPACE}*{word}+|{SPACE}*(?:(?![{SPACE}\n]){sign})+|{SPACE}+")
-    crossing = [p for p in pieces if len(split.findall(p)) > 1]
-    if crossing:
-        raise ValueError(f"pieces such as {crossing[0]!r} cross the borders between words")
-    return split
+
+    BREAK, GAP, SIGN, WORD = range(4)
+
+    def __init__(self, pieces):
+        signs = {c for p in pieces for c in p if c.isalnum() and not c.isalpha() and not c.isdecimal()}
+        self.kinds = np.fromiter((chr(i).isalnum() for i in range(sys.maxunicode + 1)), np.int8, sys.maxunicode + 1) + self.SIGN
+        for c, kind in ("\n", self.BREAK), (SPACE, self.GAP), *((c, self.SIGN) for c in signs):
+            self.kinds[ord(c)] = kind
+        codes, ends = codes_of("".join(pieces)), np.cumsum([len(p) for p in pieces])
+        inside = np.setdiff1d(self.starts(codes, np.append(0, ends)), np.append(0, ends))
+        if len(inside):
+            piece = list(pieces)[np.searchsorted(ends, inside[0], "right")]
+            raise ValueError(f"pieces such as {piece!r} cross the borders between words")
+
+    def starts(self, codes: np.ndarray, text_at: np.ndarray) -> np.ndarray:
+        """Where the parts of texts begin that themselves begin and end at ``text_at``."""
+        kind, first = self.kinds[codes], np.zeros(len(codes) + 1, bool)
+        here, before = kind[1:], kind[:-1]
+        first[1:-1] = (here != before) & ((before != self.GAP) | (here == self.BREAK)) | (here == self.BREAK)
+        first[text_at] = True
+        return np.flatnonzero(first[:-1])
 
 
 class Lattices:
@@ -77,7 +96,7 @@ class Lattices:
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         order = sorted(plain, key=lambda i: (-model.get_score(i), i))
         self.pieces = {model.id_to_piece(i): i for i in order}
-        self.split = _splitter(self.pieces)
+        self.split = Splitter(self.pieces)
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.unknown = model.unk_id()
         log_prob = -np.log(np.arange(len(order)) + RANK_OFFSET)
@@ -93,7 +112,7 @@ class Lattices:
         self.clear()
 
     def clear(self) -> None:
-        self.words: dict[str, int] = {}
+        self.known, self.node, self.n_words = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64), 0
         self.first, self.n_nodes, self.n_edges = np.zeros(1 << 16, np.int64), 0, 0
         for name, kind in self.EDGES.items():
             setattr(self, name, np.zeros(1 << 16, kind))
@@ -104,8 +123,30 @@ class Lattices:
             setattr(self, name, np.concatenate([old, np.zeros(max(len(old), len(values)), old.dtype)]))
         getattr(self, name)[at : at + len(values)] = values
 
-    def learn(self, words: list[str]) -> None:
-        """Build the lattices of new words, all at once."""
+    def find(self, text: str, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(nodes, starts): the first node of every part of texts that begin and end at ``text_at`` within ``text``."""
+        if self.n_words > CACHED_WORDS:
+            self.clear()
+        codes = codes_of(text)
+        starts = self.split.starts(codes, text_at)
+        ends = np.append(starts[1:], len(codes))
+        hashes = code_hashes(codes, starts, ends) | np.uint64(1)
+        slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64) ^ (hashes >> np.uint64(44)).astype(np.int64)
+        nodes, open_ = self.node[slot], np.flatnonzero(self.known[slot] != hashes)
+        while len(open_):
+            _, first, which = np.unique(slot[open_], return_index=True, return_inverse=True)
+            new = open_[first]
+            for low in range(0, len(new), LEARNED_AT_ONCE):
+                own = new[low : low + LEARNED_AT_ONCE]
+                self.node[slot[own]] = self.learn([text[s:e] for s, e in zip(starts[own].tolist(), ends[own].tolist())])
+            self.known[slot[new]] = hashes[new]
+            right = hashes[open_] == hashes[new][which]
+            nodes[open_[right]] = self.node[slot[open_[right]]]
+            open_ = open_[~right]
+        return nodes, starts
+
+    def learn(self, words: list[str]) -> np.ndarray:
+        """Build the lattices of new words, all at once, and return their first nodes."""
         codes, sizes = _codes("".join(words)), np.array([len(w) for w in words])
         ends = np.repeat(np.cumsum(sizes), sizes)
         places, found = np.arange(len(codes)), []
@@ -119,7 +160,9 @@ class Lattices:
             same = hashes[spot] == own
             found.append((start[same], start[same] + n, ids[spot[same]], logs[spot[same]]))
             start = whole
-        lacking = np.setdiff1d(places, found[0][0])
+        covered = np.zeros(len(codes), bool)
+        covered[found[0][0]] = True
+        lacking = np.flatnonzero(~covered)
         spelled = [self._spell(chr(c)) for c in codes[lacking].tolist()]
         found.append((lacking, lacking + 1, np.array([s[0] for s in spelled], np.int64),
                       np.array([BYTE_LOG_PROB * len(s) for s in spelled])))
@@ -159,8 +202,9 @@ class Lattices:
             self._store(name, self.n_edges, np.concatenate([values, extra]))
         first = np.concatenate([first, len(start) + np.arange(len(chain_ids))]) + self.n_edges
         self._store("first", self.n_nodes, np.append(first, self.n_edges + len(start) + len(chain_ids)))
-        self.words.update(zip(words, (self.n_nodes + np.cumsum(sizes) - sizes).tolist()))
+        nodes, self.n_words = self.n_nodes + np.cumsum(sizes) - sizes, self.n_words + len(words)
         self.n_nodes, self.n_edges = node, self.n_edges + len(start) + len(chain_ids)
+        return nodes
 
     def _spell(self, char: str) -> list[int]:
         data = char.encode("utf-8", "replace")
@@ -194,7 +238,7 @@ class Lattices:
 
 
 def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    return codes_of(text).astype(np.uint64)
 
 
 def _gumbel_below(log_mass: np.ndarray, limit: float, u: np.ndarray) -> np.ndarray:
@@ -248,14 +292,11 @@ class _Text:
 
 
 def _sample(lattices: Lattices, texts: list[str | None], seeds: np.ndarray, k: int) -> list[_Text]:
-    words = [lattices.split.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-    if len(lattices.words) > CACHED_WORDS:
-        lattices.clear()
-    if new := list(set().union(*words) - lattices.words.keys()):
-        for at in range(0, len(new), LEARNED_AT_ONCE):
-            lattices.learn(new[at : at + LEARNED_AT_ONCE])
-    first = lattices.words.__getitem__
-    out = [_Text(seeds[i : i + 1], np.fromiter(map(first, own), np.int64, len(own))) for i, own in enumerate(words)]
+    marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+    text_at = np.concatenate([[0], np.cumsum([len(t) for t in marked])]).astype(np.int64)
+    nodes, starts = lattices.find("".join(marked), text_at)
+    bounds = np.searchsorted(starts, text_at)
+    out = [_Text(seeds[i : i + 1], nodes[bounds[i] : bounds[i + 1]]) for i in range(len(texts))]
     plans: list[tuple | None] = [(None, 0, -1, 0, frozenset())] * len(out)
     for draw in range(k):
         nodes = []
@@ -334,14 +375,43 @@ def sample_pieces(docs: DataFrame, model: str, k: int = SAMPLES, id_col: str = "
                             f"row {kind}, sample int, ids array<int>, log_prob double, log_inclusion double")
 
 
+class _Spelling:
+    """The bytes that each id stands for, one after the other."""
+
+    def __init__(self, lattices: Lattices):
+        data = {i: p.replace(SPACE, " ").encode() for p, i in lattices.pieces.items()}
+        data |= {i: bytes([b]) for b, i in lattices.bytes.items()}
+        all_ids = [data.get(i, UNREADABLE) for i in range(max(data) + 1)] + [UNREADABLE]
+        self.length = np.array([len(x) for x in all_ids])
+        self.at, self.data = np.cumsum(self.length) - self.length, np.frombuffer(b"".join(all_ids), np.uint8)
+
+    def texts(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        ids = np.where((ids >= 0) & (ids < len(self.length)), ids, len(self.length) - 1)
+        length = self.length[ids]
+        ends = np.append(0, np.cumsum(length))
+        data = self.data[np.repeat(self.at[ids] - ends[:-1], length) + np.arange(ends[-1])]
+        cuts = ends[bounds]
+        some = np.diff(cuts) > 0
+        data = np.delete(data, cuts[:-1][some])  # the space that every text begins with
+        cuts = cuts - np.append(0, np.cumsum(some))
+        found = pa.Array.from_buffers(pa.binary(), len(some), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([x.decode("utf-8", "replace") for x in found.to_pylist()], pa.string())
+
+
 def _decode(batches: Iterator[pa.RecordBatch], model: str) -> Iterator[pa.RecordBatch]:
-    lattices = _lattices(model)
-    data = {i: p.replace(SPACE, " ").encode() for p, i in lattices.pieces.items()}
-    data |= {i: bytes([b]) for b, i in lattices.bytes.items()}
+    spelling = _Spelling(_lattices(model))
     for batch in batches:
-        texts = [b"".join(data.get(i, b"\xef\xbf\xbd") for i in ids or [])[1:].decode("utf-8", "replace")
-                 for ids in batch.column("ids").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
+        column = pc.if_else(batch.column("ids").is_null(), pa.scalar([], batch.schema.field("ids").type), batch.column("ids"))
+        ids, bounds = column.flatten().fill_null(-1).to_numpy(), np.append(0, np.cumsum(pc.list_value_length(column).to_numpy()))
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + DECODED_AT_ONCE, "right")) - 1)
+            texts = spelling.texts(ids[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
+            yield pa.RecordBatch.from_arrays([batch.column("row").slice(at, to - at), texts], ["row", "text"])
+            at = to
 
 
 def decode_pieces(samples: DataFrame, model: str, ids_col: str = "ids") -> DataFrame:

@@ -54,6 +54,23 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed:
     return mixed((sums[ends] - sums[starts]) * scale[starts] + (ends - starts).astype(np.uint64) * np.uint64(_STEP))
 
 
+def codes_of(text: str) -> np.ndarray:
+    """The code points of a text."""
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+
+
+def code_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``codes[starts[i]:ends[i]]`` for every i, in order and without overlaps."""
+    out, n = np.empty(len(starts), np.uint64), 0
+    while n < len(out):
+        to = max(n + 1, int(np.searchsorted(ends, starts[n] + (1 << 20), "right")))
+        base = starts[n]
+        values = mixed(codes[base : ends[to - 1]].astype(np.uint64) + np.uint64(1))
+        out[n:to] = range_hashes(values, starts[n:to] - base, ends[n:to] - base)
+        n = to
+    return out
+
+
 def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """``batch`` cut into slices of ``size`` bytes of text at most, or of one row where a text is longer."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

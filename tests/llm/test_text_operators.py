@@ -194,6 +194,13 @@ def test_piece_samples_are_distinct_and_decode(spark, docs, texts):
     assert all(r.text == (texts[r.doc_id] or "") for r in decoded)
 
 
+def test_decoding_of_odd_ids(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [0, 99999, None]), (4, [3 + 0xC3])], "n int, ids array<int>")
+    got = {r.row.n: r.text for r in piece_sampling.decode_pieces(rows, model).collect()}
+    assert got[1] == got[2] == "" and set(got[3] + got[4]) <= {"\ufffd"}
+
+
 def test_first_sample_follows_the_lattice_probabilities(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.range(4000).selectExpr("id AS doc_id", "'the' AS text")
