@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replika.llm.tables import written
-from replika.llm.words import LETTERS_DIGITS, Words, text_slices
+from replika.llm.words import LETTERS_DIGITS, Words, range_hashes, text_slices
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
@@ -56,16 +56,28 @@ def _count_words(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.R
 
 
 class Windows:
-    """The windows of a block of benchmark items, each filed under its rarest word."""
+    """The different windows of a block of benchmark items, each filed under its rarest word.
+
+    The items that hold window w are ``item[held[w]]`` to ``item[held[w + 1] - 1]``.
+    """
 
     def __init__(self, ids: list, texts: list[str | None], size: int):
         words = Words(pa.array(texts, pa.string()), LETTERS_DIGITS)
         self.ids, self.words = ids, words.hashes(lower=True)
         lengths = np.diff(words.bounds)
         count = np.where(lengths > 0, np.maximum(1, lengths - size + 1), 0)
-        self.item = np.repeat(np.arange(len(ids)), count)
-        self.start = np.repeat(words.bounds[:-1] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        self.length = np.minimum(size, lengths)[self.item]
+        item = np.repeat(np.arange(len(ids)), count)
+        start = np.repeat(words.bounds[:-1] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        length = np.minimum(size, lengths)[item]
+        pairs = np.stack([range_hashes(self.words, start, start + length), item.astype(np.uint64)])
+        (windows, items), at = np.unique(pairs, axis=1, return_index=True)
+        _, first = np.unique(windows, return_index=True)
+        self.item, self.held = items.astype(np.int64), np.append(first, len(windows))
+        self.start, self.length = start[at[first]], length[at[first]]
+
+    def items(self, windows: np.ndarray) -> np.ndarray:
+        """The items that hold any of these windows."""
+        return np.unique(np.concatenate([self.item[s:e] for s, e in self.held[np.stack([windows, windows + 1], axis=1)]]))
 
     def file(self, frequency: dict[int, int]) -> None:
         """Choose each window's rarest word by the corpus counts and sort the windows by it."""
@@ -76,18 +88,15 @@ class Windows:
             better = (k < self.length) & (counts[at] < least)
             least[better], self.offset[better] = counts[at[better]], k
         prefix = self.words[self.start + self.offset] if len(self.start) else self.words[:0]
-        order = np.argsort(prefix, kind="stable")
-        for name in ("item", "start", "length", "offset"):
-            setattr(self, name, getattr(self, name)[order])
+        self.filed = np.argsort(prefix, kind="stable")
         self.rare = _Rare(prefix)
-        self.bounds = np.searchsorted(prefix[order], self.rare.hashes)
-        self.bounds = np.append(self.bounds, len(prefix))
+        self.bounds = np.append(np.searchsorted(prefix[self.filed], self.rare.hashes), len(prefix))
 
     def find(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(first word, window) of every occurrence in texts whose words lie within ``bounds``."""
         at, spot = self.rare.find(words)
         count = self.bounds[spot + 1] - self.bounds[spot]
-        window = np.repeat(self.bounds[spot] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        window = self.filed[np.repeat(self.bounds[spot] - np.cumsum(count) + count, count) + np.arange(count.sum())]
         at = np.repeat(at, count)
         text = np.searchsorted(bounds, at, "right") - 1
         first = at - self.offset[window]
@@ -118,12 +127,14 @@ def _find(batches: Iterator[pa.RecordBatch], windows) -> Iterator[pa.RecordBatch
                 base, n = words.bounds[i], words.bounds[i + 1] - words.bounds[i]
                 own = text == i
                 hit = np.zeros(n, bool)
-                for s, e in {(s, s + k) for s, k in zip(first[own] - base, index.length[window[own]])}:
-                    hit[s:e] = True
+                edges = np.zeros(n + 1, np.int64)
+                np.add.at(edges, first[own] - base, 1)
+                np.add.at(edges, first[own] - base + index.length[window[own]], -1)
+                hit |= np.cumsum(edges[:-1]) > 0
                 for span in hits[i]:
                     hit[span["start"] : span["end"]] = True
                 hits[i] = _spans(hit)
-                named = {index.ids[j] for j in np.unique(index.item[window[own]])} - {None}
+                named = {index.ids[j] for j in index.items(np.unique(window[own]))} - {None}
                 items[i] = sorted({*items[i], *named})
             columns = dict(zip(part.schema.names, part.columns))
             columns["_hits"] = pa.array(hits, columns["_hits"].type)

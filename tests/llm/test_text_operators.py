@@ -147,6 +147,14 @@ def test_benchmark_windows_match_plain_search(spark, docs, texts, block_bytes):
     assert benchmark_overlap.drop_contaminated(docs, benchmark).count() == sum(not x[1] for x in want.values())
 
 
+def test_an_item_of_one_repeated_word_takes_no_more_than_its_length(spark):
+    rows = [(1, "0 " * 20_000), (2, "0 0 0"), (3, "1 " * 9)]
+    docs, items = (spark.createDataFrame(rows, f"{name} long, text string") for name in ("doc_id", "item_id"))
+    found = benchmark_overlap.find_overlaps(docs, items).collect()
+    got = {r.row.doc_id: ([tuple(h) for h in r.hits], r["items"]) for r in found}
+    assert got == {1: ([(0, 20_000)], ["1", "2"]), 2: ([(0, 3)], ["2"]), 3: ([(0, 9)], ["3"])}
+
+
 def test_token_files_round_trip(spark, docs, texts):
     from tokenizers import Tokenizer
 
