@@ -105,10 +105,8 @@ def piece_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Distinct random segmentations of every document into subword pieces, their scores and a checksum of what they decode to."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     model = f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}"
-    found = piece_sampling.sample_pieces(docs, model)
-    texts = piece_sampling.decode_pieces(found.withColumn("pieces", F.col("ids")), model)
-    return texts.select("row.row.doc_id", "row.sample", F.col("row.pieces").alias("ids"), "row.log_prob", "row.log_inclusion",
-                        F.crc32("text").alias("text_crc32"))
+    found = piece_sampling.sample_pieces(docs, model, decoded=True)
+    return found.select("row.doc_id", "sample", "ids", "log_prob", "log_inclusion", F.crc32("text").alias("text_crc32"))
 
 
 def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:

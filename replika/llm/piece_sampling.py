@@ -335,8 +335,9 @@ def _lattices(path: str) -> Lattices:
     return Lattices(path)
 
 
-def _segment(batches: Iterator[pa.RecordBatch], model: str, k: int) -> Iterator[pa.RecordBatch]:
+def _segment(batches: Iterator[pa.RecordBatch], model: str, k: int, decoded: bool = False) -> Iterator[pa.RecordBatch]:
     lattices = _lattices(model)
+    spelling = _Spelling(lattices) if decoded else None
     for batch in batches:
         for part in text_slices(batch, "text", SLICE_BYTES):
             seeds = part.column("seed").to_numpy().view(np.uint64)
@@ -350,17 +351,19 @@ def _segment(batches: Iterator[pa.RecordBatch], model: str, k: int) -> Iterator[
             with np.errstate(over="ignore", divide="ignore"):
                 above = log_prob - np.array(limit)
                 score = np.where(above < -30, above, np.log(-np.expm1(-np.exp(np.minimum(above, 700)))))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("row").take(pa.array(row)), pa.array(np.array([i for i, _, _ in found], np.int32)),
-                 pa.ListArray.from_arrays(cuts, ids), pa.array(log_prob), pa.array(score)],
-                ["row", "sample", "ids", "log_prob", "log_inclusion"],
-            )
+            out = {"row": part.column("row").take(pa.array(row)), "sample": pa.array(np.array([i for i, _, _ in found], np.int32)),
+                   "ids": pa.ListArray.from_arrays(cuts, ids), "log_prob": pa.array(log_prob), "log_inclusion": pa.array(score)}
+            if spelling:
+                out["text"] = spelling.texts(ids.to_numpy(), cuts)
+            yield pa.RecordBatch.from_arrays(list(out.values()), list(out))
 
 
 def sample_pieces(docs: DataFrame, model: str, k: int = SAMPLES, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Up to ``k`` rows (row, sample, ids, log_prob, log_inclusion) per row of ``docs``.
 
+    With ``decoded`` a further column ``text`` has what the ids decode to.
+
     ``row`` holds the document's own columns but for the text. The segmentations of a text are all
     different; a text that has fewer than ``k`` gives them all. ``log_inclusion`` is the log of the
     chance that the segmentation is among the ``k`` drawn, given the value of the next best one:
@@ -371,8 +374,9 @@ def sample_pieces(docs: DataFrame, model: str, k: int = SAMPLES, id_col: str = "
     others = [c for c in docs.columns if c != text_col]
     frame = docs.select(F.struct(*others).alias("row"), F.xxhash64(id_col, F.lit("pieces")).alias("seed"), F.col(text_col).alias("text"))
     kind = frame.schema["row"].dataType.simpleString()
-    return frame.mapInArrow(partial(_segment, model=model, k=k),
-                            f"row {kind}, sample int, ids array<int>, log_prob double, log_inclusion double")
+    return frame.mapInArrow(partial(_segment, model=model, k=k, decoded=decoded),
+                            f"row {kind}, sample int, ids array<int>, log_prob double, log_inclusion double"
+                            + ", text string" * decoded)
 
 
 class _Spelling:

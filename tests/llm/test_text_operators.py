@@ -191,14 +191,14 @@ def test_shards_take_rows_only_when_added(docs, texts, empty):
 
 def test_piece_samples_are_distinct_and_decode(spark, docs, texts):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    samples = piece_sampling.sample_pieces(docs, model, k=3).persist()
+    samples = piece_sampling.sample_pieces(docs, model, k=3, decoded=True).persist()
     seen = defaultdict(set)
     for r in samples.collect():
         seen[r.row.doc_id].add(tuple(r.ids))
-        assert r.log_prob <= 0 and r.log_inclusion <= 0
+        assert r.log_prob <= 0 and r.log_inclusion <= 0 and r.text == (texts[r.row.doc_id] or "")
     assert all(len(s) == 3 for i, s in seen.items() if len((texts[i] or "").split()) > 8)
     assert seen.keys() == texts.keys()
-    decoded = piece_sampling.decode_pieces(samples, model).select("row.row.doc_id", "text").collect()
+    decoded = piece_sampling.decode_pieces(samples.drop("text"), model).select("row.row.doc_id", "text").collect()
     assert all(r.text == (texts[r.doc_id] or "") for r in decoded)
 
 
