@@ -17,8 +17,11 @@ the text around one anchor is a reference shard that has to meet no other text:
    more are removed.
 
 An anchor may have any number of different stretches, such as those at the border of a passage that
-a third of all documents share. Beyond ``REFERENCE_STRETCHES`` their windows are counted by hash with
-partial sums instead, which finds the same repeats without holding them in one task.
+a third of all documents share. Equal windows hold their anchor at the same place. So where an anchor
+has too many stretches for one automaton, they are cut in two by that place, and grouped by the words
+that all windows of a half have in common. Steps 1 to 3 then apply to the halves as they do to whole
+stretches, and halves that are still too many are cut again. A half of one place is a single window,
+which repeats or does not, so the cutting ends.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from replika.llm.tables import sorted_runs, text_key, written
+from replika.llm.tables import sorted_runs, written
 from replika.llm.words import NOT_SPACE, Words, range_hashes, text_slices
 
 WINDOW_WORDS = 35
@@ -112,7 +115,10 @@ def _stretches(words: Words, hashes: np.ndarray, window: int):
 
 
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, size, anchor, whole): one row per stretch, with the hash of all its words."""
+    """(row, start, size, lead, anchor, whole): one row per stretch, with the hash of all its words.
+
+    ``lead`` is the number of words before the anchor in the stretch's first window.
+    """
     for batch in batches:
         for part in text_slices(batch, "text"):
             words = Words(part.column("text"), NOT_SPACE)
@@ -123,14 +129,15 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             whole = range_hashes(hashes, first, end + window - 1) + (place - first).astype(np.uint64)
             anchor = range_hashes(hashes, place, place + size)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(text)), pa.array((first - words.bounds[text]).astype(np.int32)),
-                 pa.array((end - first).astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (anchor, whole))],
-                ["doc_id", "start", "size", "anchor", "whole"],
+                [part.column("row").take(pa.array(text)), pa.array((first - words.bounds[text]).astype(np.int32)),
+                 pa.array((end - first).astype(np.int32)), pa.array((place - first).astype(np.int32)),
+                 *(pa.array(x.view(np.int64)) for x in (anchor, whole))],
+                ["row", "start", "size", "lead", "anchor", "whole"],
             )
 
 
 def _references(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, single, kinds, anchor, words): the stretches listed with each text and their words' hashes."""
+    """(row, start, lead, single, kinds, shard, words): the stretches listed with each text and their words' hashes."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             words = Words(part.column("text"), NOT_SPACE)
@@ -142,16 +149,16 @@ def _references(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             cuts = np.concatenate([[0], np.cumsum(size)])
             own = words.hashes()[np.repeat(first - cuts[:-1], size) + np.arange(cuts[-1])].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(np.repeat(np.arange(len(part)), count))),
-                 *(spans.field(name) for name in ("start", "single", "kinds", "anchor")),
+                [part.column("row").take(pa.array(np.repeat(np.arange(len(part)), count))),
+                 *(spans.field(name) for name in ("start", "lead", "single", "kinds", "shard")),
                  pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(own))],
-                ["doc_id", "start", "single", "kinds", "anchor", "words"],
+                ["row", "start", "lead", "single", "kinds", "shard", "words"],
             )
 
 
 def _matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, start, size): runs of windows in single stretches that occur elsewhere around their anchor."""
-    for table, bounds in sorted_runs(batches, "anchor"):
+    """(row, start, size): runs of windows in single stretches that occur elsewhere in their shard."""
+    for table, bounds in sorted_runs(batches, "shard"):
         starts, single = (table.column(name).to_numpy() for name in ("start", "single"))
         rows, begin, size = [], [], []
         for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -167,24 +174,57 @@ def _matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                     begin += (starts[row] + edges[::2]).tolist()
                     size += (edges[1::2] - edges[::2]).tolist()
         yield pa.RecordBatch.from_arrays(
-            [table.column("doc_id").combine_chunks().take(pa.array(rows, pa.int64())), pa.array(begin, pa.int32()),
+            [table.column("row").combine_chunks().take(pa.array(rows, pa.int64())), pa.array(begin, pa.int32()),
              pa.array(size, pa.int32())],
-            ["doc_id", "start", "size"],
+            ["row", "start", "size"],
         )
 
 
-def _counted(references: DataFrame, window: int) -> DataFrame:
-    """The same as ``_matches``, one row per window, by counting the windows' hashes."""
-    starts = F.sequence(F.lit(1), F.size("words") - (window - 1))
-    keys = F.transform(starts, lambda i: text_key(F.slice("words", i, window)))
-    windows = references.select("doc_id", "start", "single", F.posexplode(keys).alias("at", "key"))
-    again = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = windows.where("single").join(again, "key", "left_semi")
-    return found.select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("size"))
+def _cut(references: DataFrame, window: int, span: int) -> DataFrame:
+    """``references`` cut so that each part's windows hold the anchor at one of ``span`` places.
+
+    Parts with the same places and the same words in all their windows share a ``shard``; ``whole``
+    is the hash of all words of a part.
+    """
+    last = F.col("lead") - F.size("words") + window
+    half = F.explode(F.sequence((last / span).cast("int"), (F.col("lead") / span).cast("int")))
+    parts = references.select("*", last.alias("last"), half.alias("half"))
+    lead = F.least("lead", (F.col("half") + 1) * span - 1)
+    size = lead - F.greatest("last", F.col("half") * span) + 1
+    skipped = F.col("lead") - lead
+    parts = parts.select("row", (F.col("start") + skipped).alias("start"), lead.alias("lead"), "single", "shard", "half",
+                         size.alias("size"), F.slice("words", skipped + 1, size + window - 1).alias("words"))
+    common = F.slice("words", F.col("lead") - F.col("half") * span + 1, window - span + 1)
+    return parts.select("row", "start", "size", "lead", "single", F.xxhash64("shard", "half", common).alias("shard"),
+                        F.xxhash64(F.lit(1), "lead", "words").alias("whole"), "words")
+
+
+def _sharded(references: DataFrame, window: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """(shards, repeated): ``references`` in shards of ``most`` at most, and what repeats as a whole on the way there."""
+    few = F.col("kinds") <= most
+    shards, repeated = references.where(few), None
+    span = 1 << (window - min(ANCHOR_WORDS, window)).bit_length()
+    while span > 1 and not (many := references.where(~few)).isEmpty():
+        span //= 2
+        parts = written(_cut(many, window, span))
+        counts = parts.groupBy("shard", "whole").agg(
+            F.count("*").alias("n"), F.min(F.struct("row", "start", "lead", "single", "words")).alias("one")
+        )
+        again = parts.where("single").join(counts.where("n > 1"), ["shard", "whole"], "left_semi")
+        again = again.select("row", "start", "size")
+        repeated = again if repeated is None else repeated.unionByName(again)
+        kinds = counts.groupBy("shard").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        references = written(counts.join(kinds, "shard").select(
+            "one.row", "one.start", "one.lead", (F.col("one.single") & (F.col("n") == 1)).alias("single"), "kinds", "shard", "one.words"
+        ))
+        shards = shards.unionByName(references.where(few))
+    if repeated is None:
+        repeated = references.limit(0).select("row", "start", F.lit(0).alias("size"))
+    return shards, repeated
 
 
 def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """(doc_id, n_words, n_removed, kept): each text without the words of its repeated windows."""
+    """(row, n_words, n_removed, kept): each text without the words of its repeated windows."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             words = Words(part.column("text"), NOT_SPACE)
@@ -206,18 +246,18 @@ def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
                     own = [own[j] for j in np.flatnonzero(stay)]
                 kept.append(b" ".join(own))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(words.bounds)), pa.array(n_removed),
+                [part.column("row"), pa.array(np.diff(words.bounds)), pa.array(n_removed),
                  pa.array(kept, pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"],
+                ["row", "n_words", "n_removed", "kept"],
             )
 
 
-def _with_stretches(docs: DataFrame, stretches: DataFrame, kind: str) -> DataFrame:
-    """(doc_id, text, stretches): each text with the list of its stretches, no longer than the text."""
-    fields = F.struct(*(c for c in stretches.columns if c != "doc_id"))
-    listed = stretches.groupBy("doc_id").agg(F.collect_list(fields).alias("stretches"))
+def _with_stretches(texts: DataFrame, stretches: DataFrame, kind: str) -> DataFrame:
+    """(row, text, stretches): each text with the set of its stretches, no longer than the text."""
+    fields = F.struct(*(c for c in stretches.columns if c != "row"))
+    listed = stretches.groupBy("row").agg(F.collect_set(fields).alias("stretches"))
     none = F.array().cast(listed.schema["stretches"].dataType)
-    return docs.join(listed, "doc_id", kind).select("doc_id", "text", F.coalesce("stretches", none).alias("stretches"))
+    return texts.join(listed, "row", kind).select("row", "text", F.coalesce("stretches", none).alias("stretches"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -226,33 +266,35 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``kept`` has the words that no repeated window covers, joined by one space. Words are runs of
     anything but ASCII white space, compared unchanged. Windows are judged on the input, not on
-    what is left. Null, blank and short texts have no windows and lose nothing. Ids must be unique
-    and not null for the texts that are to be compared.
+    what is left. Null, blank and short texts have no windows and lose nothing. Ids may be null or
+    repeat: a row is known by its id and a hash of its text, and rows equal in both repeat each other.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    id_type = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text")).alias("row"),
+                        F.col(text_col).alias("text"))
+    row = f"row struct<doc_id:{docs.schema[id_col].dataType.simpleString()},text:long>"
     stretches = written(texts.mapInArrow(
-        partial(_anchors, window=window), f"doc_id {id_type}, start int, size int, anchor long, whole long"
+        partial(_anchors, window=window), f"{row}, start int, size int, lead int, anchor long, whole long"
     ))
     shared = written(stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     stretches = written(stretches.join(shared, "anchor", "left_semi"))
     counts = written(stretches.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "size")).alias("one")
+        F.count("*").alias("n"), F.min(F.struct("row", "start", "size", "lead")).alias("one")
     ))
-    repeated = stretches.join(counts.where("n > 1"), ["anchor", "whole"], "left_semi")
+    repeated = stretches.join(counts.where("n > 1"), ["anchor", "whole"], "left_semi").select("row", "start", "size")
     kinds = counts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    edges = counts.join(kinds, "anchor").select("one.*", (F.col("n") == 1).alias("single"), "kinds", "anchor")
-    references = written(_with_stretches(texts, edges, "inner").mapInArrow(
+    edges = counts.join(kinds, "anchor").select("one.*", (F.col("n") == 1).alias("single"), "kinds", F.col("anchor").alias("shard"))
+    references = written(_with_stretches(texts.dropDuplicates(["row"]), edges, "inner").mapInArrow(
         partial(_references, window=window),
-        f"doc_id {id_type}, start int, single boolean, kinds long, anchor long, words array<long>",
+        f"{row}, start int, lead int, single boolean, kinds long, shard long, words array<long>",
     ))
-    few = F.col("kinds") <= reference_stretches
-    shards = references.where(few).repartition("anchor").sortWithinPartitions("anchor")
-    matches = shards.mapInArrow(partial(_matches, window=window), f"doc_id {id_type}, start int, size int")
-    gone = repeated.select("doc_id", "start", "size").unionByName(matches).unionByName(_counted(references.where(~few), window))
-    return _with_stretches(texts, gone, "left").mapInArrow(
-        partial(_kept, window=window), f"doc_id {id_type}, n_words long, n_removed long, kept string"
+    shards, halves = _sharded(references, window, reference_stretches)
+    shards = shards.select("row", "start", "single", "shard", "words").repartition("shard").sortWithinPartitions("shard")
+    matches = shards.mapInArrow(partial(_matches, window=window), f"{row}, start int, size int")
+    gone = repeated.unionByName(halves).unionByName(matches)
+    kept = _with_stretches(texts, gone, "left").mapInArrow(
+        partial(_kept, window=window), f"{row}, n_words long, n_removed long, kept string"
     )
+    return kept.select("row.doc_id", "n_words", "n_removed", "kept")
 
 
 def text_sha256(text: Column) -> Column:

@@ -105,6 +105,18 @@ def test_repeated_windows_match_plain_count(docs, texts, empty, reference_stretc
     assert repeated_passages.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("reference_stretches", [1000, 2])
+def test_repeats_in_rows_without_an_id_of_their_own(spark, reference_stretches):
+    word = [f"w{i}" for i in range(400)]
+    passage = word[:50]
+    texts = [word[i : i + 20] + passage + word[i + 20 : i + 40] for i in range(60, 360, 40)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, word[60:90]), (8, texts[4]), (8, texts[4])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in rows] + [(None, None), (7, None)], "doc_id long, text string")
+    found = repeated_passages.remove_repeats(docs, reference_stretches=reference_stretches).collect()
+    want = [(i, len(t), 90 if i == 8 else 50 if len(t) == 90 else 0) for i, t in rows] + [(None, 0, 0), (7, 0, 0)]
+    assert Counter((r.doc_id, r.n_words, r.n_removed) for r in found) == Counter(want)
+
+
 def test_automaton_gives_the_longest_match_elsewhere():
     symbols = [99, *random.Random(3).choices([1, 2, 3], k=300)]
     matches = repeated_passages.SuffixAutomaton(symbols).matches()
