@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Shard and slot of every document, and its shard if one more were added."""
-    placed = shard_tree.place(table(spark, root, "documents"), SHARDS)
+    placed = shard_tree.place(table(spark, root, "documents"), shard_tree.even_tree(SHARDS))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

@@ -1,11 +1,12 @@
 """Placement of rows in a tree of regions, racks and shards by weighted hash draws.
 
-Every shard draws a number from the row's key; the draws of a shard with twice the weight are
-half as large on average. A rack's draw is the least among its shards and a region's the least
-among its racks, so a row goes down the tree from the region to the rack to the shard with the
-least draw. A subtree's chance is its total weight. When a weight grows or a shard is added, only
-draws on the path above it change, and a row moves only into the shard that changed. (Drawing
-anew at every level would also move rows between old shards below a rack or region that grows.)
+A row goes down the tree. At each level every child draws a number from the row's key, with the total
+weight of the shards below it: twice the weight halves the draw on average. The row enters the child
+with the least draw, and only that child's own children draw next. So a shard gets rows in proportion
+to its weight, and a change of weights moves rows only in the subtrees that hold it: into or out of
+the region that changed, and between the racks and shards within it.
+
+A shard added in a region of its own changes no other subtree. Rows then move only into that shard.
 """
 
 from __future__ import annotations
@@ -34,43 +35,64 @@ def even_tree(n_shards: int, per_rack: int = SHARDS_PER_RACK, racks: int = RACKS
     return [Shard(i, i // per_rack, i // (per_rack * racks)) for i in range(n_shards)]
 
 
-def _draw(key: Column, shard: Shard) -> Column:
-    """An exponentially distributed number with the shard's weight as its rate, and the shard."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard.number)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return F.struct((-F.log(uniform) / F.lit(float(shard.weight))).alias("draw"),
-                    F.lit(shard.number).alias("shard"))
+def in_new_region(tree: list[Shard], weight: float = 1.0) -> Shard:
+    """The next shard for ``tree``, in a rack and region of its own."""
+    return Shard(*(1 + max(getattr(s, level) for s in tree) for level in ("number", "rack", "region")), weight)
 
 
-def _least(draws: list[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
+def _draw(key: Column, level: str, child: int, weight: float) -> Column:
+    """An exponentially distributed number with ``weight`` as its rate, and the child."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(child)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    return F.struct((-F.log(uniform) / F.lit(float(weight))).alias("draw"), F.lit(child).alias("child"))
 
 
-def winning_draw(key: Column, shards: list[Shard]) -> Column:
-    """The least draw of the tree, found level by level: a struct of the draw and its shard."""
-    regions: dict[int, dict[int, list[Column]]] = {}
+def _least_draw(key: Column, level: str, shards: list[Shard]) -> Column:
+    """The least draw among the children at ``level`` that ``shards`` belong to."""
+    weights: dict[int, float] = {}
     for shard in shards:
         if shard.weight > 0:
-            regions.setdefault(shard.region, {}).setdefault(shard.rack, []).append(_draw(key, shard))
-    return _least([_least([_least(draws) for draws in racks.values()]) for racks in regions.values()])
+            child = getattr(shard, level)
+            weights[child] = weights.get(child, 0.0) + shard.weight
+    draws = [_draw(key, level, child, weight) for child, weight in weights.items()]
+    return F.least(*draws) if len(draws) > 1 else draws[0]
+
+
+def _below(key: Column, level: str, parent: Column, above: str, shards: list[Shard]) -> Column:
+    """The child at ``level`` that a row enters from ``parent``, its place at the level ``above``."""
+    chosen = F.lit(None).cast("int")
+    for place_above in sorted({getattr(s, above) for s in shards if s.weight > 0}):
+        own = [s for s in shards if getattr(s, above) == place_above]
+        chosen = F.when(parent == place_above, _least_draw(key, level, own)["child"]).otherwise(chosen)
+    return chosen
+
+
+def descend(rows: DataFrame, key_col: str, tree: list[Shard]) -> DataFrame:
+    """``rows`` with columns ``region_draw`` (draw, child), ``rack`` and ``shard``: each row's way down ``tree``.
+
+    Racks are numbered across all regions. Shards without weight get no rows.
+    """
+    key = F.col(key_col)
+    rows = rows.withColumn("region_draw", _least_draw(key, "region", tree))
+    rows = rows.withColumn("rack", _below(key, "rack", F.col("region_draw.child"), "region", tree))
+    return rows.withColumn("shard", _below(key, "number", F.col("rack"), "rack", tree))
 
 
-def place(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def place(docs: DataFrame, tree: list[Shard], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (doc_id, size, text_crc32, shard, slot, grown_shard) per row of ``docs``.
 
     ``size`` is the UTF-8 length plus 16 and ``text_crc32`` the checksum of the text; a null text
-    counts as empty. ``shard`` depends on the id and the number of shards alone, ``grown_shard``
-    is where the row goes with one shard more: to that shard, or it stays. ``slot`` numbers the
+    counts as empty. ``shard`` depends on the id and the tree alone, ``grown_shard`` is
+    where the row goes once the tree has the shard of ``in_new_region`` too: to that shard, or it stays. ``slot`` numbers the
     rows of a shard from 0 without gaps. Rows with equal ids, or with none, share a shard.
     """
-    spark = docs.sparkSession
-    text, shards = F.coalesce(F.col(text_col), F.lit("")), even_tree(n_shards + 1)
+    text, added = F.coalesce(F.col(text_col), F.lit("")), in_new_region(tree)
     rows = docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
-                       F.crc32(text).alias("text_crc32"),
-                       winning_draw(F.col(id_col), shards[:-1]).alias("won"),
-                       _draw(F.col(id_col), shards[-1]).alias("added"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.select("doc_id", "size", "text_crc32", F.col("won.shard").alias("shard"),
-                       F.least("won", "added")["shard"].alias("grown_shard"),
+                       F.crc32(text).alias("text_crc32"))
+    rows = descend(rows, "doc_id", tree)
+    moves = _draw(F.col("doc_id"), "region", added.region, added.weight) < F.col("region_draw")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.select("doc_id", "size", "text_crc32", "shard",
+                       F.when(moves, added.number).otherwise(F.col("shard")).alias("grown_shard"),
                        F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(parts)).alias("part"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy("shard", "part").agg(F.count("*").alias("n"))
@@ -82,8 +104,8 @@ def place(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str
     )
 
 
-def write_shards(docs: DataFrame, path: str, n_shards: int, id_col: str = "doc_id",
+def write_shards(docs: DataFrame, path: str, tree: list[Shard], id_col: str = "doc_id",
                  shard_col: str = "shard_id") -> None:
     """Write ``docs`` as Parquet with one folder per shard; a shard's rows come from many tasks."""
-    shard = winning_draw(F.col(id_col), even_tree(n_shards))["shard"]
-    docs.withColumn(shard_col, shard).write.partitionBy(shard_col).parquet(path)
+    way = descend(docs.select(F.col(id_col).alias("key"), F.struct("*").alias("doc")), "key", tree)
+    way.select("doc.*", F.col("shard").alias(shard_col)).write.partitionBy(shard_col).parquet(path)

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -189,7 +190,8 @@ def test_token_files_round_trip(spark, docs, texts):
 
 
 def test_shards_take_rows_only_when_added(docs, texts, empty):
-    rows = shard_tree.place(docs, 7).collect()
+    tree = shard_tree.even_tree(7, per_rack=2, racks=2)
+    rows = shard_tree.place(docs, tree).collect()
     slots = defaultdict(list)
     for r in rows:
         data = (texts[r.doc_id] or "").encode()
@@ -197,8 +199,30 @@ def test_shards_take_rows_only_when_added(docs, texts, empty):
         assert r.grown_shard in (r.shard, 7)
         slots[r.shard].append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and len(rows) == len(texts)
-    assert {r.doc_id: r.shard for r in shard_tree.place(docs, 8).collect()} == {r.doc_id: r.grown_shard for r in rows}
-    assert shard_tree.place(empty, 7).count() == 0
+    grown = shard_tree.place(docs, [*tree, shard_tree.in_new_region(tree)])
+    assert {r.doc_id: r.shard for r in grown.collect()} == {r.doc_id: r.grown_shard for r in rows}
+    assert shard_tree.place(empty, tree).count() == 0
+
+
+def test_changed_weights_move_rows_only_in_their_subtrees(spark):
+    tree = shard_tree.even_tree(8, per_rack=2, racks=2)
+    keys = spark.range(20_000).withColumnRenamed("id", "key")
+
+    def ways(shards):
+        return {r.key: (r.region_draw.child, r.rack, r.shard) for r in shard_tree.descend(keys, "key", shards).collect()}
+
+    def with_shard(number, **change):
+        return [replace(s, **change) if s.number == number else s for s in tree]
+
+    old, heavier = ways(tree), ways(with_shard(0, weight=3.0))
+    share = Counter(shard for _, _, shard in heavier.values())
+    assert abs(share[0] / 20_000 - 0.3) < 0.015 and all(abs(share[i] / 20_000 - 0.1) < 0.01 for i in range(1, 8))
+    for before, after in zip(old.values(), heavier.values()):
+        assert before == after or after[0] == 0
+        assert before[0] != after[0] or before[1] == after[1] or after[1] == 0
+    moved = ways(with_shard(1, rack=1))
+    assert {k for k in old if old[k][0] != moved[k][0]} == set()
+    assert {k for k in old if old[k][2] != moved[k][2]} and all(old[k] == moved[k] for k in old if old[k][0] == 1)
 
 
 def test_piece_samples_are_distinct_and_decode(spark, docs, texts):
