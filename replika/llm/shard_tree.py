@@ -40,30 +40,32 @@ def in_new_region(tree: list[Shard], weight: float = 1.0) -> Shard:
     return Shard(*(1 + max(getattr(s, level) for s in tree) for level in ("number", "rack", "region")), weight)
 
 
-def _draw(key: Column, level: str, child: int, weight: float) -> Column:
+def _draw(key: Column, level: str, child: Column, weight: Column) -> Column:
     """An exponentially distributed number with ``weight`` as its rate, and the child."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(child)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return F.struct((-F.log(uniform) / F.lit(float(weight))).alias("draw"), F.lit(child).alias("child"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), child), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    return F.struct((-F.log(uniform) / weight).alias("draw"), child.alias("child"))
 
 
-def _least_draw(key: Column, level: str, shards: list[Shard]) -> Column:
-    """The least draw among the children at ``level`` that ``shards`` belong to."""
+def _children(level: str, shards: list[Shard]) -> Column:
+    """The places at ``level`` that ``shards`` belong to, with their total weights."""
     weights: dict[int, float] = {}
     for shard in shards:
         if shard.weight > 0:
             child = getattr(shard, level)
             weights[child] = weights.get(child, 0.0) + shard.weight
-    draws = [_draw(key, level, child, weight) for child, weight in weights.items()]
-    return F.least(*draws) if len(draws) > 1 else draws[0]
+    return F.array(*(F.struct(F.lit(c).alias("child"), F.lit(float(w)).alias("weight")) for c, w in weights.items()))
+
+
+def _least_draw(key: Column, level: str, children: Column) -> Column:
+    return F.array_min(F.transform(children, lambda c: _draw(key, level, c["child"], c["weight"])))
 
 
 def _below(key: Column, level: str, parent: Column, above: str, shards: list[Shard]) -> Column:
     """The child at ``level`` that a row enters from ``parent``, its place at the level ``above``."""
-    chosen = F.lit(None).cast("int")
+    families = []
     for place_above in sorted({getattr(s, above) for s in shards if s.weight > 0}):
-        own = [s for s in shards if getattr(s, above) == place_above]
-        chosen = F.when(parent == place_above, _least_draw(key, level, own)["child"]).otherwise(chosen)
-    return chosen
+        families += [F.lit(place_above), _children(level, [s for s in shards if getattr(s, above) == place_above])]
+    return _least_draw(key, level, F.create_map(*families)[parent])["child"]
 
 
 def descend(rows: DataFrame, key_col: str, tree: list[Shard]) -> DataFrame:
@@ -72,7 +74,7 @@ def descend(rows: DataFrame, key_col: str, tree: list[Shard]) -> DataFrame:
     Racks are numbered across all regions. Shards without weight get no rows.
     """
     key = F.col(key_col)
-    rows = rows.withColumn("region_draw", _least_draw(key, "region", tree))
+    rows = rows.withColumn("region_draw", _least_draw(key, "region", _children("region", tree)))
     rows = rows.withColumn("rack", _below(key, "rack", F.col("region_draw.child"), "region", tree))
     return rows.withColumn("shard", _below(key, "number", F.col("rack"), "rack", tree))
 
@@ -89,7 +91,7 @@ def place(docs: DataFrame, tree: list[Shard], id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"))
     rows = descend(rows, "doc_id", tree)
-    moves = _draw(F.col("doc_id"), "region", added.region, added.weight) < F.col("region_draw")
+    moves = _draw(F.col("doc_id"), "region", F.lit(added.region), F.lit(added.weight)) < F.col("region_draw")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.select("doc_id", "size", "text_crc32", "shard",
                        F.when(moves, added.number).otherwise(F.col("shard")).alias("grown_shard"),
