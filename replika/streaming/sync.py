@@ -25,6 +25,9 @@ from replika.operators.store import SnapshotStore
 from replika.plans.feeds import Feed
 from replika.plans.quality import _null_safe_join
 from replika.plans.reports import HOURS_COLUMNS, booking_columns, hours_per_operation
+from replika.schemas import SCHEMAS
+from replika.sources import fs
+from replika.sources.lake import table_path
 
 
 def read_table_stream(
@@ -48,6 +51,21 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
+def read_source_stream(
+    spark: SparkSession, root: str, name: str, *, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read source table ``name`` of lake folder ``root`` as a stream.
+
+    The table is one Parquet file or a folder of them, in which each new file is new input.
+    """
+    path = table_path(root, name)
+    if fs.is_dir(spark, path):
+        return read_table_stream(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
+    return read_table_stream(
+        spark, root, SCHEMAS[name], file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
+    )
+
+
 def _merged(
     previous: DataFrame | None, batch: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

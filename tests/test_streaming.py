@@ -1,9 +1,11 @@
+import datetime as dt
 import random
 import tempfile
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from replika import jobs
 from replika.functions import latest_per_key
 from replika.operators.store import SnapshotStore
 from replika.plans.feeds import FEEDS_BY_KEY
@@ -139,3 +141,19 @@ def test_reported_hours_survive_a_stop_between_totals_and_bookings(spark):
     run(store)
     totals = store.read("reported_hours").select("orno", "opno", "reported_hours", "bookings")
     assert _rows(totals) == [("A", 10, D("3.0000"), 1), ("B", 20, D("2.0000"), 1)]
+
+
+def _lake(spark, name, *parts):
+    """A lake folder whose table ``name`` is a folder with a file per list of rows."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for rows in parts:
+        table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_sales_lines_stream_from_a_table_of_several_files(spark):
+    line = {"orno": "S1", "pono": 10, "ddta": T1}
+    root = _lake(spark, "tdsls401", [line | {"item": "new", "timestamp": T2}],
+                 [line | {"item": "old", "timestamp": T1}, line | {"pono": 20, "item": "x", "timestamp": T1}])
+    got = jobs.stream_feed_sales_lines(spark, root)
+    assert _rows(got.select("orno", "pono", "item")) == [("S1", 10, "new"), ("S1", 20, "x")]
