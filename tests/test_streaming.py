@@ -157,3 +157,11 @@ def test_sales_lines_stream_from_a_table_of_several_files(spark):
                  [line | {"item": "old", "timestamp": T1}, line | {"pono": 20, "item": "x", "timestamp": T1}])
     got = jobs.stream_feed_sales_lines(spark, root)
     assert _rows(got.select("orno", "pono", "item")) == [("S1", 10, "new"), ("S1", 20, "x")]
+
+
+def test_hours_stream_from_a_table_of_several_files(spark):
+    booking = {"sequencenumber": 1, "orno": "A", "opno": 10}
+    root = _lake(spark, "bptmm120", [booking | {"hrea": D(5), "timestamp": T2}],
+                 [booking | {"hrea": D(2), "timestamp": T1}, booking | {"sequencenumber": 2, "hrea": D(3), "timestamp": T1}])
+    got = jobs.stream_reported_hours(spark, root)
+    assert _rows(got.select("orno", "opno", "reported_hours", "bookings")) == [("A", 10, D("8.0000"), 2)]
