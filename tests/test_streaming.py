@@ -165,3 +165,10 @@ def test_hours_stream_from_a_table_of_several_files(spark):
                  [booking | {"hrea": D(2), "timestamp": T1}, booking | {"sequencenumber": 2, "hrea": D(3), "timestamp": T1}])
     got = jobs.stream_reported_hours(spark, root)
     assert _rows(got.select("orno", "opno", "reported_hours", "bookings")) == [("A", 10, D("8.0000"), 2)]
+
+
+def test_bookings_stream_from_a_table_of_several_files(spark):
+    root = _lake(spark, "bptmm120", [{"sequencenumber": 1, "orno": "new", "timestamp": T2}],
+                 [{"sequencenumber": 1, "orno": "old", "timestamp": T1}, {"sequencenumber": 2, "orno": "x", "timestamp": T1}])
+    got = jobs.stream_upsert(spark, root)
+    assert _rows(got.select("sequencenumber", "orno")) == [(1, "new"), (2, "x")]
