@@ -172,3 +172,14 @@ def test_bookings_stream_from_a_table_of_several_files(spark):
                  [{"sequencenumber": 1, "orno": "old", "timestamp": T1}, {"sequencenumber": 2, "orno": "x", "timestamp": T1}])
     got = jobs.stream_upsert(spark, root)
     assert _rows(got.select("sequencenumber", "orno")) == [(1, "new"), (2, "x")]
+
+
+def test_work_sessions_stream_from_a_table_of_several_files(spark):
+    def booking(number, start, minutes):
+        end = start + dt.timedelta(minutes=minutes)
+        return {"sequencenumber": number, "emno": "E", "orno": "A", "hrea": D(1), "stdt": start, "endt": end, "timestamp": end}
+
+    root = _lake(spark, "bptmm120", [booking(1, T1, 60), booking(3, T1 + dt.timedelta(days=90), 60)],
+                 [booking(2, T1 + dt.timedelta(minutes=80), 60)])
+    got = jobs.stream_work_sessions(spark, root)
+    assert _rows(got) == [("E", T1, T1 + dt.timedelta(minutes=140), 2, 1, D("2.0000"))]
