@@ -30,6 +30,8 @@ from replika.llm.words import code_hashes, codes_of, mixed, prefix_sums, text_sl
 SAMPLES = 2
 CACHED_WORDS = 250_000
 SLOTS = 1 << 20
+#: Nodes and edges that the lattices have room for before they grow. Arrays of zeros take up memory only where they are written.
+ROOM = 1 << 23
 #: Few enough that the arrays of a step stay in the processor's cache.
 LEARNED_AT_ONCE, SLICE_BYTES = 2_000, 1 << 19
 SPACE = "▁"
@@ -113,14 +115,16 @@ class Lattices:
 
     def clear(self) -> None:
         self.known, self.node, self.n_words = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.int64), 0
-        self.first, self.n_nodes, self.n_edges = np.zeros(1 << 16, np.int64), 0, 0
+        self.first, self.n_nodes, self.n_edges = np.zeros(ROOM, np.int64), 0, 0
         for name, kind in self.EDGES.items():
-            setattr(self, name, np.zeros(1 << 16, kind))
+            setattr(self, name, np.zeros(ROOM, kind))
 
     def _store(self, name: str, at: int, values: np.ndarray) -> None:
         old = getattr(self, name)
         if at + len(values) > len(old):
-            setattr(self, name, np.concatenate([old, np.zeros(max(len(old), len(values)), old.dtype)]))
+            grown = np.zeros(len(old) + max(len(old), len(values)), old.dtype)
+            grown[:at] = old[:at]
+            setattr(self, name, grown)
         getattr(self, name)[at : at + len(values)] = values
 
     def find(self, text: str, text_at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

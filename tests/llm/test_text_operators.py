@@ -245,6 +245,21 @@ def test_decoding_of_odd_ids(spark):
     assert got[1] == got[2] == "" and set(got[3] + got[4]) <= {"\ufffd"}
 
 
+def test_lattices_take_up_memory_only_for_what_they_hold_and_keep_it_when_they_grow(monkeypatch):
+    monkeypatch.setattr(piece_sampling, "ROOM", 1 << 22)
+    lattices = piece_sampling.Lattices(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    lattices._store("upto", 0, np.ones(1 << 22))
+    before = resident()
+    lattices._store("upto", 1 << 22, np.full(10, 2.0))
+    assert len(lattices.upto) == 1 << 23 and resident() - before < 16 << 20
+    assert (lattices.upto[: 1 << 22] == 1).all() and (lattices.upto[1 << 22 :][:10] == 2).all()
+
+
 def test_first_sample_follows_the_lattice_probabilities(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.range(4000).selectExpr("id AS doc_id", "'the' AS text")
