@@ -17,5 +17,5 @@ numbered AS (
 )
 SELECT "emno", MIN("stdt") AS period_start, MAX("endt") AS period_end, COUNT(*) AS bookings,
        CAST(COALESCE(SUM("hrea"), 0) AS DECIMAL(18,4)) AS booked_hours,
-       epoch_us(MAX("endt")) / 3.6e9 - epoch_us(MIN("stdt")) / 3.6e9 AS present_hours
+       (epoch_us(MAX("endt")) - epoch_us(MIN("stdt"))) / 3.6e9 AS present_hours
 FROM numbered GROUP BY "emno", period
