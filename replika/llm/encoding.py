@@ -26,6 +26,10 @@ LETTER = ~byte_class((0x41, 0x5A), (0x61, 0x7A))
 MARK = byte_class((0x80, 0xFF)) & ~SPACE & ~LETTER
 
 
+def _kind(tokenizer) -> np.dtype:
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
 class Units(Words):
     """Texts cut before white space, and between an ASCII letter and a following ASCII digit or mark."""
 
@@ -43,8 +47,8 @@ class BatchEncoder:
     """Ids of whole texts, equal to those of the tokenizer itself.
 
     Such a tokenizer never merges across the cuts between ``Units``, so these are looked up one by
-    one and the tokenizer sees each different one once. Texts with white space beyond ASCII or with one of
-    the tokenizer's added tokens are given to it whole.
+    one and the tokenizer sees each different one once. Texts with one of the tokenizer's added tokens, or
+    with white space beyond ASCII right before ASCII white space, are given to it whole.
     """
 
     def __init__(self, path: str):
@@ -52,9 +56,9 @@ class BatchEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.model, self.kind = self.tokenizer.model, _kind(self.tokenizer)
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = "|".join([OTHER_SPACE, *added])
+        self.whole = "|".join([f"{OTHER_SPACE}[\t-\r ]", *added])
         self._forget()
 
     def _forget(self) -> None:
@@ -135,4 +139,4 @@ def id_type(path: str) -> np.dtype:
     """The smallest type that holds every id of a tokenizer file."""
     from tokenizers import Tokenizer
 
-    return np.dtype("<u2" if Tokenizer.from_file(path).get_vocab_size() <= 1 << 16 else "<u4")
+    return _kind(Tokenizer.from_file(path))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from replika.llm.encoding import encoder
 from replika.llm.words import mixed, text_slices
 
 END_ID = 2
 BITS_PER_KEY = 2
-CACHED_PIECES = 1_000_000
-ENCODED_AT_ONCE = 20_000
 READ_BYTES = 4 << 20
 MAGIC = 0x31304B4F54
 
@@ -83,55 +82,6 @@ class KeyIndex:
         return np.where(known, self.rows[slots] if len(self.rows) else -1, -1)
 
 
-class Encoder:
-    """Ids of whole texts as bytes, from a byte-level BPE tokenizer that splits before spaces.
-
-    Such a tokenizer never merges across a single space or line break between other characters, so
-    the pieces between them are encoded once and joined. A text with any other white space at a
-    piece's edge is encoded whole.
-    """
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.pieces: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
-
-    def _learn(self, pieces: list[str]) -> None:
-        for at in range(0, len(pieces), ENCODED_AT_ONCE):
-            part = pieces[at : at + ENCODED_AT_ONCE]
-            ids = self._encode([p if p[:1] == "\n" else f" {p}" for p in part])
-            for piece, own in zip(part, ids):
-                inner = piece[1:] if piece[:1] == "\n" else piece
-                self.pieces[piece] = None if not inner or inner[0].isspace() or inner[-1].isspace() else own
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        if len(self.pieces) > CACHED_PIECES:
-            self.pieces.clear()
-        self._learn(list(set().union(*(s[1:] for s in split)) - self.pieces.keys()))
-        firsts = self._encode([s[0] for s in split])
-        out = []
-        for text, first, pieces in zip(texts, firsts, split):
-            own = [first, *map(self.pieces.__getitem__, pieces[1:])]
-            whole = None in own or pieces[0][-1:].isspace()
-            out.append(self._encode([text])[0] if whole else b"".join(own))
-        return out
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> Encoder:
-    import os
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(path)
-
-
 def _save(store: fs.FileSystem, path: str, keys: list[np.ndarray], lengths: list[np.ndarray], nulls: int) -> None:
     key = np.concatenate(keys) if keys else np.zeros(0, np.int64)
     length = np.concatenate(lengths) if lengths else np.zeros(0, np.int64)
@@ -145,25 +95,24 @@ def _save(store: fs.FileSystem, path: str, keys: list[np.ndarray], lengths: list
 
 
 def _write(batches: Iterator[pa.RecordBatch], path: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(tokenizer)
     store, folder = fs.FileSystem.from_uri(path)
     part = TaskContext.get().partitionId()
-    name, end = f"part-{part:06d}-{uuid.uuid4().hex}", np.array([end_id], encoder.kind).tobytes()
+    name, kind = f"part-{part:06d}-{uuid.uuid4().hex}", encoder(tokenizer).kind
     keys, lengths, nulls, n_ids = [], [], 0, 0
     out = None
     for batch in batches:
         for rows in text_slices(batch, "text"):
             out = out or store.open_output_stream(f"{folder}/{name}.ids")
-            encoded = [x + end for x in encoder.encode([t or "" for t in rows.column("text").to_pylist()])]
-            out.write(b"".join(encoded))
+            ids, bounds = encoder(tokenizer).encode(rows.column("text"))
+            out.write(np.insert(ids.astype(kind), bounds[1:], end_id).tobytes())
             nulls += rows.column("doc_id").null_count
             keys.append(rows.column("doc_id").fill_null(0).to_numpy())
-            lengths.append(np.array([len(x) // encoder.kind.itemsize for x in encoded], np.int64))
+            lengths.append(np.diff(bounds) + 1)
             n_ids += int(lengths[-1].sum())
     if out:
         out.close()
         _save(store, f"{folder}/{name}.idx", keys, lengths, nulls)
-        row = {"part": part, "name": name, "width": encoder.kind.itemsize, "n_ids": n_ids}
+        row = {"part": part, "name": name, "width": kind.itemsize, "n_ids": n_ids}
         yield pa.RecordBatch.from_pylist([row], pa.schema(
             [("part", pa.int32()), ("name", pa.string()), ("width", pa.int32()), ("n_ids", pa.int64())]))
 

@@ -6,9 +6,12 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import tokenizers
 
 from replika.llm import (
     benchmark_overlap,
@@ -189,6 +192,37 @@ def test_token_files_round_trip(spark, docs, texts):
         assert file.get(10**12) is None
 
 
+def test_token_files_encode_each_word_once(tmp_path, monkeypatch):
+    real, seen = tokenizers.Tokenizer, Counter()
+
+    class Counting:
+        def __init__(self, inner):
+            self.inner, self.model = inner, self
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, texts, **options):
+            seen.update(word for t in texts for word in re.findall("[a-z]+", t))
+            return self.inner.encode_batch_fast(texts, **options)
+
+        def tokenize(self, text):
+            seen.update(re.findall("[a-z]+", text))
+            return self.inner.model.tokenize(text)
+
+    model = tmp_path / "model.json"
+    model.symlink_to(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    monkeypatch.setattr(tokenizers, "Tokenizer", SimpleNamespace(from_file=lambda path: Counting(real.from_file(path))))
+    monkeypatch.setattr(token_files, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = [f"- {a}, {b}. {a}!\u00a0? {b}; {a}" for a in ("red", "green") for b in ("house", "tree")] * 3
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    (file,) = token_files._write(iter([batch]), f"file://{tmp_path}", str(model), 2)
+    whole = real.from_file(str(model)).encode_batch(texts, add_special_tokens=False)
+    stored = np.fromfile(tmp_path / f"{file.column('name')[0]}.ids", "<u2").tolist()
+    assert stored == [i for x in whole for i in (*x.ids, 2)]
+    assert seen == {"red": 1, "green": 1, "house": 1, "tree": 1}
+
+
 def test_shards_take_rows_only_when_added(docs, texts, empty):
     tree = shard_tree.even_tree(7, per_rack=2, racks=2)
     rows = shard_tree.place(docs, tree).collect()
